@@ -55,7 +55,7 @@ def period_from_label(column_name: str) -> tuple[str, dt.date] | None:
 def parse_month_first(col: Column | str, formats: tuple[str, ...] = ("MM/dd/yyyy", "M/d/yyyy")) -> Column:
     """Parses month-first text dates, trying each format in turn; text matching none gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def month_number(text: Column | str) -> Column:

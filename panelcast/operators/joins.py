@@ -67,3 +67,39 @@ def restore_attributes(
 def restrict_to_keys(df: DataFrame, panel: DataFrame, keys: Sequence[str] = ("cfips",)) -> DataFrame:
     """Keeps rows whose key occurs in ``panel``, each row once however often its key occurs there."""
     return df.join(panel.select(*keys), list(keys), "left_semi")
+
+
+def join_wide_periods(
+    panel: DataFrame,
+    wide: DataFrame,
+    keys: Sequence[str],
+    families: Sequence[str],
+    periods: Sequence,
+    period_index,
+    names: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Attaches, to each panel row, the wide extract's value of each family for the row's own period.
+
+    The wide extract has one row per key, so the join is on the keys alone: a panel already
+    partitioned on its series keys keeps its partitioning and only the extract is exchanged.
+    ``periods`` lists the calendar of the extract and ``period_index`` is a column giving the
+    row's 0-based position in it; a period without a column, or outside the calendar, is null.
+    """
+    from panelcast.operators.reshape import family_columns
+
+    names = list(names or families)
+    arrays = {}
+    for fam, out in zip(families, names):
+        cols = family_columns(wide, fam)
+        sample = next(iter(cols.values()))
+        dtype = wide.schema[sample].dataType
+        arrays[f"_arr_{out}"] = F.array(
+            *[F.col(cols[p]).cast(dtype) if p in cols else F.lit(None).cast(dtype) for p in periods]
+        )
+    dim = wide.select(*keys, *carry, *[a.alias(n) for n, a in arrays.items()])
+    joined = panel.join(dim, list(keys), "left")
+    idx = period_index
+    inside = (idx >= 0) & (idx < len(periods))
+    picked = {out: F.when(inside, F.try_element_at(F.col(f"_arr_{out}"), idx + 1)) for out in names}
+    return joined.withColumns(picked).drop(*arrays.keys())
