@@ -225,7 +225,13 @@ def join_activity_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """County and national activity index measures of the same month on every panel row."""
     rows = panel(spark, data_dir).select("cfips", "first_day_of_month")
     out = jn.join_covariates(rows, activity_county(spark, data_dir), ["cfips", "first_day_of_month"])
-    return jn.join_covariates(out, activity_national(spark, data_dir), ["first_day_of_month"])
+    out = jn.join_covariates(out, activity_national(spark, data_dir), ["first_day_of_month"])
+    return out.select(
+        "cfips",
+        "first_day_of_month",
+        *[f"county_{m}" for m in ACTIVITY_MEASURES],
+        *[f"national_{m}" for m in ACTIVITY_MEASURES],
+    )
 
 
 def join_population_lag2(spark: SparkSession, data_dir: str) -> DataFrame:
