@@ -24,9 +24,13 @@ def append_observations(history: DataFrame, revealed: DataFrame) -> DataFrame:
 def dedup_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per ``row_id``; rows sharing a ``row_id`` are copies, so any one is kept.
 
-    The hash partitioning on the series keys also serves the later per-series operators.
+    Copies are first collapsed inside each input partition (the partial step of the
+    de-duplicating aggregate), so even a row delivered millions of times crosses the network
+    only once per partition.  The de-duplicated rows are then hash-partitioned on the series
+    keys, which serves the later per-series windows, aggregates and grouped jobs without a
+    further exchange; one series holds at most one row per period, so no task gets a hot key.
     """
-    return df.repartition(*spec.keys).dropDuplicates([*spec.keys, spec.row_id])
+    return df.dropDuplicates([*spec.keys, spec.row_id]).repartition(*spec.keys)
 
 
 def load_panel(
