@@ -74,11 +74,20 @@ MONTHLY_FOLDS = [f for f in DEFAULT_FOLDS if f.fold <= 8]
 
 
 def fold_specs(spark: SparkSession, folds: Sequence[Fold] = tuple(DEFAULT_FOLDS)) -> DataFrame:
-    """The fold parameters as a small table."""
-    rows = [(f.fold, f.train_start, f.origin, f.val_start, f.val_end) for f in folds]
-    return spark.createDataFrame(
-        rows, "fold int, train_start date, origin date, val_start date, val_end date"
+    """The fold parameters as a small table, built from literals inside the JVM."""
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(f.fold).cast("int").alias("fold"),
+                F.lit(f.train_start).alias("train_start"),
+                F.lit(f.origin).alias("origin"),
+                F.lit(f.val_start).alias("val_start"),
+                F.lit(f.val_end).alias("val_end"),
+            )
+            for f in folds
+        ]
     )
+    return spark.range(1).select(F.inline(rows))
 
 
 def assign_folds(df: DataFrame, folds: Sequence[Fold] = tuple(DEFAULT_FOLDS), time: str = "first_day_of_month", prefix: str = "fold") -> DataFrame:
