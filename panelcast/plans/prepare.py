@@ -93,6 +93,27 @@ def prepare_county_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(spark, out, "county_density")
 
 
+CONSTITUENCY_START = dt.date(2020, 4, 1)
+CONSTITUENCY_END = dt.date(2021, 3, 1)
+
+
+def constituency_density(
+    spark: SparkSession,
+    wide: DataFrame,
+    start: dt.date = CONSTITUENCY_START,
+    end: dt.date = CONSTITUENCY_END,
+) -> DataFrame:
+    """British constituency extracts as a monthly panel ``(constit, first_day_of_month, counts, md)``; written.
+
+    ``wide`` has one row per constituency (``constit``) with ``counts_<mon><yy>`` and
+    ``md_<mon><yy>`` columns.  Every month from ``start`` to ``end`` is emitted for every
+    constituency; a month without a column, or with a null, gives null, and other months are
+    ignored.  The reshape is one generator inside the scan's stage, with no shuffle.
+    """
+    out = rs.wide_to_panel(wide, ["constit"], ["counts", "md"], start, end)
+    return _write(spark, out, "constituency_density")
+
+
 def county_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly county commerce ranks and 2020 population for panel counties (not written)."""
     wide = jn.restrict_to_keys(read_table(spark, data_dir, "county_commerce_wide"), _actuals_keys(spark, data_dir))
