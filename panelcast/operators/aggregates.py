@@ -32,11 +32,18 @@ def rollup_stats(
 
 
 def indicator_summary(df: DataFrame, by: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """Respondent count and the mean and sum of each 0/1 flag per group."""
+    """Respondent count and the mean and sum of each 0/1 flag per group.
+
+    Nulls are skipped: the mean is over answered flags (null if none), the sum is 0 if none.
+    Rows with a null group key are dropped.
+    """
     aggs = [F.count(F.lit(1)).alias("respondents")]
     for f in flags:
-        aggs += [F.avg(f).alias(f"{f}_mean"), F.sum(f).alias(f"{f}_sum")]
-    return df.groupBy(*by).agg(*aggs)
+        aggs += [F.avg(f).alias(f"{f}_mean"), F.coalesce(F.sum(f), F.lit(0.0)).alias(f"{f}_sum")]
+    keep = F.lit(True)
+    for b in by:
+        keep = keep & F.col(b).isNotNull()
+    return df.where(keep).groupBy(*by).agg(*aggs)
 
 
 def value_counts(df: DataFrame, col: str, value: str = "value", count: str = "count") -> DataFrame:

@@ -45,6 +45,25 @@ def load_panel(
     return dedup_rows(both, spec)
 
 
+def filter_period(df: DataFrame, time: str, start, end=None) -> DataFrame:
+    """Rows with ``start <= time < end`` (no upper bound when ``end`` is None).
+
+    A plain predicate on the time column, so Parquet scans receive it as a pushed filter.
+    """
+    cond = F.col(time) >= F.lit(start)
+    if end is not None:
+        cond = cond & (F.col(time) < F.lit(end))
+    return df.where(cond)
+
+
+def assign_where(df: DataFrame, name: str, cond, value) -> DataFrame:
+    """Sets column ``name`` to ``value`` on rows where ``cond`` holds; other rows keep their value
+    (or null for a new column).  A null ``cond`` counts as false."""
+    v = value if hasattr(value, "alias") else F.lit(value)
+    old = F.col(name) if name in df.columns else F.lit(None)
+    return df.withColumn(name, F.when(F.coalesce(cond, F.lit(False)), v).otherwise(old))
+
+
 def first_per_key(df: DataFrame, cols: Sequence[str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each column's first non-null value per series, chosen separately for each column."""
     return df.groupBy(*spec.keys).agg(

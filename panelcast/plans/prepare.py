@@ -19,7 +19,7 @@ from panelcast.functions.keys import key_from_geo_id
 from panelcast.operators import joins as jn
 from panelcast.operators import panel as pn
 from panelcast.operators import reshape as rs
-from panelcast.operators.aggregates import rollup_stats
+from panelcast.operators.aggregates import indicator_summary, rollup_stats
 from panelcast.operators.windows import label_encode
 from panelcast.plans.inputs import PANEL_COLUMNS, panel, population
 from panelcast.session import output_path
@@ -152,7 +152,7 @@ def prepare_state_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
         names=[f"state_{m}" for m in CITY_MEASURES],
         carry=["state_total_pop_20"],
     )
-    joined = own.join(stats, ["state_abbrev", "first_day_of_month"], "inner")
+    joined = jn.natural_join(own, stats)
     stat_cols = [f"state_{m}_{s}" for m in CITY_MEASURES for s in ["mean", "std", "min", "max", "sum"]]
     out = joined.select(
         "fips", "first_day_of_month", "state_total_pop_20", *[f"state_{m}" for m in CITY_MEASURES], *stat_cols
@@ -161,20 +161,17 @@ def prepare_state_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County activity index: month-first dates parsed, measures prefixed ``county_``, labels dropped."""
     df = read_table(spark, data_dir, "activity_index_county")
-    return df.select(
-        "cfips",
-        parse_month_first("date").alias("first_day_of_month"),
-        *[F.col(m).alias(f"county_{m}") for m in ACTIVITY_MEASURES],
-    )
+    df = df.select("cfips", parse_month_first("date").alias("first_day_of_month"), *ACTIVITY_MEASURES)
+    return rs.prefix_columns(df, "county_", keep=["cfips", "first_day_of_month"])
 
 
 def activity_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National activity index: dates parsed, measures prefixed ``national_``."""
     df = read_table(spark, data_dir, "activity_index_national")
-    return df.select(
-        parse_month_first("date").alias("first_day_of_month"),
-        *[F.col(m).alias(f"national_{m}") for m in ACTIVITY_MEASURES],
-    )
+    df = df.select(parse_month_first("date").alias("first_day_of_month"), *ACTIVITY_MEASURES)
+    return rs.prefix_columns(df, "national_", keep=["first_day_of_month"])
 
 
 def prepare_activity_index_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +196,24 @@ def survey_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("year", "month", month_start_from_parts("year", "month").alias("first_day_of_month"), "responses")
 
 
+def survey_flags(df: DataFrame) -> list[str]:
+    """The indicator columns of the survey: every numeric column other than the year."""
+    return [f.name for f in df.schema.fields if f.name not in ("year", "month") and f.dataType.typeName() in (
+        "double", "float", "integer", "long", "short", "byte")]
+
+
+def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly survey aggregates: respondents, and the mean and sum of every 0/1 indicator; written.
+
+    The month start comes from the year and the textual month (full name, three letters or
+    digits).  Nulls are skipped; an indicator nobody answered in a month sums to 0.
+    """
+    df = read_table(spark, data_dir, "survey_responses")
+    flags = survey_flags(df)
+    rows = df.select(month_start_from_parts("year", "month").alias("first_day_of_month"), *flags)
+    return _write(spark, indicator_summary(rows, ["first_day_of_month"], flags), "survey")
+
+
 def cfips_from_geo_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county key of every population row whose GEO_ID ends in digits after its last 'US'."""
     df = read_table(spark, data_dir, "population_vintages")

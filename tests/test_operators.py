@@ -260,3 +260,34 @@ def test_dedup_and_tail_per_key(spark):
 def test_value_counts_largest_first(spark):
     df = spark.createDataFrame([("x",), ("y",), ("y",), (None,)], "v string")
     assert [(r.value, r["count"]) for r in value_counts(df, "v").collect()] == [("y", 2), ("x", 1)]
+
+
+def test_filter_period_is_half_open(spark):
+    from panelcast.operators.panel import filter_period
+
+    df = series(spark, [1.0, 2.0, 3.0, 4.0])
+    out = filter_period(df, "first_day_of_month", D(2020, 2, 1), D(2020, 4, 1)).orderBy("first_day_of_month")
+    assert [r.microbusiness_density for r in out.collect()] == [2.0, 3.0]
+    assert filter_period(df, "first_day_of_month", D(2020, 3, 1)).count() == 2
+
+
+def test_assign_where_keeps_other_rows(spark):
+    from panelcast.operators.panel import assign_where
+
+    df = series(spark, [1.0, None, 3.0])
+    y = F.col("microbusiness_density")
+    out = assign_where(df, "microbusiness_density", y.isNotNull() & (y > 2), 0.0).orderBy("first_day_of_month")
+    assert [r.microbusiness_density for r in out.collect()] == [1.0, None, 0.0]
+    flagged = assign_where(df, "flag", y > 2, "high").orderBy("first_day_of_month")
+    assert [r.flag for r in flagged.collect()] == [None, None, "high"]
+
+
+def test_indicator_summary_skips_nulls_and_null_keys(spark):
+    from panelcast.operators.aggregates import indicator_summary
+
+    rows = [("m", 1.0), ("m", None), ("m", 0.0), ("n", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, f double")
+    out = {r.g: r for r in indicator_summary(df, ["g"], ["f"]).collect()}
+    assert set(out) == {"m", "n"}
+    assert (out["m"].respondents, out["m"].f_mean, out["m"].f_sum) == (3, 0.5, 1.0)
+    assert (out["n"].respondents, out["n"].f_mean, out["n"].f_sum) == (1, None, 0.0)
