@@ -37,28 +37,32 @@ _BOUND = 0.9999
 def _arma11_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Concentrated exact log-likelihood of ARMA(1,1) for the prefixes ``z[:e]`` of each ``e`` in ``ends``.
 
-    ``phi`` and ``theta`` have shape ``(len(ends), G)``; the result has the same shape.
+    ``phi`` and ``theta`` have shape ``(len(ends), G)``, one row of grid points per prefix, or
+    ``(1, G)`` for grid points shared by every prefix: the recursion then runs once and each
+    prefix's likelihood is read where the prefix ends.  The result has shape ``(len(ends), G)``.
     """
     n_f = len(ends)
+    shared = phi.shape[0] == 1
     zhat = np.zeros_like(phi)
     f = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
     ssq = np.zeros_like(phi)
     slog = np.zeros_like(phi)
-    out_ssq = np.zeros_like(phi)
-    out_slog = np.zeros_like(phi)
+    out_ssq = np.zeros((n_f, phi.shape[1]))
+    out_slog = np.zeros((n_f, phi.shape[1]))
     th2 = theta * theta
     end_at = {}
     for i, e in enumerate(ends):
         end_at.setdefault(int(e), []).append(i)
     for t in range(int(ends.max())):
         v = z[t] - zhat
-        ssq += v * v / f
+        inv_f = 1.0 / f
+        ssq += v * v * inv_f
         slog += np.log(f)
-        zhat = phi * z[t] + theta * v / f
-        f = 1.0 + th2 - th2 / f
+        zhat = phi * z[t] + theta * v * inv_f
+        f = 1.0 + th2 - th2 * inv_f
         for i in end_at.get(t + 1, ()):
-            out_ssq[i] = ssq[i]
-            out_slog[i] = slog[i]
+            out_ssq[i] = ssq[0 if shared else i]
+            out_slog[i] = slog[0 if shared else i]
     n = ends.reshape(n_f, 1).astype(float)
     sigma2 = out_ssq / n
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -76,12 +80,11 @@ def fit_arma11(z: np.ndarray, ends: Sequence[int], coarse: int = 50, rounds: int
     n_f = len(ends)
     axis = np.linspace(-0.98, 0.98, coarse)
     pg, tg = np.meshgrid(axis, axis, indexing="ij")
-    phi = np.broadcast_to(pg.ravel(), (n_f, pg.size)).copy()
-    theta = np.broadcast_to(tg.ravel(), (n_f, tg.size)).copy()
+    phi, theta = pg.reshape(1, -1), tg.reshape(1, -1)
     ll = _arma11_loglik(z, phi, theta, ends)
     best = ll.argmax(axis=1)
     rows = np.arange(n_f)
-    bp, bt, bl = phi[rows, best], theta[rows, best], ll[rows, best]
+    bp, bt, bl = phi[0, best], theta[0, best], ll[rows, best]
     step = axis[1] - axis[0]
     offs = np.linspace(-1.0, 1.0, fine)
     op, ot = np.meshgrid(offs, offs, indexing="ij")
@@ -161,9 +164,17 @@ def autoreg1_kernel(series, prefixes, steps):
 
 KERNELS: dict[str, Callable] = {"arima": arima111, "last_value": last_value_kernel, "autoreg": autoreg1_kernel}
 
-OUTPUT_SCHEMA = (
-    "fold int, {keys}, first_day_of_month date, horizon int, actual double, prediction double, status string"
-)
+OUTPUT_SCHEMA = "fold int, {keys}, _t int, horizon int, actual double, prediction double, status string"
+
+
+def _month_index(col) -> F.Column:
+    """Months since year 0 of a month-start date, so the grouped job handles plain integers."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (F.year(c) * 12 + F.month(c) - 1).cast("int")
+
+
+def _month_start(index: F.Column) -> F.Column:
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
 
 
 def grouped_forecast(
@@ -179,6 +190,10 @@ def grouped_forecast(
     after the origin) and optionally ``actual``.  For each origin the model sees the series'
     non-null values up to the origin, in time order.  ``model`` is a registered kernel name or a
     callable ``(series, prefix_lengths, steps) -> [(predictions, status)]``.
+
+    One group is one series: its observations (one per month) and its target rows, so a group's
+    size is bounded by the calendar, never by the number of series.  Months travel to Python as
+    integers and the per-group work is plain numpy.
     """
     kernel = KERNELS[model] if isinstance(model, str) else model
     keys = list(spec.keys)
@@ -187,47 +202,54 @@ def grouped_forecast(
         targets = targets.withColumn("actual", F.lit(None).cast("double"))
     o = obs.select(
         *keys,
-        F.col(t).alias("first_day_of_month"),
+        _month_index(t).alias("_t"),
         F.col(y).cast("double").alias("_y"),
         F.lit(None).cast("int").alias("fold"),
-        F.lit(None).cast("date").alias("origin"),
+        F.lit(None).cast("int").alias("_o"),
         F.lit(None).cast("int").alias("horizon"),
         F.lit(None).cast("double").alias("actual"),
     ).where(F.col("_y").isNotNull())
     tg = targets.select(
         *keys,
-        F.col(t).alias("first_day_of_month"),
+        _month_index(t).alias("_t"),
         F.lit(None).cast("double").alias("_y"),
         F.col("fold").cast("int"),
-        F.col("origin").cast("date"),
+        _month_index("origin").alias("_o"),
         F.col("horizon").cast("int"),
         F.col("actual").cast("double"),
     )
     key_types = ", ".join(f"{k} {obs.schema[k].dataType.simpleString()}" for k in keys)
     schema = OUTPUT_SCHEMA.format(keys=key_types)
+    out_cols = ["fold", *keys, "_t", "horizon", "actual"]
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_obs = pdf["fold"].isna()
-        ob = pdf[is_obs].sort_values("first_day_of_month")
-        series = ob["_y"].to_numpy(dtype=float)
-        times = pd.to_datetime(ob["first_day_of_month"]).to_numpy(dtype="datetime64[D]")
-        tg = pdf[~is_obs]
-        if tg.empty:
-            return pd.DataFrame(columns=["fold", *keys, "first_day_of_month", "horizon", "actual", "prediction", "status"])
-        groups = list(tg.groupby("origin", sort=True))
-        prefixes = [int(np.searchsorted(times, np.datetime64(origin, "D"), side="right")) for origin, _ in groups]
-        steps = [g["horizon"].to_numpy(dtype=int) for _, g in groups]
-        results = kernel(series, prefixes, steps)
-        parts = []
-        for (_, g), (pred, status) in zip(groups, results):
-            part = g[["fold", *keys, "first_day_of_month", "horizon", "actual"]].copy()
-            part["prediction"] = pred
-            part["status"] = status
-            parts.append(part)
-        return pd.concat(parts, ignore_index=True)
+        is_obs = pdf["fold"].isna().to_numpy()
+        tg_rows = pdf[~is_obs]
+        if tg_rows.empty:
+            return tg_rows[out_cols].assign(prediction=np.array([], dtype=float), status=np.array([], dtype=object))
+        times = pdf["_t"].to_numpy(dtype=np.int64)[is_obs]
+        values = pdf["_y"].to_numpy(dtype=float)[is_obs]
+        order = np.argsort(times, kind="stable")
+        series, times = values[order], times[order]
+        origins, which = np.unique(tg_rows["_o"].to_numpy(dtype=np.int64), return_inverse=True)
+        horizons = tg_rows["horizon"].to_numpy(dtype=np.int64)
+        prefixes = [int(n) for n in np.searchsorted(times, origins, side="right")]
+        steps = [horizons[which == k] for k in range(len(origins))]
+        prediction = np.full(len(tg_rows), np.nan)
+        status = np.empty(len(tg_rows), dtype=object)
+        for k, (pred, st) in enumerate(kernel(series, prefixes, steps)):
+            prediction[which == k] = pred
+            status[which == k] = st
+        out = tg_rows[out_cols].reset_index(drop=True)
+        out["prediction"] = prediction
+        out["status"] = status
+        return out
 
     both = o.unionByName(tg).repartition(python_partitions(obs.sparkSession), *keys)
-    return both.groupBy(*keys).applyInPandas(per_series, schema)
+    fitted = both.groupBy(*keys).applyInPandas(per_series, schema)
+    return fitted.select(
+        "fold", *keys, _month_start(F.col("_t")).alias("first_day_of_month"), "horizon", "actual", "prediction", "status"
+    )
 
 
 def python_partitions(spark) -> int:
