@@ -157,3 +157,18 @@ def test_tree_model_learns_a_signal_and_reloads_identically(spark, scratch_dir):
     assert again.where(F.col("_a") != F.col("_b")).count() == 0
     splits = gm.split_counts(model, len(cols))
     assert splits[0] > 0 and sum(splits) > 0
+
+
+def test_grouped_forecast_skips_series_without_target_rows(spark):
+    start = dt.date(2019, 8, 1)
+    rows = [(k, fo.add_months(start, i), float(i + k)) for k in (1, 2) for i in range(12)]
+    obs = spark.createDataFrame(rows, "cfips long, first_day_of_month date, microbusiness_density double")
+    origin = fo.add_months(start, 11)
+    targets = spark.createDataFrame(
+        [(1, 1, fo.add_months(origin, 1), origin, 1)],
+        "fold int, cfips long, first_day_of_month date, origin date, horizon int",
+    )
+    out = lm.grouped_forecast(obs, targets, "last_value").collect()
+    assert [(r.cfips, r.first_day_of_month, r.prediction, r.status) for r in out] == [
+        (1, fo.add_months(origin, 1), 12.0, "last_value")
+    ]
