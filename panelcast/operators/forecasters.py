@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import months_between_starts
 from panelcast.functions.metrics import smape_term
+from panelcast.operators.joins import value_of_year, yearly_arrays
 from panelcast.operators.windows import trend_flags
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -65,15 +66,20 @@ def rebase_factor(
     """Adds ``pop[year(origin) - lag] / pop[year(time) - lag]``: old adults over new adults.
 
     The factor is 1 when both years are equal, population rows or not; otherwise a missing or
-    zero population gives null.  ``pop`` is a :func:`population_lookup` table.
+    zero population gives null.  ``pop`` is a :func:`population_lookup` table.  The yearly
+    populations are joined on the series keys alone, so ``df`` keeps its partitioning.
     """
     keys = list(spec.keys)
-    o = pop.select(*keys, F.col("year").alias("_yo"), F.col("adults").alias("_pop_o"))
-    n = pop.select(*keys, F.col("year").alias("_yt"), F.col("adults").alias("_pop_t"))
+    yearly = yearly_arrays(pop, keys, "year", ["adults"])
     out = df.withColumns(
         {"_yo": F.year(origin) - F.lit(lag_years), "_yt": F.year(spec.time) - F.lit(lag_years)}
-    )
-    out = out.join(o, [*keys, "_yo"], "left").join(n, [*keys, "_yt"], "left")
+    ).join(yearly, keys, "left")
+    out = out.withColumns(
+        {
+            "_pop_o": value_of_year(F.col("_by_year"), F.col("_yo"))["adults"],
+            "_pop_t": value_of_year(F.col("_by_year"), F.col("_yt"))["adults"],
+        }
+    ).drop("_by_year")
     valid = (F.col("_pop_o") > 0) & (F.col("_pop_t") > 0)
     factor = F.when(F.col("_yo") == F.col("_yt"), F.lit(1.0)).when(
         valid, F.col("_pop_o").cast("double") / F.col("_pop_t").cast("double")

@@ -2,14 +2,19 @@
 
 Join strategy is left to Catalyst and adaptive execution, which broadcast a side only once its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``; tables that grow with the
-number of series are never forced into a broadcast.
+number of series are never forced into a broadcast.  The one explicit broadcast,
+:func:`broadcast_if_small`, counts the rows first and falls back to a plain join beyond its limit.
+
+Yearly values are attached through the series keys alone: each key's few yearly rows travel as
+one array, so a panel already hash-partitioned on its keys is joined without being shuffled
+again, and only the small yearly table moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.panel import first_per_key
@@ -29,11 +34,43 @@ def join_annual(
     time: str = "first_day_of_month",
     annual_time: str = "first_day_of_year",
 ) -> DataFrame:
-    """Attaches the yearly values of ``year(time) - lag_years`` to each periodic row; nothing is carried forward."""
-    y = "_annual_year"
-    left = panel.withColumn(y, F.year(time) - F.lit(lag_years))
-    right = annual.withColumn(y, F.year(annual_time)).drop(annual_time)
-    return left.join(right, [*keys, y], "left").drop(y)
+    """Attaches the yearly values of ``year(time) - lag_years`` to each periodic row; nothing is carried forward.
+
+    ``annual`` holds one row per key and year (a repeated key and year keeps one of its rows).
+    """
+    values = [c for c in annual.columns if c not in keys and c != annual_time]
+    yearly = yearly_arrays(annual.withColumn("_year", F.year(annual_time)), keys, "_year", values)
+    picked = value_of_year(F.col("_by_year"), F.year(time) - F.lit(lag_years))
+    out = panel.join(yearly, list(keys), "left")
+    return out.withColumns({v: picked[v] for v in values}).drop("_by_year")
+
+
+def yearly_arrays(
+    annual: DataFrame, keys: Sequence[str], year: str, values: Sequence[str], name: str = "_by_year"
+) -> DataFrame:
+    """One row per key holding its yearly values as an array of ``(year, values...)`` structs.
+
+    Repeated (key, year) rows are collapsed first, so each array holds at most one entry per
+    calendar year and its size is bounded by the calendar, never by the data volume.
+    """
+    once = annual.dropDuplicates([*keys, year])
+    entries = once.select(*keys, F.struct(F.col(year).alias("year"), *[F.col(v) for v in values]).alias("_e"))
+    return entries.groupBy(*keys).agg(F.collect_list("_e").alias(name))
+
+
+def value_of_year(by_year: Column, year: Column) -> Column:
+    """The entry of a :func:`yearly_arrays` array for ``year`` (a struct), or null."""
+    return F.try_element_at(F.filter(by_year, lambda e: e["year"] == year), F.lit(1))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The rows are counted first (a job that stops after ``max_rows + 1`` rows), so only a table
+    whose size was checked is ever broadcast.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def attach_attributes(panel: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
