@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import months_between_starts
 from panelcast.operators import folds as fo
 from panelcast.operators import reshape as rs
-from panelcast.operators.aggregates import approx_quantiles, value_counts
+from panelcast.operators.aggregates import approx_quantiles, exact_medians, value_counts
 from panelcast.plans import backtests as bt
 from panelcast.plans.inputs import panel, population
 from panelcast.sources.tables import read_actuals, read_table
@@ -87,11 +87,12 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     stats = long.groupBy("feature").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    stats = stats.join(exact_medians(long, "feature", "value"), "feature", "left")
+    stats = stats.select("feature", "count", "mean", "median", "std", "min", "max")
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in cols], "feature string")
     out = names.join(stats, "feature", "left")

@@ -291,3 +291,22 @@ def test_indicator_summary_skips_nulls_and_null_keys(spark):
     assert set(out) == {"m", "n"}
     assert (out["m"].respondents, out["m"].f_mean, out["m"].f_sum) == (3, 0.5, 1.0)
     assert (out["n"].respondents, out["n"].f_mean, out["n"].f_sum) == (1, None, 0.0)
+
+
+def test_exact_medians_equal_numpy_medians(spark):
+    import numpy as np
+
+    from panelcast.operators.aggregates import exact_medians
+
+    rng = np.random.default_rng(4)
+    rows = [("big", float(v)) for v in rng.integers(0, 50, size=2001)]
+    rows += [("even", 1.0), ("even", 4.0), ("even", 2.0), ("even", 10.0), ("even", None)]
+    rows += [("one", 7.0), ("ties", 3.0), ("ties", 3.0), ("ties", 3.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: r.median for r in exact_medians(df, "g", "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        if vals:
+            want[g] = float(np.median(vals))
+    assert got == pytest.approx(want)
