@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import checkpoint_root
+from panelcast.operators.windows import global_rank
 
 
 def rollup_stats(
@@ -68,39 +68,15 @@ def approx_quantiles(
     return out.select(*by, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-_POSITION_BITS = 33
-
-
 def exact_medians(df: DataFrame, by: str, value: str, name: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``by`` group: the middle value, or the mean of the two middle ones.
 
-    No group is gathered into one task.  The non-null values are sorted globally (range
-    partitioning spreads even one huge group over many tasks) and written to the checkpoint
-    folder, so every later step sees the same order.  Each row's global rank is its partition's
-    offset plus its position inside the partition; the offsets come from per-partition counts,
-    one row per partition.  A group's rows are contiguous in that order, so its middle ranks
-    follow from its first rank and its count, and the middle rows are found by joining on the
-    rank, a unique key that cannot skew.  Groups without values are absent.
+    No group is gathered into one task.  The non-null values get their rank in one global sort
+    (:func:`panelcast.operators.windows.global_rank`).  A group's rows are contiguous in that
+    order, so its middle ranks follow from its first rank and its count, and the middle rows are
+    found by joining on the rank, a unique key that cannot skew.  Groups without values are absent.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (
-        df.select(by, value)
-        .where(F.col(value).isNotNull())
-        .orderBy(by, value)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    ordered = ordered.withColumns(
-        {
-            "_part": F.shiftright("_id", _POSITION_BITS),
-            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-        }
-    )
-    # One row per partition of the sorted values: small enough to broadcast by construction.
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ranked = ordered.join(F.broadcast(offsets), "_part").select(by, value, (F.col("_off") + F.col("_pos")).alias("_rank"))
+    ranked = global_rank(df.select(by, value).where(F.col(value).isNotNull()), [by, value])
     groups = ranked.groupBy(by).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_count"))
     middle = groups.select(
         F.explode(

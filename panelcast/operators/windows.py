@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import checkpoint_root
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -79,12 +80,39 @@ def label_encode(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """The codes of a categorical column: each distinct non-null value and the number of distinct
     values that sort before it in code-point order (0 to k-1).
 
-    Only the distinct values are ranked, so the single ordered window holds the vocabulary, not
-    the rows.
+    Only the distinct values are ranked, by one distributed sort (:func:`global_rank`).
     """
     name = name or f"{col}_code"
     vocab = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return vocab.withColumn(name, (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
+    return global_rank(vocab, [col], name).withColumn(name, F.col(name).cast("int"))
+
+
+_POSITION_BITS = 33
+
+
+def global_rank(df: DataFrame, order: Sequence[str], name: str = "_rank") -> DataFrame:
+    """Adds each row's zero-based position in the order of ``order`` over the whole frame.
+
+    One global sort ranks the rows without a single-partition window: range partitioning
+    spreads the rows (even of one huge group) over many tasks, and the sorted rows are
+    written to the checkpoint folder so every later step sees the same order.  A row's rank is
+    its partition's offset plus its position inside the partition; the offsets come from
+    per-partition counts, one row per partition, which are small enough to broadcast by
+    construction.  Rows that tie in ``order`` get distinct, adjacent ranks.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = ordered.withColumns(
+        {
+            "_part": F.shiftright("_id", _POSITION_BITS),
+            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+        }
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, F.col("_off") + F.col("_pos")).drop("_id", "_part", "_pos", "_off")
 
 
 def trend_flags(
