@@ -137,6 +137,197 @@ def arima111(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.nda
     return out
 
 
+def _arma1q_constants(phi: np.ndarray, thetas: list[np.ndarray]):
+    """Autocovariances ``gamma(0..q)`` (unit innovation variance) of ARMA(1,q) and the MA products
+    ``sum_r theta_r theta_{r+h}`` (``theta_0 = 1``) for ``h = 0..q``."""
+    q = len(thetas)
+    psi = [np.ones_like(phi)]
+    for j in range(1, 2 * q + 1):
+        psi.append(phi * psi[-1] + (thetas[j - 1] if j <= q else 0.0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tail = psi[q] * psi[q] / (1.0 - phi * phi)
+    gamma = []
+    for h in range(q + 1):
+        g = tail * phi**h
+        for j in range(q):
+            g = g + psi[j] * psi[j + h]
+        gamma.append(g)
+    ma = [np.ones_like(phi), *thetas]
+    products = [sum(ma[r] * ma[r + h] for r in range(q - h + 1)) for h in range(q + 1)]
+    return gamma, products
+
+
+def _kappa(i: int, j: int, q: int, phi, gamma, products):
+    """Covariance of the transformed process at 1-based times ``i`` and ``j`` (m = q for ARMA(1,q))."""
+    i, j = min(i, j), max(i, j)
+    h = j - i
+    if h > q:
+        return 0.0
+    if j <= q:
+        return gamma[h]
+    if i <= q:
+        return gamma[h] - phi * gamma[h - 1]
+    return products[h]
+
+
+def _arma1q_innovations(phi, thetas, n_max: int):
+    """Innovation coefficients ``theta[n][j]`` (j = 1..q) and variances ``v[n]`` for n < n_max.
+
+    They depend on the parameters only, never on the data (Brockwell and Davis, 1991, 5.2.7).
+    """
+    q = len(thetas)
+    gamma, products = _arma1q_constants(phi, thetas)
+    v = [_kappa(1, 1, q, phi, gamma, products)]
+    th: list[dict[int, np.ndarray]] = [{}]
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        for n in range(1, n_max):
+            cur: dict[int, np.ndarray] = {}
+            for k in range(max(0, n - q), n):
+                acc = _kappa(n + 1, k + 1, q, phi, gamma, products)
+                for jj in range(max(0, n - q, k - q), k):
+                    acc = acc - th[k][k - jj] * cur[n - jj] * v[jj]
+                cur[n - k] = acc / v[k]
+            vn = _kappa(n + 1, n + 1, q, phi, gamma, products)
+            for jj in range(max(0, n - q), n):
+                vn = vn - cur[n - jj] * cur[n - jj] * v[jj]
+            th.append(cur)
+            v.append(vn)
+    return th, v
+
+
+def _arma1q_run(z: np.ndarray, phi, thetas, ends, steps: int = 0):
+    """Concentrated exact log-likelihood of ARMA(1,q) for each prefix ``z[:e]`` and, with ``steps``,
+    the forecasts of the next ``steps`` values after each prefix.
+
+    ``phi`` and each theta have shape ``(len(ends), G)`` or ``(1, G)`` (grid points shared by
+    all prefixes).  Returns the log-likelihood ``(len(ends), G)`` and forecasts
+    ``(len(ends), G, steps)``.
+    """
+    q = len(thetas)
+    ends = np.asarray(ends, dtype=int)
+    n_f, g = len(ends), phi.shape[1]
+    shared = phi.shape[0] == 1
+    n_max = int(ends.max())
+    th, v = _arma1q_innovations(phi, thetas, n_max + q + 1)
+    ssq = np.zeros_like(phi)
+    slog = np.zeros_like(phi)
+    innov: list[np.ndarray] = []
+    out_ssq = np.zeros((n_f, g))
+    out_slog = np.zeros((n_f, g))
+    forecasts = np.zeros((n_f, g, steps))
+    end_at: dict[int, list[int]] = {}
+    for i, e in enumerate(ends):
+        end_at.setdefault(int(e), []).append(i)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        for t in range(n_max):
+            n = t  # values observed so far
+            pred = phi * z[t - 1] if n >= q and t >= 1 else np.zeros_like(phi)
+            for j in range(1, min(n, q) + 1):
+                pred = pred + th[n][j] * innov[n - j]
+            e = z[t] - pred
+            innov.append(e)
+            ssq = ssq + e * e / v[n]
+            slog = slog + np.log(v[n])
+            for i in end_at.get(t + 1, ()):
+                r = 0 if shared else i
+                out_ssq[i] = ssq[r]
+                out_slog[i] = slog[r]
+                if steps:
+                    nn = t + 1
+                    prev = np.full(g, z[t])
+                    for h in range(1, steps + 1):
+                        f = phi[r] * prev
+                        for j in range(h, q + 1):
+                            f = f + th[nn + h - 1][j][r] * innov[nn + h - j - 1][r]
+                        forecasts[i, :, h - 1] = f
+                        prev = f
+        n = ends.reshape(n_f, 1).astype(float)
+        sigma2 = out_ssq / n
+        ll = -0.5 * n * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * out_slog
+    ok = np.isfinite(ll) & (sigma2 > 1e-300)
+    return np.where(ok, ll, -np.inf), forecasts
+
+
+def _admissible_1q(phi, thetas, bound: float = _BOUND) -> np.ndarray:
+    """Stationary AR part and invertible MA part (q = 1 or 2), with a margin."""
+    ok = np.abs(phi) < bound
+    if len(thetas) == 1:
+        return ok & (np.abs(thetas[0]) < bound)
+    t1, t2 = thetas
+    return ok & (np.abs(t2) < bound) & (t1 + t2 > -bound) & (t2 - t1 > -bound)
+
+
+def fit_arma1q(z: np.ndarray, ends: Sequence[int], q: int = 2, coarse: int = 14, rounds: int = 16, fine: int = 5) -> np.ndarray:
+    """Maximum-likelihood ``(phi, theta_1..theta_q)`` of ARMA(1,q) without constant for each prefix.
+
+    A coarse grid over the admissible region is evaluated once for all prefixes; shrinking grids
+    around each prefix's best point refine it.  Returns shape ``(len(ends), q + 2)``: the
+    parameters and the log-likelihood (-inf when the fit failed).
+    """
+    ends = np.asarray(ends, dtype=int)
+    n_f = len(ends)
+    axes = [np.linspace(-0.97, 0.97, coarse)] + [np.linspace(-1.9 if k == 0 and q == 2 else -0.97,
+                                                             1.9 if k == 0 and q == 2 else 0.97, coarse) for k in range(q)]
+    mesh = [a.reshape(1, -1) for a in np.meshgrid(*axes, indexing="ij")]
+    mesh = [m.ravel().reshape(1, -1) for m in mesh]
+    adm = _admissible_1q(mesh[0], mesh[1:])
+    mesh = [m[adm].reshape(1, -1) for m in mesh]
+    ll, _ = _arma1q_run(z, mesh[0], mesh[1:], ends)
+    best = ll.argmax(axis=1)
+    rows = np.arange(n_f)
+    point = np.stack([m[0, best] for m in mesh], axis=1)
+    best_ll = ll[rows, best]
+    step = np.array([a[1] - a[0] for a in axes])
+    offs = np.stack([o.ravel() for o in np.meshgrid(*([np.linspace(-1.0, 1.0, fine)] * (q + 1)), indexing="ij")], axis=1)
+    for _ in range(rounds):
+        cand = point[:, None, :] + offs[None, :, :] * step[None, None, :]
+        params = [cand[:, :, k] for k in range(q + 1)]
+        adm = _admissible_1q(params[0], params[1:])
+        ll, _ = _arma1q_run(z, params[0], params[1:], ends)
+        ll = np.where(adm, ll, -np.inf)
+        idx = ll.argmax(axis=1)
+        better = ll[rows, idx] > best_ll
+        point = np.where(better[:, None], cand[rows, idx], point)
+        best_ll = np.where(better, ll[rows, idx], best_ll)
+        step = step * 2.0 / (fine - 1)
+    return np.concatenate([point, best_ll[:, None]], axis=1)
+
+
+def arma1q_forecast(z: np.ndarray, phi: float, thetas: Sequence[float], steps: int) -> np.ndarray:
+    """Best linear forecasts of the next ``steps`` values of an ARMA(1,q) after observing ``z``."""
+    p = np.array([[phi]])
+    th = [np.array([[t]]) for t in thetas]
+    _, fc = _arma1q_run(np.asarray(z, dtype=float), p, th, [len(z)], steps)
+    return fc[0, 0]
+
+
+def arima112(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray]) -> list[tuple[np.ndarray, str]]:
+    """ARIMA(1,1,2) without constant on each prefix of ``series``; forecasts at the given steps ahead.
+
+    A prefix with fewer than ten values, or whose fit fails, is forecast by its last value.
+    """
+    out: list[tuple[np.ndarray, str] | None] = [None] * len(prefixes)
+    z = np.diff(series)
+    fit_idx = [i for i, n in enumerate(prefixes) if n >= MIN_ARIMA_VALUES]
+    params = fit_arma1q(z, [prefixes[i] - 1 for i in fit_idx], q=2) if fit_idx else np.empty((0, 4))
+    for j, i in enumerate(fit_idx):
+        phi, t1, t2, ll = params[j]
+        h = np.asarray(steps[i], dtype=int)
+        if not np.isfinite(ll) or h.size == 0 or h.min() < 1:
+            continue
+        n = prefixes[i]
+        dz = arma1q_forecast(z[: n - 1], phi, [t1, t2], int(h.max()))
+        if not np.all(np.isfinite(dz)):
+            continue
+        out[i] = (series[n - 1] + np.cumsum(dz)[h - 1], "arima")
+    for i, n in enumerate(prefixes):
+        if out[i] is None:
+            h = np.asarray(steps[i], dtype=int)
+            value = series[n - 1] if n > 0 else np.nan
+            out[i] = (np.full(h.size, value, dtype=float), "last_value" if n > 0 else "no_data")
+    return out
+
+
 def last_value_kernel(series, prefixes, steps):
     return [
         (np.full(len(h), series[n - 1] if n > 0 else np.nan, dtype=float), "last_value" if n > 0 else "no_data")
@@ -162,7 +353,12 @@ def autoreg1_kernel(series, prefixes, steps):
     return out
 
 
-KERNELS: dict[str, Callable] = {"arima": arima111, "last_value": last_value_kernel, "autoreg": autoreg1_kernel}
+KERNELS: dict[str, Callable] = {
+    "arima": arima111,
+    "arima112": arima112,
+    "last_value": last_value_kernel,
+    "autoreg": autoreg1_kernel,
+}
 
 OUTPUT_SCHEMA = "fold int, {keys}, _t int, horizon int, actual double, prediction double, status string"
 

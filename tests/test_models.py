@@ -172,3 +172,54 @@ def test_grouped_forecast_skips_series_without_target_rows(spark):
     assert [(r.cfips, r.first_day_of_month, r.prediction, r.status) for r in out] == [
         (1, fo.add_months(origin, 1), 12.0, "last_value")
     ]
+
+
+def arma1q_autocov(phi: float, thetas: list[float], n: int) -> np.ndarray:
+    """Autocovariances from 4000 psi weights, summed directly."""
+    psi = [1.0]
+    for j in range(1, 4000):
+        psi.append(phi * psi[-1] + (thetas[j - 1] if j <= len(thetas) else 0.0))
+    psi = np.array(psi)
+    return np.array([psi[: len(psi) - h] @ psi[h:] for h in range(n)])
+
+
+@pytest.mark.parametrize("phi, t1, t2", [(0.5, 0.3, 0.2), (-0.4, 0.5, -0.3), (0.8, -0.6, 0.1), (0.3, 0.9, 0.4)])
+def test_arma12_likelihood_and_forecasts_equal_brute_force(phi, t1, t2):
+    rng = np.random.default_rng(1)
+    z = rng.normal(size=30)
+    for n in (20, 30):
+        g = arma1q_autocov(phi, [t1, t2], n + 4)
+        cov = g[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+        _, logdet = np.linalg.slogdet(cov)
+        s2 = z[:n] @ np.linalg.solve(cov, z[:n]) / n
+        want = -0.5 * n * (np.log(2 * np.pi * s2) + 1) - 0.5 * logdet
+        got, _ = lm._arma1q_run(z, np.array([[phi]]), [np.array([[t1]]), np.array([[t2]])], [n])
+        assert got[0, 0] == pytest.approx(want, rel=1e-8)
+        fc = lm.arma1q_forecast(z[:n], phi, [t1, t2], 4)
+        for h in range(1, 5):
+            cross = g[n + h - 1 - np.arange(n)]
+            assert fc[h - 1] == pytest.approx(float(cross @ np.linalg.solve(cov, z[:n])), rel=1e-7, abs=1e-10)
+
+
+def test_arma1q_with_one_ma_term_equals_the_arma11_kernel():
+    z = simulate_arma11(0.5, 0.3, 30, seed=8)
+    a = lm._arma1q_run(z, np.array([[0.5]]), [np.array([[0.3]])], [30])[0][0, 0]
+    b = lm._arma11_loglik(z, np.array([[0.5]]), np.array([[0.3]]), np.array([30]))[0, 0]
+    assert a == pytest.approx(b, rel=1e-10)
+
+
+def test_arma12_fit_beats_a_fine_grid():
+    z = simulate_arma11(0.4, 0.2, 35, seed=9)
+    fit = lm.fit_arma1q(z, [35])[0]
+    ax, ax1 = np.linspace(-0.99, 0.99, 31), np.linspace(-1.98, 1.98, 61)
+    p, t1, t2 = (m.reshape(1, -1) for m in np.meshgrid(ax, ax1, ax, indexing="ij"))
+    ok = lm._admissible_1q(p, [t1, t2])
+    ll, _ = lm._arma1q_run(z, p[ok].reshape(1, -1), [t1[ok].reshape(1, -1), t2[ok].reshape(1, -1)], [35])
+    assert fit[3] >= ll.max() - 1e-9
+
+
+def test_arima112_kernel_statuses():
+    y = np.cumsum(simulate_arma11(0.3, 0.2, 40, seed=6)) + 20
+    out = lm.arima112(y, [5, 40], [np.array([3]), np.array([1, 2])])
+    assert out[0][1] == "last_value" and out[0][0][0] == y[4]
+    assert out[1][1] == "arima" and np.all(np.isfinite(out[1][0]))
