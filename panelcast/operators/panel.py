@@ -45,6 +45,15 @@ def load_panel(
     return dedup_rows(both, spec)
 
 
+def sort_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows ordered by series keys, then time: a global range-partitioned sort.
+
+    Row order carries no meaning inside the jobs, which order explicitly in their windows, so
+    this belongs only in front of a sink whose readers expect ordered files.
+    """
+    return df.orderBy(*spec.keys, spec.time)
+
+
 def filter_period(df: DataFrame, time: str, start, end=None) -> DataFrame:
     """Rows with ``start <= time < end`` (no upper bound when ``end`` is None).
 

@@ -310,3 +310,11 @@ def test_exact_medians_equal_numpy_medians(spark):
         if vals:
             want[g] = float(np.median(vals))
     assert got == pytest.approx(want)
+
+
+def test_sort_panel_orders_by_key_then_time(spark):
+    from panelcast.operators.panel import sort_panel
+
+    df = series(spark, [1.0, 2.0], key=2).unionByName(series(spark, [3.0, 4.0], key=1)).repartition(3)
+    out = [(r.cfips, r.first_day_of_month) for r in sort_panel(df).collect()]
+    assert out == sorted(out)
