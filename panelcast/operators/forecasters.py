@@ -46,7 +46,7 @@ def validation_rows(ctx: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
 
 
 def naive_forecast(split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Validation rows predicted by the series' last training value (M1)."""
+    """Validation rows predicted by the series' last training value."""
     return validation_rows(fold_context(split, spec), spec).withColumn("prediction", F.col("last_value"))
 
 
@@ -102,7 +102,7 @@ def trend_weight(trend: Column | str = "trend", horizon: Column | str = "horizon
 def rebased_and_weighted(
     split: DataFrame, pop: DataFrame, spec: PanelSpec = DEFAULT_SPEC, trend_n: int = 5
 ) -> DataFrame:
-    """Validation rows with ``last_value``, ``rebased`` (M2) and ``trend_weighted`` (M3) predictions.
+    """Validation rows with ``last_value``, ``rebased`` and ``trend_weighted`` predictions.
 
     ``split`` must carry each fold's ``origin``.
     """
@@ -117,7 +117,7 @@ def rebased_and_weighted(
 
 
 def multiplier_forecast(pred: DataFrame, multipliers: DataFrame, keys: Sequence[str] = ("cfips",), base: str = "last_value") -> DataFrame:
-    """``base`` times each series' multiplier, joined on the keys; a series without one uses 1 (M4)."""
+    """``base`` times each series' multiplier, joined on the keys; a series without one uses 1."""
     out = pred.join(multipliers.select(*keys, F.col("multiplier").alias("_m")), list(keys), "left")
     return out.withColumn("prediction", F.col(base) * F.coalesce(F.col("_m"), F.lit(1.0))).drop("_m")
 
@@ -140,7 +140,7 @@ def thousandths_grid(steps: int = 10) -> Column:
 
 
 def score_multiplier_trials(pred: DataFrame, grid: Column | None = None) -> DataFrame:
-    """Mean over folds of each fold's SMAPE for every uniform multiplier trial (M5).
+    """Mean over folds of each fold's SMAPE for every uniform multiplier trial.
 
     ``pred`` holds scored rows with ``fold``, ``actual`` and ``last_value``; rows without a
     prediction do not count.
@@ -154,7 +154,7 @@ def score_multiplier_trials(pred: DataFrame, grid: Column | None = None) -> Data
 
 
 def search_trace(trial_scores: DataFrame) -> DataFrame:
-    """The best objective found so far after each trial (M7).  The input has one row per trial."""
+    """The best objective found so far after each trial.  The input has one row per trial."""
     w = Window.orderBy("trial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return trial_scores.select("trial", "smape", F.min("smape").over(w).alias("best_smape"))
 
@@ -162,7 +162,7 @@ def search_trace(trial_scores: DataFrame) -> DataFrame:
 def tune_multipliers(
     pred: DataFrame, keys: Sequence[str] = ("cfips",), grid: Column | None = None, decimals: int = 12
 ) -> DataFrame:
-    """Per series, the candidate multiplier of its last value minimising mean SMAPE over folds (M6).
+    """Per series, the candidate multiplier of its last value minimising mean SMAPE over folds.
 
     The objective is a sum of independent per-series terms, each scored row weighted by
     ``1 / (folds * rows scored in its fold)``, so the per-series argmin over the grid is the
@@ -183,7 +183,7 @@ def tune_multipliers(
 
 
 def autoreg_context(split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Adds a one-lag least-squares autoregression ``y[t] = c + b * y[t-1]`` per fold and series (M9).
+    """Adds a one-lag least-squares autoregression ``y[t] = c + b * y[t-1]`` per fold and series.
 
     Pairs are consecutive calendar months of the training range with both values non-null.
     Adds ``ar_c``, ``ar_b`` (null unless there are two pairs with unequal ``y[t-1]``) and
