@@ -3,6 +3,7 @@ density curve and the forecast overlay used to review a fold."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from panelcast.functions.dates import months_between_starts
 from panelcast.operators import folds as fo
 from panelcast.operators import reshape as rs
 from panelcast.operators.aggregates import approx_quantiles, exact_medians, value_counts
+from panelcast.operators.joins import join_annual
+from panelcast.operators.panel import filter_period
 from panelcast.plans import backtests as bt
 from panelcast.plans.inputs import panel, population
 from panelcast.sources.tables import read_actuals, read_table
-from panelcast.operators.joins import join_annual
 
 
 class ConflictingRowsError(ValueError):
@@ -145,13 +147,14 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return kernel_density(read_table(spark, data_dir, "census_wide"), "pct_bb_2021")
 
 
+OVERLAY_START = dt.date(2021, 1, 1)
+
+
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals, adults and the three baseline fold-1 forecasts per county and month, 2021-01 to 2022-05."""
-    import datetime as dt
-
     fold = fo.DEFAULT_FOLDS[0]
-    start, end = dt.date(2021, 1, 1), fold.val_end
-    rows = panel(spark, data_dir).where(F.col("first_day_of_month").between(F.lit(start), F.lit(end)))
+    start, end = OVERLAY_START, fo.add_months(fold.val_end, 1)
+    rows = filter_period(panel(spark, data_dir), "first_day_of_month", start, end)
     rows = rows.select("cfips", "first_day_of_month", F.col("microbusiness_density").alias("actual"))
     pop = population(spark, data_dir).select("cfips", "first_day_of_year", F.col("S0101_C01_026E").alias("adults"))
     rows = join_annual(rows, pop, ["cfips"], lag_years=2)
