@@ -223,3 +223,17 @@ def test_arima112_kernel_statuses():
     out = lm.arima112(y, [5, 40], [np.array([3]), np.array([1, 2])])
     assert out[0][1] == "last_value" and out[0][0][0] == y[4]
     assert out[1][1] == "arima" and np.all(np.isfinite(out[1][0]))
+
+
+def test_grouped_forecast_follows_the_configured_model(spark, sf001):
+    from panelcast.plans import models
+
+    spark.conf.set(models.GROUPED_MODEL_CONF, "last_value")
+    try:
+        out = models.grouped_forecast(spark, sf001)
+        assert {r.status for r in out.select("status").distinct().collect()} <= {"last_value", "no_data"}
+        spark.conf.set(models.GROUPED_MODEL_CONF, "no_such_model")
+        with pytest.raises(ValueError):
+            models.grouped_forecast(spark, sf001)
+    finally:
+        spark.conf.unset(models.GROUPED_MODEL_CONF)
