@@ -16,7 +16,7 @@ from panelcast.operators import folds as fo
 from panelcast.operators import forecasters as fc
 from panelcast.operators.scoring import complete_folds, regression_scores, score_columns, score_summary
 from panelcast.plans.inputs import panel, population_by_year
-from panelcast.session import output_path
+from panelcast.session import checkpoint_root, output_path
 from panelcast.sources.files import read_saved_csv, sink_csv, sink_parquet
 from panelcast.spec import DEFAULT_SPEC
 
@@ -33,6 +33,14 @@ def log_folds(folds: Sequence[fo.Fold]) -> None:
         )
 
 
+def _stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for frames used twice (tuning on validation
+    rows, then applying the tuned values to the same rows): the fold split and its windows then
+    run once, and a lost executor rereads stored rows instead of recomputing them."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def _split(spark: SparkSession, data_dir: str, folds=tuple(fo.DEFAULT_FOLDS), keep_origin: bool = False) -> DataFrame:
     return fo.split_folds(panel(spark, data_dir), folds, DEFAULT_SPEC, keep_origin)
 
@@ -163,7 +171,7 @@ def tune_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample scores of the last value times each county's tuned multiplier, folds 1 to 8."""
     folds = fo.MONTHLY_FOLDS
-    pred = _naive_monthly(spark, data_dir).drop("prediction")
+    pred = _stored(spark, _naive_monthly(spark, data_dir).drop("prediction"))
     pred = fc.multiplier_forecast(pred, tuned_multipliers(pred))
     return _fold_scores(spark, pred, folds)
 
@@ -190,6 +198,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
             "autoreg": F.when(ok, fc.iterate_ar(F.col("origin_value"), F.col("ar_c"), F.col("ar_b"), F.col("horizon"))),
         }
     )
+    val = _stored(spark, val)
     val = fc.multiplier_forecast(val, tuned_multipliers(val)).withColumnRenamed("prediction", "multiplier")
     long = _long_predictions(
         val,
