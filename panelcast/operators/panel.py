@@ -29,8 +29,12 @@ def dedup_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     only once per partition.  The de-duplicated rows are then hash-partitioned on the series
     keys, which serves the later per-series windows, aggregates and grouped jobs without a
     further exchange; one series holds at most one row per period, so no task gets a hot key.
+    The partition count is the session's shuffle partitions, fixed rather than left to adaptive
+    coalescing: later operators multiply the rows (one copy per backtest fold, per candidate
+    multiplier) after this exchange, so its input size understates the work per partition.
     """
-    return df.dropDuplicates([*spec.keys, spec.row_id]).repartition(*spec.keys)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.dropDuplicates([*spec.keys, spec.row_id]).repartition(parts, *spec.keys)
 
 
 def load_panel(
