@@ -108,6 +108,30 @@ def describe_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(census.select(*[F.col(c).cast("double") for c in cols]), cols)
 
 
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the continuous features over panel rows: density, active count, month,
+    year and every census measure and year of the row's county.
+
+    Census values are attached per county, so each county's values count once per panel month,
+    as the features are seen by a model trained on panel rows.
+    """
+    census = read_table(spark, data_dir, "census_wide")
+    census_cols = [
+        f.name for f in census.schema.fields if f.name != "cfips" and f.dataType.typeName() in ("double", "float", "long", "integer")
+    ]
+    rows = panel(spark, data_dir).select("cfips", "first_day_of_month", "microbusiness_density", "active")
+    rows = rows.join(census, "cfips", "left")
+    cols = ["microbusiness_density", "active", "month", "year", *census_cols]
+    values = rows.select(
+        F.col("microbusiness_density").cast("double").alias("microbusiness_density"),
+        F.col("active").cast("double").alias("active"),
+        F.month("first_day_of_month").cast("double").alias("month"),
+        F.year("first_day_of_month").cast("double").alias("year"),
+        *[F.col(c).cast("double").alias(c) for c in census_cols],
+    )
+    return describe_columns(values, cols)
+
+
 def approx_density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of density across counties per month, each within 1/10000 of rank from exact."""
     return approx_quantiles(
