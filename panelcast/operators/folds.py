@@ -126,12 +126,14 @@ def split_folds(
     folds: Sequence[Fold] = tuple(DEFAULT_FOLDS),
     spec: PanelSpec = DEFAULT_SPEC,
     keep_origin: bool = False,
+    borrow_empty: bool = False,
 ) -> DataFrame:
     """One row per fold and panel row in that fold's training or validation months.
 
     Adds ``fold``, ``role`` ('train' or 'validation') and ``horizon``, the months from the origin
     (3 to 5 on validation rows by default, 0 or less on training rows).  Validation wins an
-    overlap.  Rows in neither role are absent for that fold.
+    overlap.  Rows in neither role are absent for that fold.  With ``borrow_empty``, a fold
+    without validation rows validates on its training rows (see :func:`borrow_empty_validation`).
     """
     t = F.col(spec.time)
 
@@ -143,7 +145,8 @@ def split_folds(
     out = out.withColumns(
         {"role": role, "horizon": months_between_starts(t, F.col("origin")).cast("int")}
     ).drop("_train_start", "_val_start", "_val_end")
-    return out if keep_origin else out.drop("origin")
+    out = out if keep_origin else out.drop("origin")
+    return borrow_empty_validation(out) if borrow_empty else out
 
 
 def borrow_empty_validation(split: DataFrame) -> DataFrame:

@@ -318,3 +318,12 @@ def test_sort_panel_orders_by_key_then_time(spark):
     df = series(spark, [1.0, 2.0], key=2).unionByName(series(spark, [3.0, 4.0], key=1)).repartition(3)
     out = [(r.cfips, r.first_day_of_month) for r in sort_panel(df).collect()]
     assert out == sorted(out)
+
+
+def test_a_fold_without_validation_rows_can_borrow_its_training_rows(spark):
+    df = series(spark, [1.0] * 6, start=D(2021, 8, 1)).withColumn("row_id", F.lit("x"))
+    fold = fo.DEFAULT_FOLDS[0]
+    assert fo.split_folds(df, [fold]).where(F.col("role") == "validation").count() == 0
+    borrowed = fo.split_folds(df, [fold], borrow_empty=True)
+    assert borrowed.where(F.col("role") == "validation").count() == 5
+    assert borrowed.where(F.col("role") == "train").count() == 5
