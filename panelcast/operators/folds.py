@@ -106,15 +106,22 @@ def assign_folds(df: DataFrame, folds: Sequence[Fold] = tuple(DEFAULT_FOLDS), ti
     return df.withColumns(cols)
 
 
-def _fold_array(folds: Sequence[Fold]):
+def _fold_array(folds: Sequence[Fold], t):
+    """One struct per fold holding its parameters and whether the row at time ``t`` belongs to it.
+
+    Membership is a plain column expression, so the filter that keeps a row's folds reads only a
+    struct field and no column from outside its lambda.
+    """
     return F.array(
         *[
             F.struct(
                 F.lit(f.fold).alias("fold"),
-                F.lit(f.train_start).alias("_train_start"),
                 F.lit(f.origin).alias("origin"),
                 F.lit(f.val_start).alias("_val_start"),
                 F.lit(f.val_end).alias("_val_end"),
+                (t.between(F.lit(f.train_start), F.lit(f.origin)) | t.between(F.lit(f.val_start), F.lit(f.val_end))).alias(
+                    "_member"
+                ),
             )
             for f in folds
         ]
@@ -136,15 +143,11 @@ def split_folds(
     without validation rows validates on its training rows (see :func:`borrow_empty_validation`).
     """
     t = F.col(spec.time)
-
-    def member(f):
-        return ((t >= f["_train_start"]) & (t <= f["origin"])) | ((t >= f["_val_start"]) & (t <= f["_val_end"]))
-
-    out = df.select("*", F.inline(F.filter(_fold_array(folds), member)))
+    out = df.select("*", F.inline(F.filter(_fold_array(folds, t), lambda f: f["_member"])))
     role = F.when(t.between(F.col("_val_start"), F.col("_val_end")), F.lit("validation")).otherwise(F.lit("train"))
     out = out.withColumns(
         {"role": role, "horizon": months_between_starts(t, F.col("origin")).cast("int")}
-    ).drop("_train_start", "_val_start", "_val_end")
+    ).drop("_val_start", "_val_end", "_member")
     out = out if keep_origin else out.drop("origin")
     return borrow_empty_validation(out) if borrow_empty else out
 

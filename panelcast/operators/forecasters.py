@@ -106,8 +106,13 @@ def rebased_and_weighted(
 
     ``split`` must carry each fold's ``origin``.
     """
-    ctx = validation_rows(fold_context(split, spec, trend_n=trend_n), spec)
-    ctx = rebase_factor(ctx, pop, F.col("origin"), spec)
+    return weighted_variants(validation_rows(fold_context(split, spec, trend_n=trend_n), spec), pop, spec)
+
+
+def weighted_variants(rows: DataFrame, pop: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Adds the ``rebased`` and ``trend_weighted`` forecasts to validation rows that carry
+    ``origin``, ``horizon``, ``last_value`` and ``trend``."""
+    ctx = rebase_factor(rows, pop, F.col("origin"), spec)
     return ctx.withColumns(
         {
             "rebased": F.col("last_value") * F.col("factor"),
@@ -223,3 +228,108 @@ def autoreg_forecast(split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     ok = F.col("ar_b").isNotNull() & F.col("origin_value").isNotNull() & (F.col("horizon") >= 1)
     pred = F.when(ok, iterate_ar(F.col("origin_value"), F.col("ar_c"), F.col("ar_b"), F.col("horizon")))
     return ctx.withColumn("prediction", pred)
+
+
+def _origin_state_rows(panel: DataFrame, folds: Sequence, spec: PanelSpec, trend_n: int | None) -> DataFrame:
+    """Panel rows from the folds' shared training start, each with its running state: the latest
+    non-null value so far, the next row's time and, with ``trend_n``, the trend of the
+    ``trend_n`` rows ending at it."""
+    starts = {f.train_start for f in folds}
+    if len(starts) != 1:
+        raise ValueError("origin states need folds with one shared training start")
+    start = starts.pop()
+    keys = list(spec.keys)
+    t, y = F.col(spec.time), F.col(spec.target)
+    w = Window.partitionBy(*keys).orderBy(spec.time)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = panel.where(t >= F.lit(start))
+    state = {
+        "last_value": F.last(y, ignorenulls=True).over(running),
+        "_next": F.lead(t, 1).over(w),
+    }
+    if trend_n:
+        k = F.row_number().over(w)
+        up, down = F.lit(True), F.lit(True)
+        for i in range(trend_n - 1):
+            newer = y if i == 0 else F.lag(y, i).over(w)
+            step = newer - F.lag(y, i + 1).over(w)
+            counted = k >= i + 2
+            up = up & (~counted | F.coalesce(step > 0, F.lit(False)))
+            down = down & (~counted | F.coalesce(step < 0, F.lit(False)))
+        state["trend"] = F.when(up, F.lit("up")).when(down, F.lit("down")).otherwise(F.lit("mixed"))
+    return rows.withColumns(state)
+
+
+def _is_origin_row(t, origin) -> Column:
+    """The row at ``t`` is the series' last row at or before ``origin``."""
+    nxt = F.col("_next")
+    return (t <= F.lit(origin)) & (nxt.isNull() | (nxt > F.lit(origin)))
+
+
+def origin_states(
+    panel: DataFrame, folds: Sequence, spec: PanelSpec = DEFAULT_SPEC, trend_n: int | None = None
+) -> DataFrame:
+    """Per fold and series, the state at the fold's origin: ``last_value`` (the latest non-null
+    training value) and, with ``trend_n``, the ``trend`` of the last ``trend_n`` training rows
+    (nulls kept, as in :func:`panelcast.operators.windows.trend_flags`).
+
+    One running window per series computes the state of every row; a row is the origin row of
+    each fold whose origin falls between the row and the series' next row.  No training row is
+    copied per fold.  All folds must share their training start.  One row per (fold, series)
+    that has a training row.
+    """
+    keys = list(spec.keys)
+    t = F.col(spec.time)
+    rows = _origin_state_rows(panel, folds, spec, trend_n)
+    fold_array = F.array(
+        *[
+            F.struct(F.lit(f.fold).alias("fold"), F.lit(f.origin).alias("origin"), _is_origin_row(t, f.origin).alias("_keep"))
+            for f in folds
+        ]
+    )
+    out = rows.select("*", F.inline(F.filter(fold_array, lambda f: f["_keep"])))
+    return out.select("fold", *keys, "origin", "last_value", *(["trend"] if trend_n else []))
+
+
+def origin_forecast_rows(
+    panel: DataFrame, folds: Sequence, spec: PanelSpec = DEFAULT_SPEC, trend_n: int | None = None
+) -> DataFrame:
+    """Validation rows of every fold with ``fold``, ``origin``, ``horizon``, ``actual``, the
+    series' origin state (``last_value``, and ``trend`` with ``trend_n``) and the last-value
+    forecast as ``prediction``.
+
+    Equal to :func:`naive_forecast` on the fold split, without copying training rows per fold:
+    one generator emits each row once per fold in which it is the origin row or a validation
+    row, and a running window over (fold, series) carries the origin state forward to that
+    fold's validation rows.  The window needs only the series partitioning the panel already
+    has, so after the panel's own exchange nothing is shuffled and nothing is joined.
+    """
+    keys = list(spec.keys)
+    t = F.col(spec.time)
+    rows = _origin_state_rows(panel, folds, spec, trend_n)
+    fold_array = F.array(
+        *[
+            F.struct(
+                F.lit(f.fold).alias("fold"),
+                F.lit(f.origin).alias("origin"),
+                _is_origin_row(t, f.origin).alias("_is_origin"),
+                t.between(F.lit(f.val_start), F.lit(f.val_end)).alias("_is_val"),
+            )
+            for f in folds
+        ]
+    )
+    roles = rows.select("*", F.inline(F.filter(fold_array, lambda f: f["_is_origin"] | f["_is_val"])))
+    carried = Window.partitionBy("fold", *keys).orderBy(spec.time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    origin = F.col("_is_origin")
+    state = {"last_value": F.last(F.when(origin, F.col("last_value")), ignorenulls=True).over(carried)}
+    if trend_n:
+        # A series without training rows has no steps, and no steps count as rising.
+        state["trend"] = F.coalesce(F.last(F.when(origin, F.col("trend")), ignorenulls=True).over(carried), F.lit("up"))
+    out = roles.withColumns(state).where(F.col("_is_val")).drop("_is_origin", "_is_val", "_next")
+    return out.withColumns(
+        {
+            "horizon": months_between_starts(t, F.col("origin")).cast("int"),
+            "actual": F.col(spec.target),
+            "prediction": F.col("last_value"),
+        }
+    )

@@ -81,13 +81,13 @@ def backtest_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, MAE and SMAPE of the last-value forecast on each of the eleven folds."""
     folds = fo.DEFAULT_FOLDS
     log_folds(folds)
-    pred = fc.naive_forecast(_split(spark, data_dir, folds))
+    pred = fc.origin_forecast_rows(panel(spark, data_dir), folds)
     return _fold_scores(spark, pred, folds)
 
 
 def _variants(spark: SparkSession, data_dir: str, folds) -> DataFrame:
-    split = _split(spark, data_dir, folds, keep_origin=True)
-    return fc.rebased_and_weighted(split, population_by_year(spark, data_dir))
+    rows = fc.origin_forecast_rows(panel(spark, data_dir), folds, trend_n=5)
+    return fc.weighted_variants(rows, population_by_year(spark, data_dir))
 
 
 def backtest_rebased(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +126,18 @@ def backtest_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value scores per county on fold 1, over rows with an actual and a prediction."""
     folds = [fo.DEFAULT_FOLDS[0]]
-    pred = fc.naive_forecast(_split(spark, data_dir, folds))
+    pred = fc.origin_forecast_rows(panel(spark, data_dir), folds)
     rows = pred.where(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
     return rows.groupBy("cfips").agg(*score_columns(with_missing=False))
 
 
 def trend_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's trend ('up', 'down', 'mixed') in each fold from its last five training rows."""
-    ctx = fc.fold_context(_split(spark, data_dir), trend_n=5)
-    return ctx.where(F.col("role") == "train").groupBy("fold", "cfips").agg(F.first("trend").alias("trend"))
+    return fc.origin_states(panel(spark, data_dir), fo.DEFAULT_FOLDS, trend_n=5).select("fold", "cfips", "trend")
 
 
 def _naive_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.naive_forecast(_split(spark, data_dir, fo.MONTHLY_FOLDS))
+    return fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS)
 
 
 def score_multiplier_trials(spark: SparkSession, data_dir: str) -> DataFrame:

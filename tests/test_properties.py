@@ -56,3 +56,22 @@ def test_tuned_multipliers_score_no_worse_than_ones(spark, sf001):
     def mean_smape(df):
         return regression_scores(df).agg(F.avg("smape")).first()[0]
     assert mean_smape(tuned) <= mean_smape(pred) + 1e-9
+
+
+def test_origin_states_equal_the_fold_split_forecast(spark, sf001):
+    import datetime as dt
+
+    start = dt.date(2019, 8, 1)
+    rows = []
+    for key, first, skip, nulls in [(1, 0, set(), set()), (2, 20, {25, 26}, {30}), (3, 31, set(), {33, 40}), (4, 38, set(), set())]:
+        for i in range(first, 41):
+            if i in skip:
+                continue
+            rows.append((f"{key}_{i}", key, fo.add_months(start, i), None if i in nulls else float((i * 7 + key) % 11)))
+    panel = spark.createDataFrame(rows, "row_id string, cfips long, first_day_of_month date, microbusiness_density double")
+    panel = panel.unionByName(load_panel(spark, sf001).select(*panel.columns))
+    cols = ["fold", "cfips", "first_day_of_month", "origin", "horizon", "actual", "last_value", "trend", "prediction"]
+    split = fo.split_folds(panel, fo.DEFAULT_FOLDS, keep_origin=True)
+    want = fc.validation_rows(fc.fold_context(split, trend_n=5)).withColumn("prediction", F.col("last_value"))
+    got = fc.origin_forecast_rows(panel, fo.DEFAULT_FOLDS, trend_n=5)
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
