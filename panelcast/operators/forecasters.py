@@ -222,18 +222,27 @@ def iterate_ar(start: Column, c: Column, b: Column, steps: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), steps), start, lambda acc, _: c + b * acc)
 
 
+def autoreg_prediction() -> Column:
+    """The one-lag forecast of a validation row carrying ``ar_b``, ``ar_c``, ``origin_value`` and
+    ``horizon``: the fit iterated ``horizon`` times from the origin value; null without a fit."""
+    ok = F.col("ar_b").isNotNull() & F.col("origin_value").isNotNull() & (F.col("horizon") >= 1)
+    return F.when(ok, iterate_ar(F.col("origin_value"), F.col("ar_c"), F.col("ar_b"), F.col("horizon")))
+
+
 def autoreg_forecast(split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Validation rows predicted by iterating each fold's one-lag autoregression from the origin value."""
     ctx = validation_rows(autoreg_context(split, spec), spec)
-    ok = F.col("ar_b").isNotNull() & F.col("origin_value").isNotNull() & (F.col("horizon") >= 1)
-    pred = F.when(ok, iterate_ar(F.col("origin_value"), F.col("ar_c"), F.col("ar_b"), F.col("horizon")))
-    return ctx.withColumn("prediction", pred)
+    return ctx.withColumn("prediction", autoreg_prediction())
 
 
-def _origin_state_rows(panel: DataFrame, folds: Sequence, spec: PanelSpec, trend_n: int | None) -> DataFrame:
+def _origin_state_rows(
+    panel: DataFrame, folds: Sequence, spec: PanelSpec, trend_n: int | None, autoreg: bool = False
+) -> DataFrame:
     """Panel rows from the folds' shared training start, each with its running state: the latest
-    non-null value so far, the next row's time and, with ``trend_n``, the trend of the
-    ``trend_n`` rows ending at it."""
+    non-null value so far, the next row's time, with ``trend_n`` the trend of the ``trend_n``
+    rows ending at it, and with ``autoreg`` the one-lag least-squares fit over the pairs of
+    consecutive months seen so far (``ar_b``, ``ar_c``, null unless two pairs with unequal
+    ``y[t-1]``) and the row's own value as ``_value``."""
     starts = {f.train_start for f in folds}
     if len(starts) != 1:
         raise ValueError("origin states need folds with one shared training start")
@@ -257,6 +266,15 @@ def _origin_state_rows(panel: DataFrame, folds: Sequence, spec: PanelSpec, trend
             up = up & (~counted | F.coalesce(step > 0, F.lit(False)))
             down = down & (~counted | F.coalesce(step < 0, F.lit(False)))
         state["trend"] = F.when(up, F.lit("up")).when(down, F.lit("down")).otherwise(F.lit("mixed"))
+    if autoreg:
+        prev_t, prev_y = F.lag(t, 1).over(w), F.lag(y, 1).over(w)
+        rows = rows.withColumn("_x", F.when((months_between_starts(t, prev_t) == 1) & y.isNotNull(), prev_y))
+        x = F.col("_x")
+        yy = F.when(x.isNotNull(), y)
+        fit_ok = (F.count(x).over(running) >= 2) & (F.min(x).over(running) < F.max(x).over(running))
+        state["ar_b"] = F.when(fit_ok, F.regr_slope(yy, x).over(running))
+        state["ar_c"] = F.when(fit_ok, F.regr_intercept(yy, x).over(running))
+        state["_value"] = y
     return rows.withColumns(state)
 
 
@@ -292,7 +310,11 @@ def origin_states(
 
 
 def origin_forecast_rows(
-    panel: DataFrame, folds: Sequence, spec: PanelSpec = DEFAULT_SPEC, trend_n: int | None = None
+    panel: DataFrame,
+    folds: Sequence,
+    spec: PanelSpec = DEFAULT_SPEC,
+    trend_n: int | None = None,
+    autoreg: bool = False,
 ) -> DataFrame:
     """Validation rows of every fold with ``fold``, ``origin``, ``horizon``, ``actual``, the
     series' origin state (``last_value``, and ``trend`` with ``trend_n``) and the last-value
@@ -302,11 +324,13 @@ def origin_forecast_rows(
     one generator emits each row once per fold in which it is the origin row or a validation
     row, and a running window over (fold, series) carries the origin state forward to that
     fold's validation rows.  The window needs only the series partitioning the panel already
-    has, so after the panel's own exchange nothing is shuffled and nothing is joined.
+    has, so after the panel's own exchange nothing is shuffled and nothing is joined.  With
+    ``autoreg`` the rows also carry the fold's one-lag fit (``ar_b``, ``ar_c``) and
+    ``origin_value``, the value in the origin month itself (null when that month is missing).
     """
     keys = list(spec.keys)
     t = F.col(spec.time)
-    rows = _origin_state_rows(panel, folds, spec, trend_n)
+    rows = _origin_state_rows(panel, folds, spec, trend_n, autoreg)
     fold_array = F.array(
         *[
             F.struct(
@@ -325,7 +349,12 @@ def origin_forecast_rows(
     if trend_n:
         # A series without training rows has no steps, and no steps count as rising.
         state["trend"] = F.coalesce(F.last(F.when(origin, F.col("trend")), ignorenulls=True).over(carried), F.lit("up"))
-    out = roles.withColumns(state).where(F.col("_is_val")).drop("_is_origin", "_is_val", "_next")
+    if autoreg:
+        for c in ("ar_b", "ar_c"):
+            state[c] = F.last(F.when(origin, F.col(c)), ignorenulls=True).over(carried)
+        at_origin = origin & (t == F.col("origin"))
+        state["origin_value"] = F.last(F.when(at_origin, F.col("_value")), ignorenulls=True).over(carried)
+    out = roles.withColumns(state).where(F.col("_is_val")).drop("_is_origin", "_is_val", "_next", "_x", "_value")
     return out.withColumns(
         {
             "horizon": months_between_starts(t, F.col("origin")).cast("int"),

@@ -177,7 +177,8 @@ def backtest_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_autoreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-lag autoregression per county and fold, iterated from the origin value to the validation months."""
-    pred = fc.autoreg_forecast(_split(spark, data_dir, fo.MONTHLY_FOLDS, keep_origin=True))
+    rows = fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS, autoreg=True)
+    pred = rows.withColumn("prediction", fc.autoreg_prediction())
     return pred.where(F.col("prediction").isNotNull()).select(
         "fold", "cfips", "first_day_of_month", "horizon", "prediction"
     )
@@ -185,16 +186,13 @@ def backtest_autoreg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five closed-form forecasters scored side by side on the same rows of folds 1 to 8; written as a table."""
-    split = _split(spark, data_dir, fo.MONTHLY_FOLDS, keep_origin=True)
-    ctx = fc.autoreg_context(fc.fold_context(split, trend_n=5))
-    val = fc.validation_rows(ctx)
+    val = fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS, trend_n=5, autoreg=True)
     val = fc.rebase_factor(val, population_by_year(spark, data_dir), F.col("origin"))
-    ok = F.col("ar_b").isNotNull() & F.col("origin_value").isNotNull() & (F.col("horizon") >= 1)
     val = val.withColumns(
         {
             "rebased": F.col("last_value") * F.col("factor"),
             "trend_weighted": F.col("last_value") * F.col("factor") * fc.trend_weight("trend", "horizon"),
-            "autoreg": F.when(ok, fc.iterate_ar(F.col("origin_value"), F.col("ar_c"), F.col("ar_b"), F.col("horizon"))),
+            "autoreg": fc.autoreg_prediction(),
         }
     )
     val = _stored(spark, val)
