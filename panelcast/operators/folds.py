@@ -152,6 +152,28 @@ def split_folds(
     return borrow_empty_validation(out) if borrow_empty else out
 
 
+def validation_split(df: DataFrame, folds: Sequence[Fold] = tuple(DEFAULT_FOLDS), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The validation rows of :func:`split_folds` alone: each row once per fold whose validation
+    months contain it (at most ``length`` folds), with ``fold``, ``origin`` and ``horizon``.
+
+    Training rows are never generated, so this costs a few copies of the validation months
+    rather than one copy of the panel per fold.
+    """
+    t = F.col(spec.time)
+    array = F.array(
+        *[
+            F.struct(
+                F.lit(f.fold).alias("fold"),
+                F.lit(f.origin).alias("origin"),
+                t.between(F.lit(f.val_start), F.lit(f.val_end)).alias("_keep"),
+            )
+            for f in folds
+        ]
+    )
+    out = df.select("*", F.inline(F.filter(array, lambda f: f["_keep"]))).drop("_keep")
+    return out.withColumn("horizon", months_between_starts(t, F.col("origin")).cast("int"))
+
+
 def borrow_empty_validation(split: DataFrame) -> DataFrame:
     """Opt-in: a fold with no validation rows validates on its training rows instead.
 

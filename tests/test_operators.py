@@ -327,3 +327,12 @@ def test_a_fold_without_validation_rows_can_borrow_its_training_rows(spark):
     borrowed = fo.split_folds(df, [fold], borrow_empty=True)
     assert borrowed.where(F.col("role") == "validation").count() == 5
     assert borrowed.where(F.col("role") == "train").count() == 5
+
+
+def test_validation_split_equals_the_validation_rows_of_the_fold_split(spark):
+    df = series(spark, [float(i) for i in range(41)], start=D(2019, 8, 1)).withColumn("row_id", F.lit("x"))
+    cols = ["fold", "first_day_of_month", "origin", "horizon", "microbusiness_density"]
+    full = fo.split_folds(df, fo.DEFAULT_FOLDS, keep_origin=True).where(F.col("role") == "validation")
+    assert sorted(map(tuple, fo.validation_split(df, fo.DEFAULT_FOLDS).select(*cols).collect())) == sorted(
+        map(tuple, full.select(*cols).collect())
+    )
