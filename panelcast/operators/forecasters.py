@@ -1,10 +1,13 @@
-"""Closed-form forecasters over fold-split panels.
-
-Each works on the rows of :func:`panelcast.operators.folds.split_folds`.  Per-fold, per-series
-quantities (last training value, recent trend, a one-lag regression) are window aggregates over
-``(fold, keys)``; the panel is already hash-partitioned on the keys, so the whole backtest plans
-one exchange for the panel and sorts within partitions.  Folds, trials and candidate
-multipliers are rows, never driver loops.
+"""Closed-form forecasters scored on expanding-window folds.
+
+Per-fold, per-series quantities (last training value, recent trend, a one-lag regression) are
+the state of the series at the fold's origin.  :func:`origin_forecast_rows` computes them with
+running windows over each series and carries them to the fold's validation rows with a window
+over ``(fold, keys)``; the panel is already hash-partitioned on the keys, so a backtest plans one
+exchange for the panel and sorts within partitions, and no training row is copied per fold.
+The ``fold_context`` family computes the same quantities on the rows of
+:func:`panelcast.operators.folds.split_folds`, for callers that hold the long fold split.
+Folds, trials and candidate multipliers are rows, never driver loops.
 """
 
 from __future__ import annotations
