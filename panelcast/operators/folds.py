@@ -194,3 +194,36 @@ def fold_summary(split: DataFrame, time: str = "first_day_of_month") -> DataFram
     return split.groupBy("fold", "role").agg(
         F.min(time).alias("first_month"), F.max(time).alias("last_month"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def fold_ranges(df: DataFrame, folds: Sequence[Fold] = tuple(DEFAULT_FOLDS), time: str = "first_day_of_month") -> DataFrame:
+    """The result of :func:`fold_summary` computed straight from the panel rows.
+
+    Each fold and role is a conditional minimum, maximum and count in one aggregation, merged
+    map-side, so no row is copied per fold; the single result row is then laid out as one row
+    per fold and role (roles without rows are absent).
+    """
+    t = F.col(time)
+    aggs, entries = [], []
+    for f in folds:
+        for role, lo, hi in (("train", f.train_start, f.origin), ("validation", f.val_start, f.val_end)):
+            inside = t.between(F.lit(lo), F.lit(hi))
+            if role == "train":
+                inside = inside & ~t.between(F.lit(f.val_start), F.lit(f.val_end))
+            name = f"_{f.fold}_{role}"
+            aggs += [
+                F.min(F.when(inside, t)).alias(name + "_first"),
+                F.max(F.when(inside, t)).alias(name + "_last"),
+                F.count(F.when(inside, F.lit(1))).alias(name + "_rows"),
+            ]
+            entries.append(
+                F.struct(
+                    F.lit(f.fold).alias("fold"),
+                    F.lit(role).alias("role"),
+                    F.col(name + "_first").alias("first_month"),
+                    F.col(name + "_last").alias("last_month"),
+                    F.col(name + "_rows").alias("rows"),
+                )
+            )
+    out = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return out.where(F.col("rows") > 0)

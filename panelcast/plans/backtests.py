@@ -74,7 +74,7 @@ def split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """First month, last month and row count of each fold's training and validation rows."""
-    return fo.fold_summary(_split(spark, data_dir))
+    return fo.fold_ranges(panel(spark, data_dir), fo.DEFAULT_FOLDS)
 
 
 def backtest_last_value(spark: SparkSession, data_dir: str) -> DataFrame:

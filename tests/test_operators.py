@@ -336,3 +336,10 @@ def test_validation_split_equals_the_validation_rows_of_the_fold_split(spark):
     assert sorted(map(tuple, fo.validation_split(df, fo.DEFAULT_FOLDS).select(*cols).collect())) == sorted(
         map(tuple, full.select(*cols).collect())
     )
+
+
+def test_fold_ranges_equal_the_summary_of_the_fold_split(spark):
+    df = series(spark, [1.0] * 30, start=D(2019, 10, 1)).withColumn("row_id", F.lit("x"))
+    want = sorted(map(tuple, fo.fold_summary(fo.split_folds(df)).collect()))
+    got = sorted(map(tuple, fo.fold_ranges(df).select("fold", "role", "first_month", "last_month", "rows").collect()))
+    assert got == want
