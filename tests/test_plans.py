@@ -35,3 +35,17 @@ def test_closed_form_backtests_run_no_python(spark, sf001):
     for job in (backtests.backtest_last_value, backtests.backtest_trend_weighted, backtests.tune_multipliers):
         plan = executed_plan(job(spark, sf001))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_backtest_shuffles_the_panel_only_once_by_county(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(backtests.backtest_last_value(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    by_county = [line for line in exchanges if "hashpartitioning(cfips" in line]
+    assert len(by_county) == 2
+    assert all("hashpartitioning(fold" in line for line in exchanges if line not in by_county)
+    joins = [line for line in plan.splitlines() if "Join" in line and "cfips" in line]
+    assert joins == []
