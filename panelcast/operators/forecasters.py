@@ -130,35 +130,40 @@ def multiplier_forecast(pred: DataFrame, multipliers: DataFrame, keys: Sequence[
     return out.withColumn("prediction", F.col(base) * F.coalesce(F.col("_m"), F.lit(1.0))).drop("_m")
 
 
-def candidate_grid(lower: float = 1.0, upper: float = 1.01, steps: int = 10) -> Column:
-    """``steps + 1`` evenly spaced candidates from ``lower`` to ``upper`` as an array of (trial, multiplier)."""
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("trial"), F.lit(lower + (upper - lower) * i / steps).alias("multiplier"))
-            for i in range(steps + 1)
-        ]
-    )
+def candidate_grid(lower: float = 1.0, upper: float = 1.01, steps: int = 10) -> list[tuple[int, float]]:
+    """``steps + 1`` evenly spaced candidates ``(trial, multiplier)`` from ``lower`` to ``upper``."""
+    return [(i, lower + (upper - lower) * i / steps) for i in range(steps + 1)]
 
 
-def thousandths_grid(steps: int = 10) -> Column:
-    """Candidates ``1 + t/1000`` for ``t = 0..steps``, each the double nearest its decimal value."""
-    return F.array(
-        *[F.struct(F.lit(i).alias("trial"), F.lit((1000 + i) / 1000.0).alias("multiplier")) for i in range(steps + 1)]
-    )
+def thousandths_grid(steps: int = 10) -> list[tuple[int, float]]:
+    """Candidates ``(t, 1 + t/1000)`` for ``t = 0..steps``, each the double nearest its decimal value."""
+    return [(i, (1000 + i) / 1000.0) for i in range(steps + 1)]
+
+
+def _candidate_terms(grid: Sequence[tuple[int, float]]) -> list[Column]:
+    """The SMAPE term of every candidate multiplier of the last value, one column each."""
+    return [smape_term("actual", F.col("last_value") * F.lit(m)) for _, m in grid]
 
 
-def score_multiplier_trials(pred: DataFrame, grid: Column | None = None) -> DataFrame:
+def score_multiplier_trials(pred: DataFrame, grid: Sequence[tuple[int, float]] | None = None) -> DataFrame:
     """Mean over folds of each fold's SMAPE for every uniform multiplier trial.
 
     ``pred`` holds scored rows with ``fold``, ``actual`` and ``last_value``; rows without a
-    prediction do not count.
+    prediction do not count.  Every trial is a column of the same aggregation, so no row is
+    copied per trial; the one result row is laid out as one row per trial.
     """
-    grid = grid if grid is not None else thousandths_grid()
+    grid = list(grid or thousandths_grid())
     rows = pred.where(F.col("actual").isNotNull() & F.col("last_value").isNotNull())
-    trials = rows.select("fold", "actual", "last_value", F.inline(grid))
-    term = smape_term("actual", F.col("last_value") * F.col("multiplier"))
-    per_fold = trials.groupBy("trial", "multiplier", "fold").agg((F.lit(100.0) * F.avg(term)).alias("smape"))
-    return per_fold.groupBy("trial", "multiplier").agg(F.avg("smape").alias("smape"))
+    terms = _candidate_terms(grid)
+    per_fold = rows.groupBy("fold").agg(*[(F.lit(100.0) * F.avg(x)).alias(f"_s{i}") for i, x in enumerate(terms)])
+    means = per_fold.agg(*[F.avg(f"_s{i}").alias(f"_m{i}") for i in range(len(grid))])
+    trials = F.array(
+        *[
+            F.struct(F.lit(trial).alias("trial"), F.lit(m).alias("multiplier"), F.col(f"_m{i}").alias("smape"))
+            for i, (trial, m) in enumerate(grid)
+        ]
+    )
+    return means.select(F.inline(trials))
 
 
 def search_trace(trial_scores: DataFrame) -> DataFrame:
@@ -168,26 +173,35 @@ def search_trace(trial_scores: DataFrame) -> DataFrame:
 
 
 def tune_multipliers(
-    pred: DataFrame, keys: Sequence[str] = ("cfips",), grid: Column | None = None, decimals: int = 12
+    pred: DataFrame,
+    keys: Sequence[str] = ("cfips",),
+    grid: Sequence[tuple[int, float]] | None = None,
+    decimals: int = 12,
 ) -> DataFrame:
     """Per series, the candidate multiplier of its last value minimising mean SMAPE over folds.
 
     The objective is a sum of independent per-series terms, each scored row weighted by
     ``1 / (folds * rows scored in its fold)``, so the per-series argmin over the grid is the
-    best point of the whole grid.  Losses are rounded to ``decimals`` places before the argmin;
-    ties go to the smaller multiplier.  Only rows with an actual and a last value take part.
+    best point of the whole grid.  Every candidate's loss is a column of one aggregation per
+    series (no row is copied per candidate); losses are rounded to ``decimals`` places before
+    the argmin and ties go to the smaller multiplier.  Only rows with an actual and a last
+    value take part.
     """
-    grid = grid if grid is not None else thousandths_grid()
+    grid = list(grid or thousandths_grid())
     rows = pred.where(F.col("actual").isNotNull() & F.col("last_value").isNotNull())
     # One row per fold: bounded by the number of folds, so it is safe to broadcast.
     per_fold = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("_nf"))
     per_fold = per_fold.withColumn("_folds", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
     rows = rows.join(F.broadcast(per_fold), "fold")
-    cand = rows.select(*keys, "actual", "last_value", "_nf", "_folds", F.inline(grid))
-    term = smape_term("actual", F.col("last_value") * F.col("multiplier")) / (F.col("_nf") * F.col("_folds"))
-    loss = cand.groupBy(*keys, "multiplier").agg(F.sum(term).alias("_loss"))
-    best = F.min_by("multiplier", F.struct(F.round("_loss", decimals), F.col("multiplier")))
-    return loss.groupBy(*keys).agg(best.alias("multiplier"))
+    weight = F.col("_nf") * F.col("_folds")
+    losses = rows.groupBy(*keys).agg(*[F.sum(x / weight).alias(f"_l{i}") for i, x in enumerate(_candidate_terms(grid))])
+    candidates = F.array(
+        *[
+            F.struct(F.round(F.col(f"_l{i}"), decimals).alias("loss"), F.lit(m).alias("multiplier"))
+            for i, (_, m) in enumerate(grid)
+        ]
+    )
+    return losses.select(*keys, F.array_min(candidates)["multiplier"].alias("multiplier"))
 
 
 def autoreg_context(split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
