@@ -1,5 +1,6 @@
 """Grouped statistics.  Every aggregate here is algebraic or a mergeable sketch, so Spark combines
-partial results map-side and a hot group never lands whole on one task."""
+partial results map-side and a hot group never lands whole on one task; exact medians, which no
+mergeable aggregate gives, come from one distributed sort and a rank lookup."""
 
 from __future__ import annotations
 

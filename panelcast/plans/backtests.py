@@ -1,7 +1,9 @@
 """Backtest jobs: fold labelling, the closed-form forecasters scored per fold, and multiplier tuning.
 
-The panel is split into long ``(fold, row)`` rows once; every forecaster then works on those
-rows with per-``(fold, county)`` windows, and scores are grouped aggregates.
+Forecasters take each county's state at every fold's origin from running windows over the
+panel and score the folds' validation rows (see
+:func:`panelcast.operators.forecasters.origin_forecast_rows`); only the jobs whose output is the
+long fold split itself emit one copy of a row per fold.  Scores are grouped aggregates.
 """
 
 from __future__ import annotations
