@@ -8,8 +8,9 @@ session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "panelcast.output.dir"
 
@@ -21,13 +22,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="panelcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="panelcast-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a fresh folder below the checkpoint folder and reads it back.
+
+    This cuts the lineage, survives lost executors, keeps later scans to the columns they need
+    and gives the planner the table's true size.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a table written by a job: under ``panelcast.output.dir`` if set, else the checkpoint folder."""
     base = spark.conf.get(OUTPUT_CONF, None)
