@@ -73,10 +73,11 @@ def _reachable(lengths: list[int], counts: dict[int, int], room: int) -> list[in
     return reach
 
 
-def fillings(counts: dict[int, int], room: int) -> Iterator[Pattern]:
+def fillings(counts: dict[int, int], room: int) -> Iterator[Pattern | None]:
     """Undominated fillings of ``room``, least waste first, with longer pieces first.
 
-    A filling is dominated if a piece could be added, or exchanged for a longer one that is left.
+    A filling is dominated if a piece could be added, or exchanged for a longer one that is left;
+    None stands for each of those, so that a search can count them.
     """
     lengths = sorted(n for n, c in counts.items() if c and n <= room)
     reach = _reachable(lengths, counts, room)
@@ -102,15 +103,14 @@ def fillings(counts: dict[int, int], room: int) -> Iterator[Pattern]:
     for total in range(room, -1, -1):
         if reach[-1] >> total & 1:
             for filling in exact(total, len(lengths)):
-                if total == room or not dominated(filling, room - total):
-                    yield filling
+                yield None if total < room and dominated(filling, room - total) else filling
 
 
-def complete_bins(counts: dict[int, int], capacity: int, effort: int = 20000) -> dict[Pattern, int]:
+def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5000) -> dict[Pattern, int]:
     """Packs ``counts`` pieces of each length into as few bins as found: patterns and their copies.
 
-    Ends when no better solution can exist, or after ``effort`` fillings; what it returns is always
-    complete and never worse than best fit.
+    Ends when no better solution can exist, or after looking at ``effort`` fillings; what it returns
+    is always complete and never worse than best fit.
     """
     counts = {n: c for n, c in counts.items() if c}
     best = best_fit(counts, capacity)
@@ -124,11 +124,14 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 20000) ->
     def largest() -> int:
         return max(n for n, c in counts.items() if c)
 
-    def choices(longest: int) -> Iterator[tuple[Pattern, int]]:
+    def choices(longest: int) -> Iterator[tuple[Pattern, int] | None]:
         counts[longest] -= 1
         found = fillings(dict(counts), capacity - longest)
         counts[longest] += 1
         for filling in found:
+            if filling is None:
+                yield None
+                continue
             pattern = (longest, *filling)
             most = min(counts[n] // pattern.count(n) for n in set(pattern))
             yield pattern, most
@@ -146,10 +149,13 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 20000) ->
         if taken:
             take(taken[0], -taken[1])
             used, wasted = used - taken[1], wasted - taken[1] * (capacity - sum(taken[0]))
-        option = next(options, None)
-        if option is None:
+        option = next(options, ())
+        if option == ():
             continue
         spent += 1
+        if option is None:
+            stack.append((options, None))
+            continue
         pattern, copies = option
         waste = copies * (capacity - sum(pattern))
         # A better solution has at most best_bins - 1 bins, which bounds its total waste.
