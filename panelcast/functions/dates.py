@@ -63,7 +63,7 @@ def month_number(text: Column | str) -> Column:
 
     Surrounding white space and case are ignored; anything else gives null.
     """
-    c = F.lower(F.trim(F.col(text) if isinstance(text, str) else text))
+    c = F.lower(F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\r\f\v")))
     expr = F.when(
         c.rlike("^[0-9]{1,2}$") & (c.try_cast("int") >= 1) & (c.try_cast("int") <= 12), c.try_cast("int")
     )

@@ -103,7 +103,7 @@ def restore_attributes(
 
 def restrict_to_keys(df: DataFrame, panel: DataFrame, keys: Sequence[str] = ("cfips",)) -> DataFrame:
     """Keeps rows whose key occurs in ``panel``, each row once however often its key occurs there."""
-    return df.join(panel.select(*keys), list(keys), "left_semi")
+    return df.join(panel.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def join_wide_periods(

@@ -32,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_ARIMA_VALUES = 10
 _BOUND = 0.9999
+# Windows that a likelihood search looks at, at most.
+MAX_MOVES = 80
 
 
 def _arma11_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -78,7 +80,9 @@ def fit_arma11(z: np.ndarray, ends: Sequence[int], coarse: int = 50, rounds: int
     """
     ends = np.asarray(ends, dtype=int)
     n_f = len(ends)
-    axis = np.linspace(-0.98, 0.98, coarse)
+    # The likelihood can have a second peak close to either bound, so the grid is denser there.
+    ends_of_axis = np.array([0.99, 0.996, 0.9985, 0.9996])
+    axis = np.concatenate([np.linspace(-0.98, 0.98, coarse), ends_of_axis, -ends_of_axis])
     pg, tg = np.meshgrid(axis, axis, indexing="ij")
     phi, theta = pg.reshape(1, -1), tg.reshape(1, -1)
     ll = _arma11_loglik(z, phi, theta, ends)
@@ -89,7 +93,10 @@ def fit_arma11(z: np.ndarray, ends: Sequence[int], coarse: int = 50, rounds: int
     offs = np.linspace(-1.0, 1.0, fine)
     op, ot = np.meshgrid(offs, offs, indexing="ij")
     op, ot = op.ravel(), ot.ravel()
-    for _ in range(rounds):
+    step, shrunk = np.full((n_f, 1), step), np.zeros(n_f, dtype=int)
+    for _ in range(MAX_MOVES):
+        if (shrunk >= rounds).all():
+            break
         phi = np.clip(bp[:, None] + step * op[None, :], -_BOUND, _BOUND)
         theta = np.clip(bt[:, None] + step * ot[None, :], -_BOUND, _BOUND)
         ll = _arma11_loglik(z, phi, theta, ends)
@@ -98,7 +105,10 @@ def fit_arma11(z: np.ndarray, ends: Sequence[int], coarse: int = 50, rounds: int
         bp = np.where(better, phi[rows, best], bp)
         bt = np.where(better, theta[rows, best], bt)
         bl = np.where(better, ll[rows, best], bl)
-        step = step * 2.0 / (fine - 1)
+        # A best point on the window's edge moves the window; only one inside narrows it.
+        inside = ~better | ((np.abs(op[best]) < 1) & (np.abs(ot[best]) < 1))
+        step = np.where(inside[:, None], step * 2.0 / (fine - 1), step)
+        shrunk += inside
     return np.stack([bp, bt, bl], axis=1)
 
 
@@ -279,8 +289,11 @@ def fit_arma1q(z: np.ndarray, ends: Sequence[int], q: int = 2, coarse: int = 14,
     best_ll = ll[rows, best]
     step = np.array([a[1] - a[0] for a in axes])
     offs = np.stack([o.ravel() for o in np.meshgrid(*([np.linspace(-1.0, 1.0, fine)] * (q + 1)), indexing="ij")], axis=1)
-    for _ in range(rounds):
-        cand = point[:, None, :] + offs[None, :, :] * step[None, None, :]
+    step, shrunk = np.tile(step, (n_f, 1)), np.zeros(n_f, dtype=int)
+    for _ in range(MAX_MOVES):
+        if (shrunk >= rounds).all():
+            break
+        cand = point[:, None, :] + offs[None, :, :] * step[:, None, :]
         params = [cand[:, :, k] for k in range(q + 1)]
         adm = _admissible_1q(params[0], params[1:])
         ll, _ = _arma1q_run(z, params[0], params[1:], ends)
@@ -289,7 +302,9 @@ def fit_arma1q(z: np.ndarray, ends: Sequence[int], q: int = 2, coarse: int = 14,
         better = ll[rows, idx] > best_ll
         point = np.where(better[:, None], cand[rows, idx], point)
         best_ll = np.where(better, ll[rows, idx], best_ll)
-        step = step * 2.0 / (fine - 1)
+        inside = ~better | (np.abs(offs[idx]) < 1).all(axis=1)
+        step = np.where(inside[:, None], step * 2.0 / (fine - 1), step)
+        shrunk += inside
     return np.concatenate([point, best_ll[:, None]], axis=1)
 
 

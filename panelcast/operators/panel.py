@@ -24,17 +24,14 @@ def append_observations(history: DataFrame, revealed: DataFrame) -> DataFrame:
 def dedup_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per ``row_id``; rows sharing a ``row_id`` are copies, so any one is kept.
 
-    Copies are first collapsed inside each input partition (the partial step of the
-    de-duplicating aggregate), so even a row delivered millions of times crosses the network
-    only once per partition.  The de-duplicated rows are then hash-partitioned on the series
-    keys, which serves the later per-series windows, aggregates and grouped jobs without a
-    further exchange; one series holds at most one row per period, so no task gets a hot key.
+    The rows are hash-partitioned on the series keys once.  That serves the de-duplication as well
+    as the later per-series windows, aggregates and grouped jobs without a further exchange.
     The partition count is the session's shuffle partitions, fixed rather than left to adaptive
     coalescing: later operators multiply the rows (one copy per backtest fold, per candidate
     multiplier) after this exchange, so its input size understates the work per partition.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.dropDuplicates([*spec.keys, spec.row_id]).repartition(parts, *spec.keys)
+    return df.repartition(parts, *spec.keys).dropDuplicates([*spec.keys, spec.row_id])
 
 
 def load_panel(

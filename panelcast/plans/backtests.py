@@ -61,7 +61,7 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = fo.assign_folds(panel(spark, data_dir), folds).select(
         "row_id", *[f"fold{f.fold}" for f in folds]
     )
-    path = output_path(spark, "folds")
+    path = output_path(spark, data_dir, "folds")
     sink_csv(matrix, path)
     schema = "row_id string, " + ", ".join(f"fold{f.fold} int" for f in folds)
     return read_saved_csv(spark, path, schema)
@@ -120,7 +120,7 @@ def backtest_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         pred, {"last_value": "last_value", "rebased": "rebased", "trend_weighted": "trend_weighted"}
     )
     summary = score_summary(regression_scores(long, ["model", "fold"]), ["model"])
-    path = output_path(spark, "score_summary")
+    path = output_path(spark, data_dir, "score_summary")
     sink_parquet(summary, path)
     return spark.read.parquet(path)
 
@@ -164,7 +164,7 @@ def tune_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     Written as a headed CSV table and returned as read back.
     """
     best = tuned_multipliers(_naive_monthly(spark, data_dir))
-    path = output_path(spark, "multipliers")
+    path = output_path(spark, data_dir, "multipliers")
     sink_csv(best, path)
     return read_saved_csv(spark, path, MULTIPLIER_SCHEMA)
 
@@ -204,6 +204,6 @@ def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
         {m: m for m in ["last_value", "rebased", "trend_weighted", "multiplier", "autoreg"]},
     )
     scores = regression_scores(long, ["model", "fold"]).select("model", *SCORE_COLUMNS)
-    path = output_path(spark, "forecaster_comparison")
+    path = output_path(spark, data_dir, "forecaster_comparison")
     sink_parquet(scores, path)
     return spark.read.parquet(path)

@@ -35,8 +35,8 @@ COMMERCE_RANKS = ["orders_rank", "merchants_rank", "gmv_rank"]
 CITY_MEASURES = ["orders_rank", "merchants_rank", "gmv_rank", "avg_traffic"]
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = output_path(spark, name)
+def _write(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    path = output_path(spark, data_dir, name)
     sink_parquet(df, path)
     return spark.read.parquet(path)
 
@@ -53,7 +53,7 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The write replaces the earlier table, so a rerun, also after a stop part way, leaves the same table.
     """
-    return _write(spark, panel(spark, data_dir).select(*PANEL_COLUMNS), "panel")
+    return _write(spark, data_dir, panel(spark, data_dir).select(*PANEL_COLUMNS), "panel")
 
 
 def append_revealed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def prepare_future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     history = append_revealed(spark, data_dir)
     labelled = jn.restore_attributes(read_forecast_frame(spark, data_dir), history, ["county", "state"])
     out = labelled.select("row_id", "cfips", "first_day_of_month", "county", "state")
-    return _write(spark, out, "future_frame")
+    return _write(spark, data_dir, out, "future_frame")
 
 
 def census_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,41 +77,70 @@ def census_long(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rs.wide_to_panel(
         wide, ["cfips"], CENSUS_MEASURES, *CENSUS_YEARS, time="first_day_of_year", step_months=12
     )
-    return _write(spark, out, "census_long")
+    return _write(spark, data_dir, out, "census_long")
 
 
 def prepare_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults per panel county and vintage year; label rows dropped by value; written as a table."""
     pop = population(spark, data_dir, restrict=_actuals_keys(spark, data_dir))
-    return _write(spark, pop.select("S0101_C01_026E", "cfips", "first_day_of_year"), "population")
+    return _write(spark, data_dir, pop.select("S0101_C01_026E", "cfips", "first_day_of_year"), "population")
 
 
 def prepare_county_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide county density delivery as a monthly panel of counts and densities; written."""
     wide = jn.restrict_to_keys(read_table(spark, data_dir, "county_density_wide"), _actuals_keys(spark, data_dir))
     out = rs.wide_to_panel(wide, ["cfips"], ["active", "md"], MONTHS_START, MONTHS_END, names=["county_active", "county_md"])
-    return _write(spark, out, "county_density")
+    return _write(spark, data_dir, out, "county_density")
 
 
 CONSTITUENCY_START = dt.date(2020, 4, 1)
 CONSTITUENCY_END = dt.date(2021, 3, 1)
 
 
-def constituency_density(
-    spark: SparkSession,
-    wide: DataFrame,
-    start: dt.date = CONSTITUENCY_START,
-    end: dt.date = CONSTITUENCY_END,
-) -> DataFrame:
+def prepare_constituency_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """British constituency extracts as a monthly panel ``(constit, first_day_of_month, counts, md)``; written.
 
-    ``wide`` has one row per constituency (``constit``) with ``counts_<mon><yy>`` and
-    ``md_<mon><yy>`` columns.  Every month from ``start`` to ``end`` is emitted for every
-    constituency; a month without a column, or with a null, gives null, and other months are
-    ignored.  The reshape is one generator inside the scan's stage, with no shuffle.
+    Every month from 2020-04 to 2021-03 is emitted for every constituency; a month without a column,
+    or with a null, gives null.  The reshape is one generator inside the scan's stage, with no shuffle.
     """
-    out = rs.wide_to_panel(wide, ["constit"], ["counts", "md"], start, end)
-    return _write(spark, out, "constituency_density")
+    wide = read_table(spark, data_dir, "constituency_density_wide")
+    out = rs.wide_to_panel(wide, ["constit"], ["counts", "md"], CONSTITUENCY_START, CONSTITUENCY_END)
+    return _write(spark, data_dir, out, "constituency_density")
+
+
+def prepare_state_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly state density panel: the state's own count and density, and mean, std, min, max and sum
+    over its cities; written.  A state without cities keeps its rows, with null statistics."""
+    measures = ["active", "md"]
+    cities = read_table(spark, data_dir, "city_density_wide")
+    cities = rs.wide_to_panel(cities, ["city_id", "state_abbrev"], measures, MONTHS_START, MONTHS_END)
+    by = ["state_abbrev", "first_day_of_month"]
+    stats = rollup_stats(cities, by, measures, prefix="state_").withColumn("state_active_sum", F.col("state_active_sum").cast("long"))
+    states = read_table(spark, data_dir, "state_density_wide")
+    own = rs.wide_to_panel(states, ["state_abbrev"], measures, MONTHS_START, MONTHS_END)
+    names = [f"state_{m}_{s}" for m in measures for s in ["mean", "std", "min", "max", "sum"]]
+    return _write(spark, data_dir, own.join(stats, by, "left").select(*by, *measures, *names), "state_density")
+
+
+def reconcile_density_deliveries(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """County months where the panel and the wide delivery disagree, with both sides' values.
+
+    A side with no row, or only nulls, is missing; two missing sides agree.
+    """
+    by = ["cfips", "first_day_of_month"]
+    ours = panel(spark, data_dir).select(*by, F.col("active").alias("panel_active"), F.col("microbusiness_density").alias("panel_density"))
+    wide = read_table(spark, data_dir, "county_density_wide")
+    wide = rs.wide_to_panel(wide, ["cfips"], ["active", "md"], MONTHS_START, MONTHS_END)
+    theirs = wide.select(*by, F.col("active").alias("wide_active"), F.col("md").alias("wide_density"))
+    no_panel = F.coalesce("panel_active", "panel_density").isNull()
+    no_wide = F.coalesce("wide_active", "wide_density").isNull()
+    equal = F.col("panel_active").eqNullSafe(F.col("wide_active")) & F.coalesce(
+        F.abs(F.col("panel_density") - F.col("wide_density")) <= tolerance,
+        F.col("panel_density").isNull() & F.col("wide_density").isNull(),
+    )
+    issue = F.when(no_panel & no_wide, None).when(no_panel, "missing_in_panel").when(no_wide, "missing_in_wide").when(~equal, "differs")
+    joined = ours.join(theirs, by, "full").withColumn("issue", issue).where("issue is not null")
+    return joined.select(*by, "issue", "panel_active", "wide_active", "panel_density", "wide_density")
 
 
 def county_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +161,7 @@ def county_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_county_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly county commerce covariates for panel counties; written as a table."""
-    return _write(spark, county_commerce(spark, data_dir), "county_commerce")
+    return _write(spark, data_dir, county_commerce(spark, data_dir), "county_commerce")
 
 
 def prepare_state_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +186,7 @@ def prepare_state_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
     out = joined.select(
         "fips", "first_day_of_month", "state_total_pop_20", *[f"state_{m}" for m in CITY_MEASURES], *stat_cols
     )
-    return _write(spark, out, "state_commerce")
+    return _write(spark, data_dir, out, "state_commerce")
 
 
 def activity_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +205,12 @@ def activity_national(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_activity_index_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """County activity index with month-first dates parsed and measures prefixed ``county_``; written."""
-    return _write(spark, activity_county(spark, data_dir), "activity_county")
+    return _write(spark, data_dir, activity_county(spark, data_dir), "activity_county")
 
 
 def prepare_activity_index_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """National activity index with dates parsed and measures prefixed ``national_``; written."""
-    return _write(spark, activity_national(spark, data_dir), "activity_national")
+    return _write(spark, data_dir, activity_national(spark, data_dir), "activity_national")
 
 
 def restrict_census_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +240,7 @@ def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "survey_responses")
     flags = survey_flags(df)
     rows = df.select(month_start_from_parts("year", "month").alias("first_day_of_month"), *flags)
-    return _write(spark, indicator_summary(rows, ["first_day_of_month"], flags), "survey")
+    return _write(spark, data_dir, indicator_summary(rows, ["first_day_of_month"], flags), "survey")
 
 
 def cfips_from_geo_id(spark: SparkSession, data_dir: str) -> DataFrame:

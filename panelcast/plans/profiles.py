@@ -48,9 +48,10 @@ def check_row_ids(df: DataFrame, table: str) -> None:
 def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows, nulls, zeros, counties and month range of each actuals table."""
     out = None
-    for table in ["density_history", "density_revealed"]:
+    tables = ["density_history", "density_revealed"]
+    check_row_ids(read_actuals(spark, data_dir, tables[0]).unionByName(read_actuals(spark, data_dir, tables[1])), " and ".join(tables))
+    for table in tables:
         df = read_actuals(spark, data_dir, table)
-        check_row_ids(df, table)
         stats = quality_stats(df, table)
         out = stats if out is None else out.unionByName(stats)
     return out.select(

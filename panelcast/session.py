@@ -7,6 +7,7 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,11 +40,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a table written by a job: under ``panelcast.output.dir`` if set, else the checkpoint folder."""
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path for a table written by a job: under ``panelcast.output.dir`` if set, else the checkpoint folder.
+
+    Each input folder has its own outputs, so jobs over different inputs never replace each other's.
+    """
     base = spark.conf.get(OUTPUT_CONF, None)
     base = base.rstrip("/") if base else checkpoint_root(spark) + "/panelcast"
-    return "/".join([base, *parts])
+    source = data_dir.rstrip("/")
+    key = f"{source.rpartition('/')[2]}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    return "/".join([base, key, *parts])
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -45,7 +45,7 @@ def test_backtest_shuffles_the_panel_only_once_by_county(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     by_county = [line for line in exchanges if "hashpartitioning(cfips" in line]
-    assert len(by_county) == 2
+    assert len(by_county) == 1
     assert all("hashpartitioning(fold" in line for line in exchanges if line not in by_county)
     joins = [line for line in plan.splitlines() if "Join" in line and "cfips" in line]
     assert joins == []
