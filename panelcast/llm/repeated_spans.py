@@ -1,9 +1,9 @@
 """Removal of byte strings that already stand in an earlier document.
 
-Every string of LENGTH bytes is compared by its start, as in a suffix array cut at that depth, but
-only where a repeat is possible.  A string's mark is the smallest hash of the 16-byte grams in it, so
-equal strings have equal marks; strings whose mark occurs in one document only are left out.  The
-rest are sorted by Spark, which brings equal ones together and spills to disk.
+Texts are cut into runs: neighbouring strings of LENGTH bytes whose smallest gram hash, their mark, is
+the same.  Equal strings have equal marks, so a mark found in one document only settles all its
+strings.  Among the rest, runs that repeat as a whole are settled by their first document; single
+strings are compared only where different runs share a mark, which is at the ends of a repeat.
 """
 
 from __future__ import annotations
@@ -12,64 +12,109 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.textblocks import span_hashes, text_blocks, windows
 from panelcast.session import stored, table_path
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
+# A run has at most as many strings as a long has bits; ``place`` is its start times this, plus its strings less one.
+RUN = 64
 
 
-def _marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, text and mark of every string of LENGTH bytes within one text."""
-    first, text = windows(bounds, LENGTH)
-    if len(first) == 0:
-        return first, text, np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
-    least, reach, wanted = span_hashes(data, at, at + GRAM), 1, LENGTH - GRAM + 1
-    while reach < wanted:
-        step = min(reach, wanted - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return first, text, least[first]
+def _runs(texts: DataFrame, kind: str) -> DataFrame:
+    """Mark, content hash, key, version and place of every run."""
 
-
-def _shared_marks(texts: DataFrame, kind: str) -> DataFrame:
-    """Per document, the marks that it shares with another."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, _, data, bounds in text_blocks(batch.column(1)):
-                _, text, marks = _marks(data, bounds)
-                # A mark lasts for many strings in a row.
-                new = np.concatenate([[True], (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])])[: len(marks)]
-                keys = batch.column(0).take(pa.array(lo + text[new]))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(marks[new].view(np.int64))], ["key", "mark"])
-
-    same = Window.partitionBy("mark")
-    found = texts.mapInArrow(mark, f"key {kind}, mark bigint")
-    found = found.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)}).where("low < high")
-    return found.groupBy("key").agg(F.collect_set("mark").alias("marks"))
-
-
-def _strings(texts: DataFrame, kind: str) -> DataFrame:
-    """Key, start and hash of every string whose mark is among the document's ``marks``."""
+            for lo, _, data, bounds in text_blocks(batch.column("text"), 1 << 17):
+                first, text = windows(bounds, LENGTH)
+                if len(first) == 0:
+                    continue
+                at = np.arange(len(data) - GRAM + 1)
+                least, reach, wanted = span_hashes(data, at, at + GRAM), 1, LENGTH - GRAM + 1
+                while reach < wanted:
+                    step = min(reach, wanted - reach)
+                    least, reach = np.minimum(least[:-step], least[step:]), reach + step
+                marks = least[first]
+                new = np.flatnonzero(np.concatenate([[True], (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])]))
+                size = np.diff(np.append(new, len(first)))
+                parts = -(-size // RUN)
+                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                size = np.minimum(np.repeat(size, parts) - part * RUN, RUN)
+                new = np.repeat(new, parts) + part * RUN
+                start = first[new]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(marks[new].view(np.int64)),
+                        pa.array(span_hashes(data, start, start + size + LENGTH - 1).view(np.int64)),
+                        batch.column("key").take(pa.array(lo + text[new])),
+                        batch.column("version").take(pa.array(lo + text[new])),
+                        pa.array((start - bounds[text[new]]) * RUN + size - 1),
+                    ],
+                    ["mark", "run", "key", "version", "place"],
+                )
+
+    return texts.mapInArrow(cut, f"mark bigint, run bigint, key {kind}, version int, place bigint")
+
+
+def _run_bytes(texts: DataFrame, kind: str) -> DataFrame:
+    """The bytes of every run listed in the document's ``runs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                for _, _, data, bounds in text_blocks(batch.column(1).slice(row, 1)):
-                    first, _, marks = _marks(data, bounds)
-                    known = np.sort(batch.column(2)[row].values.to_numpy().view(np.uint64))
-                    start = first[known[np.minimum(np.searchsorted(known, marks), len(known) - 1)] == marks]
-                    hashes = span_hashes(data, start, start + LENGTH).view(np.int64)
-                    keys = batch.column(0).take(pa.array(np.full(len(start), row)))
-                    yield pa.RecordBatch.from_arrays(
-                        [keys, pa.array(start.astype(np.int32)), pa.array(hashes)], ["key", "start", "string"]
-                    )
-
-    return texts.mapInArrow(cut, f"key {kind}, start int, string bigint")
+                data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row].values
+                start, more = np.divmod(runs.field("place").to_numpy(), RUN)
+                parts = [data[a:b] for a, b in zip(start.tolist(), (start + more + LENGTH).tolist())]
+                keys = batch.column(0).take(pa.array(np.full(len(parts), row)))
+                yield pa.RecordBatch.from_arrays(
+                    [runs.field("mark"), runs.field("run"), keys, pa.array(parts, pa.binary())], ["mark", "run", "key", "part"]
+                )
+
+    return texts.mapInArrow(cut, f"mark bigint, run bigint, key {kind}, part binary")
+
+
+def _differ(rows: DataFrame, by: list[str], value: str, *kept: Column) -> DataFrame:
+    """The groups in which ``value`` is not always the same; counted before anything is shuffled."""
+    groups = rows.groupBy(*by).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    return groups.where("low < high").select(*by, *kept)
+
+
+def _repeats(texts: DataFrame, kind: str) -> DataFrame:
+    """Per document that repeats an earlier one, its runs' places and which of their strings go, as bits."""
+    runs = _runs(texts, kind)
+    runs = stored(runs.join(stored(_differ(runs, ["mark"], "key"), "shared-marks"), "mark"), "shared-runs")
+    firsts = runs.groupBy("mark", "run").agg(F.min(F.struct("key", "version", "place")).alias("first"))
+    firsts = stored(firsts.select("mark", "run", "first.*"), "first-runs")
+
+    ends = firsts.join(_differ(firsts, ["mark"], "run"), "mark")
+    ends = ends.groupBy("key", "version").agg(F.collect_set(F.struct("mark", "run", "place")).alias("runs"))
+    parts = stored(_run_bytes(texts.join(ends, ["key", "version"]).select("key", "text", "runs"), kind), "run-ends")
+    hashes = F.expr(f"transform(sequence(1, length(part) - {LENGTH - 1}), i -> xxhash64(substring(part, i, {LENGTH})))")
+    strings = parts.select("mark", "run", "key", F.posexplode(hashes).alias("at", "string"))
+    owners = stored(_differ(strings, ["mark", "string"], "key", F.col("low").alias("owner")), "shared-strings")
+    known = strings.join(owners, ["mark", "string"]).where("key > owner")
+    known = known.groupBy("mark", "run").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits"))
+
+    firsts = firsts.withColumnRenamed("key", "owner").drop("version", "place").join(known, ["mark", "run"], "left")
+    gone = runs.join(firsts, ["mark", "run"]).withColumn("bits", F.expr("if(key > owner, -1L, bits)")).where("bits != 0")
+    return stored(gone.groupBy("key", "version").agg(F.collect_set(F.struct("place", "bits")).alias("gone")), "repeats")
+
+
+def _covered(n_bytes: int, gone: pa.StructArray | None) -> np.ndarray:
+    """Marks the bytes of a text that lie in a string that goes."""
+    cover = np.zeros(n_bytes + 1, np.int32)
+    if gone is not None:
+        start, more = np.divmod(gone.field("place").to_numpy(), RUN)
+        bits = gone.field("bits").to_numpy()
+        for at in range(RUN):
+            found = start[(more >= at) & (bits >> at & 1 == 1)] + at
+            np.add.at(cover, found, 1)
+            np.subtract.at(cover, found + LENGTH, 1)
+    return np.cumsum(cover)[:-1] > 0
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -78,34 +123,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     One row per input row: key, ``kept`` (the bytes left, in order), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (runs removed).  Strings are judged on the input texts, and overlaps count.  A null
     text is empty; a row without a key neither loses bytes nor makes others lose any.  Rows that
-    share a key count as one document.  Other columns are ignored.
+    share a key, with the same text or others, take no bytes from each other.  Other columns are ignored.
     """
-    texts = docs.select(F.col(key).alias("key"), "text")
+    texts = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    # Tells apart the texts of rows that share a key.
+    texts = texts.withColumn("version", F.hash("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    shared = stored(_shared_marks(texts.where("key is not null"), kind), "shared-marks")
-    strings = _strings(texts.join(shared, "key"), kind)
-    owned = strings.withColumn("owner", F.min("key").over(Window.partitionBy("string"))).where("key > owner")
-    gone = stored(owned.groupBy("key").agg(F.collect_set("start").alias("starts")), "repeated-strings")
+    gone = _repeats(texts.where("key is not null"), kind)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], np.zeros((3, len(batch)), np.int64)
             for row in range(len(batch)):
-                data = (batch.column(1)[row].as_py() or "").encode()
-                cover = np.zeros(len(data) + 1, np.int32)
-                if batch.column(2)[row].is_valid:
-                    starts = batch.column(2)[row].values.to_numpy()
-                    cover[starts] += 1
-                    np.subtract.at(cover, starts + LENGTH, 1)
-                out = np.cumsum(cover)[:-1] > 0
+                data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row]
+                out = _covered(len(data), runs.values if runs.is_valid else None)
                 kept.append(np.frombuffer(data, np.uint8)[~out].tobytes())
-                counts[:, row] = len(data), out.sum(), (out & ~np.concatenate([[False], out[:-1]])[: len(out)]).sum()
+                counts[:, row] = len(data), out.sum(), np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) == 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.binary()), *map(pa.array, counts)],
                 [key, "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return texts.join(gone, "key", "left").select("key", "text", "starts").mapInArrow(
+    return texts.join(gone, ["key", "version"], "left").select("key", "text", "gone").mapInArrow(
         remove, f"`{key}` {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
 

@@ -25,3 +25,12 @@ def test_removal_equals_a_plain_search(spark):
         assert bytes(row.kept) == bytes(b for k, b in enumerate(data) if k not in gone)
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), len(gone), sum(k - 1 not in gone for k in gone))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_key_or_have_none(spark):
+    a, b = "".join(map(chr, range(32, 112))), "".join(map(chr, range(111, 31, -1)))
+    rows = [(1, a), (1, a), (1, b + a), (2, "x" + b), (2, "short"), (None, a), (None, b)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans) for r in found) == [
+        (0, 80, 0, 0), (0, 80, 0, 0), (1, 80, 0, 0), (1, 80, 0, 0), (1, 160, 0, 0), (2, 5, 0, 0), (2, 81, 80, 1)
+    ]
