@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "panelcast.output.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,11 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a fresh folder below the checkpoint folder and reads it back.
 
     This cuts the lineage, survives lost executors, keeps later scans to the columns they need
-    and gives the planner the table's true size.
+    and gives the planner the table's true size.  The write's shuffle files go as soon as it ends.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stored/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
