@@ -25,7 +25,7 @@ RUN = 64
 
 
 def _runs(texts: DataFrame, kind: str) -> DataFrame:
-    """Mark, content hash, key, version and place of every run."""
+    """Mark, content hash, key and place of every run."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,13 +51,21 @@ def _runs(texts: DataFrame, kind: str) -> DataFrame:
                         pa.array(marks[new].view(np.int64)),
                         pa.array(span_hashes(data, start, start + size + LENGTH - 1).view(np.int64)),
                         batch.column("key").take(pa.array(lo + text[new])),
-                        batch.column("version").take(pa.array(lo + text[new])),
                         pa.array((start - bounds[text[new]]) * RUN + size - 1),
                     ],
-                    ["mark", "run", "key", "version", "place"],
+                    ["mark", "run", "key", "place"],
                 )
 
-    return texts.mapInArrow(cut, f"mark bigint, run bigint, key {kind}, version int, place bigint")
+    return texts.mapInArrow(cut, f"mark bigint, run bigint, key {kind}, place bigint")
+
+
+def _standing(data: np.ndarray, runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which ``runs`` stand in this text, not in another one with its key, with their starts and ends."""
+    start, more = np.divmod(runs.field("place").to_numpy(), RUN)
+    end = start + more + LENGTH
+    rows = np.flatnonzero(end <= len(data))
+    rows = rows[span_hashes(data, start[rows], end[rows]).view(np.int64) == runs.field("run").to_numpy()[rows]]
+    return rows, start[rows], end[rows]
 
 
 def _run_bytes(texts: DataFrame, kind: str) -> DataFrame:
@@ -67,8 +75,8 @@ def _run_bytes(texts: DataFrame, kind: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row].values
-                start, more = np.divmod(runs.field("place").to_numpy(), RUN)
-                parts = [data[a:b] for a, b in zip(start.tolist(), (start + more + LENGTH).tolist())]
+                rows, start, end = _standing(np.frombuffer(data, np.uint8), runs)
+                parts, runs = [data[a:b] for a, b in zip(start.tolist(), end.tolist())], runs.take(pa.array(rows))
                 keys = batch.column(0).take(pa.array(np.full(len(parts), row)))
                 yield pa.RecordBatch.from_arrays(
                     [runs.field("mark"), runs.field("run"), keys, pa.array(parts, pa.binary())], ["mark", "run", "key", "part"]
@@ -86,32 +94,39 @@ def _differ(rows: DataFrame, by: list[str], value: str, *kept: Column) -> DataFr
 def _repeats(texts: DataFrame, kind: str) -> DataFrame:
     """Per document that repeats an earlier one, its runs' places and which of their strings go, as bits."""
     runs = _runs(texts, kind)
-    runs = stored(runs.join(stored(_differ(runs, ["mark"], "key"), "shared-marks"), "mark"), "shared-runs")
-    firsts = runs.groupBy("mark", "run").agg(F.min(F.struct("key", "version", "place")).alias("first"))
+    # Tables with one row a key are hashed where they are joined, so that the long side needs no sort.
+    marks = stored(_differ(runs, ["mark"], "key"), "shared-marks").hint("shuffle_hash")
+    runs = stored(runs.join(marks, "mark"), "shared-runs")
+    firsts = runs.groupBy("mark", "run").agg(F.min(F.struct("key", "place")).alias("first"))
     firsts = stored(firsts.select("mark", "run", "first.*"), "first-runs")
 
-    ends = firsts.join(_differ(firsts, ["mark"], "run"), "mark")
-    ends = ends.groupBy("key", "version").agg(F.collect_set(F.struct("mark", "run", "place")).alias("runs"))
-    parts = stored(_run_bytes(texts.join(ends, ["key", "version"]).select("key", "text", "runs"), kind), "run-ends")
+    ends = firsts.join(_differ(firsts, ["mark"], "key").hint("shuffle_hash"), "mark")
+    ends = ends.groupBy("key").agg(F.collect_list(F.struct("mark", "run", "place")).alias("runs"))
+    parts = stored(_run_bytes(texts.join(ends, "key").select("key", "text", "runs"), kind), "run-ends")
     hashes = F.expr(f"transform(sequence(1, length(part) - {LENGTH - 1}), i -> xxhash64(substring(part, i, {LENGTH})))")
     strings = parts.select("mark", "run", "key", F.posexplode(hashes).alias("at", "string"))
     owners = stored(_differ(strings, ["mark", "string"], "key", F.col("low").alias("owner")), "shared-strings")
-    known = strings.join(owners, ["mark", "string"]).where("key > owner")
-    known = known.groupBy("mark", "run").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits"))
+    known = strings.join(owners.hint("shuffle_hash"), ["mark", "string"]).where("key > owner")
+    known = stored(known.groupBy("mark", "run").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")), "known-ends")
 
-    firsts = firsts.withColumnRenamed("key", "owner").drop("version", "place").join(known, ["mark", "run"], "left")
-    gone = runs.join(firsts, ["mark", "run"]).withColumn("bits", F.expr("if(key > owner, -1L, bits)")).where("bits != 0")
-    return stored(gone.groupBy("key", "version").agg(F.collect_set(F.struct("place", "bits")).alias("gone")), "repeats")
+    firsts = firsts.withColumnRenamed("key", "owner").drop("place").join(known.hint("shuffle_hash"), ["mark", "run"], "left")
+    gone = runs.join(firsts.hint("shuffle_hash"), ["mark", "run"])
+    gone = gone.withColumn("bits", F.expr("if(key > owner, -1L, bits)")).where("bits != 0")
+    return stored(gone.groupBy("key").agg(F.collect_set(F.struct("run", "place", "bits")).alias("gone")), "repeats")
 
 
-def _covered(n_bytes: int, gone: pa.StructArray | None) -> np.ndarray:
+def _covered(data: np.ndarray, gone: pa.StructArray | None) -> np.ndarray:
     """Marks the bytes of a text that lie in a string that goes."""
-    cover = np.zeros(n_bytes + 1, np.int32)
+    cover = np.zeros(len(data) + 1, np.int32)
     if gone is not None:
-        start, more = np.divmod(gone.field("place").to_numpy(), RUN)
-        bits = gone.field("bits").to_numpy()
-        for at in range(RUN):
-            found = start[(more >= at) & (bits >> at & 1 == 1)] + at
+        rows, start, end = _standing(data, gone)
+        bits = gone.field("bits").to_numpy()[rows]
+        whole = bits == -1
+        np.add.at(cover, start[whole], 1)
+        np.subtract.at(cover, end[whole], 1)
+        start, end, bits = start[~whole], end[~whole], bits[~whole]
+        for at in range(RUN if len(bits) else 0):
+            found = start[(start + at + LENGTH <= end) & (bits >> at & 1 == 1)] + at
             np.add.at(cover, found, 1)
             np.subtract.at(cover, found + LENGTH, 1)
     return np.cumsum(cover)[:-1] > 0
@@ -126,8 +141,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     share a key, with the same text or others, take no bytes from each other.  Other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    # Tells apart the texts of rows that share a key.
-    texts = texts.withColumn("version", F.hash("text"))
     kind = texts.schema["key"].dataType.simpleString()
     gone = _repeats(texts.where("key is not null"), kind)
 
@@ -135,16 +148,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             kept, counts = [], np.zeros((3, len(batch)), np.int64)
             for row in range(len(batch)):
-                data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row]
-                out = _covered(len(data), runs.values if runs.is_valid else None)
-                kept.append(np.frombuffer(data, np.uint8)[~out].tobytes())
+                data, runs = np.frombuffer(batch.column(1)[row].as_py().encode(), np.uint8), batch.column(2)[row]
+                out = _covered(data, runs.values if runs.is_valid else None)
+                kept.append(data[~out].tobytes())
                 counts[:, row] = len(data), out.sum(), np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) == 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.binary()), *map(pa.array, counts)],
                 [key, "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return texts.join(gone, ["key", "version"], "left").select("key", "text", "gone").mapInArrow(
+    return texts.join(gone, "key", "left").select("key", "text", "gone").mapInArrow(
         remove, f"`{key}` {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
 
