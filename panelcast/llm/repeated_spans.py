@@ -38,7 +38,8 @@ def _runs(texts: DataFrame, kind: str) -> DataFrame:
                 while reach < wanted:
                     step = min(reach, wanted - reach)
                     least, reach = np.minimum(least[:-step], least[step:]), reach + step
-                marks = least[first]
+                # Marks only gather candidates, so 48 bits do; zeros compress in the shuffle.
+                marks = least[first] >> np.uint64(16) << np.uint64(16)
                 new = np.flatnonzero(np.concatenate([[True], (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])]))
                 size = np.diff(np.append(new, len(first)))
                 parts = -(-size // RUN)
@@ -73,14 +74,17 @@ def _run_bytes(texts: DataFrame, kind: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts, found = [], []
             for row in range(len(batch)):
                 data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row].values
                 rows, start, end = _standing(np.frombuffer(data, np.uint8), runs)
-                parts, runs = [data[a:b] for a, b in zip(start.tolist(), end.tolist())], runs.take(pa.array(rows))
-                keys = batch.column(0).take(pa.array(np.full(len(parts), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [runs.field("mark"), runs.field("run"), keys, pa.array(parts, pa.binary())], ["mark", "run", "key", "part"]
-                )
+                parts += [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+                found.append((np.full(len(rows), row), *(runs.field(name).to_numpy()[rows] for name in ("mark", "run"))))
+                if len(parts) >= 1 << 15 or row == len(batch) - 1:
+                    row_of, marks, hashes = map(np.concatenate, zip(*found))
+                    columns = [pa.array(marks), pa.array(hashes), batch.column(0).take(pa.array(row_of)), pa.array(parts, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["mark", "run", "key", "part"])
+                    parts, found = [], []
 
     return texts.mapInArrow(cut, f"mark bigint, run bigint, key {kind}, part binary")
 
@@ -124,11 +128,10 @@ def _covered(data: np.ndarray, gone: pa.StructArray | None) -> np.ndarray:
         whole = bits == -1
         np.add.at(cover, start[whole], 1)
         np.subtract.at(cover, end[whole], 1)
-        start, end, bits = start[~whole], end[~whole], bits[~whole]
-        for at in range(RUN if len(bits) else 0):
-            found = start[(start + at + LENGTH <= end) & (bits >> at & 1 == 1)] + at
-            np.add.at(cover, found, 1)
-            np.subtract.at(cover, found + LENGTH, 1)
+        start, bits = start[~whole], bits[~whole]
+        row, at = np.nonzero(bits[:, None] >> np.arange(RUN) & 1)
+        np.add.at(cover, start[row] + at, 1)
+        np.subtract.at(cover, start[row] + at + LENGTH, 1)
     return np.cumsum(cover)[:-1] > 0
 
 
