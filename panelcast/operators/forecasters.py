@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import months_between_starts
 from panelcast.functions.metrics import smape_term
+from panelcast.operators.folds import add_months
 from panelcast.operators.joins import value_of_year, yearly_arrays
 from panelcast.operators.windows import trend_flags
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -379,3 +380,29 @@ def origin_forecast_rows(
             "prediction": F.col("last_value"),
         }
     )
+
+
+def autoreg_from_origins(panel: DataFrame, folds: Sequence, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The one-lag autoregression's ``prediction`` for every validation month of every fold.
+
+    Each series' row in a fold's origin month carries the fit so far and the value to iterate from,
+    so a month is forecast whether or not the panel has a row for it.  Series without a value in
+    the origin month, or without a fit, give no rows.
+    """
+    months = F.array(
+        *[
+            F.struct(
+                F.lit(f.fold).alias("fold"),
+                F.lit(f.origin).alias("origin"),
+                F.lit(add_months(f.origin, h)).alias("_month"),
+                F.lit(h).alias("horizon"),
+            )
+            for f in folds
+            for h in range(f.gap + 1, f.gap + f.length + 1)
+        ]
+    )
+    rows = _origin_state_rows(panel, folds, spec, None, autoreg=True).withColumnRenamed("_value", "origin_value")
+    own = F.filter(months, lambda m: m["origin"] == F.col(spec.time))
+    out = rows.select(*spec.keys, "ar_b", "ar_c", "origin_value", F.inline(own))
+    out = out.withColumn("prediction", autoreg_prediction()).where(F.col("prediction").isNotNull())
+    return out.select("fold", *spec.keys, F.col("_month").alias(spec.time), "horizon", "prediction")

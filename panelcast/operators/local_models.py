@@ -375,7 +375,7 @@ KERNELS: dict[str, Callable] = {
     "autoreg": autoreg1_kernel,
 }
 
-OUTPUT_SCHEMA = "fold int, {keys}, _t int, horizon int, actual double, prediction double, status string"
+OUTPUT_SCHEMA = "model string, fold int, {keys}, _t int, horizon int, actual double, prediction double, status string"
 
 
 def _month_index(col) -> F.Column:
@@ -401,12 +401,20 @@ def grouped_forecast(
     after the origin) and optionally ``actual``.  For each origin the model sees the series'
     non-null values up to the origin, in time order.  ``model`` is a registered kernel name or a
     callable ``(series, prefix_lengths, steps) -> [(predictions, status)]``.
+    """
+    kernel = KERNELS[model] if isinstance(model, str) else model
+    return grouped_forecasts(obs, targets, {"": kernel}, spec).drop("model")
+
+
+def grouped_forecasts(
+    obs: DataFrame, targets: DataFrame, kernels: dict[str, Callable], spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """As :func:`grouped_forecast` for several kernels in one job; ``model`` names the kernel of each row.
 
     One group is one series: its observations (one per month) and its target rows, so a group's
     size is bounded by the calendar, never by the number of series.  Months travel to Python as
     integers and the per-group work is plain numpy.
     """
-    kernel = KERNELS[model] if isinstance(model, str) else model
     keys = list(spec.keys)
     t, y = spec.time, spec.target
     if "actual" not in targets.columns:
@@ -437,7 +445,8 @@ def grouped_forecast(
         is_obs = pdf["fold"].isna().to_numpy()
         tg_rows = pdf[~is_obs]
         if tg_rows.empty:
-            return tg_rows[out_cols].assign(prediction=np.array([], dtype=float), status=np.array([], dtype=object))
+            none = np.array([], dtype=object)
+            return tg_rows[out_cols].assign(model=none, prediction=np.array([], dtype=float), status=none)
         times = pdf["_t"].to_numpy(dtype=np.int64)[is_obs]
         values = pdf["_y"].to_numpy(dtype=float)[is_obs]
         order = np.argsort(times, kind="stable")
@@ -446,20 +455,21 @@ def grouped_forecast(
         horizons = tg_rows["horizon"].to_numpy(dtype=np.int64)
         prefixes = [int(n) for n in np.searchsorted(times, origins, side="right")]
         steps = [horizons[which == k] for k in range(len(origins))]
-        prediction = np.full(len(tg_rows), np.nan)
-        status = np.empty(len(tg_rows), dtype=object)
-        for k, (pred, st) in enumerate(kernel(series, prefixes, steps)):
-            prediction[which == k] = pred
-            status[which == k] = st
-        out = tg_rows[out_cols].reset_index(drop=True)
-        out["prediction"] = prediction
-        out["status"] = status
-        return out
+        parts = []
+        for name, kernel in kernels.items():
+            prediction = np.full(len(tg_rows), np.nan)
+            status = np.empty(len(tg_rows), dtype=object)
+            for k, (pred, st) in enumerate(kernel(series, prefixes, steps)):
+                prediction[which == k] = pred
+                status[which == k] = st
+            parts.append(tg_rows[out_cols].assign(model=name, prediction=prediction, status=status))
+        return pd.concat(parts, ignore_index=True)
 
     both = o.unionByName(tg).repartition(python_partitions(obs.sparkSession), *keys)
     fitted = both.groupBy(*keys).applyInPandas(per_series, schema)
     return fitted.select(
-        "fold", *keys, _month_start(F.col("_t")).alias("first_day_of_month"), "horizon", "actual", "prediction", "status"
+        "model", "fold", *keys, _month_start(F.col("_t")).alias("first_day_of_month"),
+        "horizon", "actual", "prediction", "status",
     )
 
 

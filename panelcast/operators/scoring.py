@@ -43,9 +43,11 @@ def regression_scores(
 
 
 def complete_folds(scores: DataFrame, folds_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Adds a zero-count row for every fold without scored rows.  ``folds_df`` has one row per fold."""
-    spine = folds_df.select("fold")
-    out = spine.join(scores, "fold", "left")
+    """Adds a zero-count row for every fold without scored rows.
+
+    ``folds_df`` has one row per fold, or per fold and value of the columns ``by``.
+    """
+    out = folds_df.select("fold", *by).join(scores, ["fold", *by], "left")
     return out.withColumns({"n": F.coalesce("n", F.lit(0)), "n_missing": F.coalesce("n_missing", F.lit(0))})
 
 

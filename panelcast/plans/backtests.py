@@ -106,7 +106,7 @@ def backtest_trend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fold_scores(spark, pred, folds)
 
 
-def _long_predictions(pred: DataFrame, models: dict[str, str]) -> DataFrame:
+def long_predictions(pred: DataFrame, models: dict[str, str]) -> DataFrame:
     """One row per model and validation row, from one prediction column per model."""
     stacked = F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("prediction")) for m, c in models.items()])
     return pred.select("fold", "cfips", "first_day_of_month", "actual", F.inline(stacked))
@@ -116,7 +116,7 @@ def backtest_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample std of each variant's fold scores over folds 1 to 8; written as a table."""
     folds = fo.MONTHLY_FOLDS
     pred = _variants(spark, data_dir, folds)
-    long = _long_predictions(
+    long = long_predictions(
         pred, {"last_value": "last_value", "rebased": "rebased", "trend_weighted": "trend_weighted"}
     )
     summary = score_summary(regression_scores(long, ["model", "fold"]), ["model"])
@@ -179,11 +179,7 @@ def backtest_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_autoreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-lag autoregression per county and fold, iterated from the origin value to the validation months."""
-    rows = fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS, autoreg=True)
-    pred = rows.withColumn("prediction", fc.autoreg_prediction())
-    return pred.where(F.col("prediction").isNotNull()).select(
-        "fold", "cfips", "first_day_of_month", "horizon", "prediction"
-    )
+    return fc.autoreg_from_origins(panel(spark, data_dir), fo.MONTHLY_FOLDS)
 
 
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +195,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     val = _stored(spark, val)
     val = fc.multiplier_forecast(val, tuned_multipliers(val)).withColumnRenamed("prediction", "multiplier")
-    long = _long_predictions(
+    long = long_predictions(
         val,
         {m: m for m in ["last_value", "rebased", "trend_weighted", "multiplier", "autoreg"]},
     )

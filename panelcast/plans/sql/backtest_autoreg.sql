@@ -14,16 +14,6 @@ split AS (
       ON p.first_day_of_month BETWEEN s.train_start AND s.origin
       OR p.first_day_of_month BETWEEN s.val_start AND s.val_end
 ),
-lv AS (
-    SELECT fold, cfips, arg_max(microbusiness_density, first_day_of_month) AS last_value
-    FROM split WHERE role = 'train' AND microbusiness_density IS NOT NULL
-    GROUP BY fold, cfips
-),
-val AS (
-    SELECT v.fold, v.origin, v.cfips, v.first_day_of_month, v.horizon, v.microbusiness_density AS actual, l.last_value
-    FROM split v LEFT JOIN lv l ON l.fold = v.fold AND l.cfips = v.cfips
-    WHERE v.role = 'validation'
-),
 ar_pairs AS (
     SELECT fold, cfips, first_day_of_month, microbusiness_density AS y,
            lag(microbusiness_density) OVER w AS x, lag(first_day_of_month) OVER w AS pm
@@ -39,16 +29,15 @@ ar_fit AS (
 ),
 ar_origin AS (SELECT fold, cfips, microbusiness_density AS v0 FROM split WHERE first_day_of_month = origin),
 ar_pred AS (
-    SELECT v.fold, v.cfips, v.first_day_of_month, v.horizon, v.actual,
-           CASE v.horizon
-               WHEN 1 THEN f.c + f.b * o.v0
-               WHEN 2 THEN f.c + f.b * (f.c + f.b * o.v0)
+    SELECT f.fold, f.cfips, CAST(s.origin + to_months(h.horizon) AS DATE) AS first_day_of_month, h.horizon,
+           CASE h.horizon
                WHEN 3 THEN f.c + f.b * (f.c + f.b * (f.c + f.b * o.v0))
                WHEN 4 THEN f.c + f.b * (f.c + f.b * (f.c + f.b * (f.c + f.b * o.v0)))
                WHEN 5 THEN f.c + f.b * (f.c + f.b * (f.c + f.b * (f.c + f.b * (f.c + f.b * o.v0))))
            END AS prediction
-    FROM val v
-    LEFT JOIN ar_fit f ON f.fold = v.fold AND f.cfips = v.cfips
-    LEFT JOIN ar_origin o ON o.fold = v.fold AND o.cfips = v.cfips
+    FROM ar_fit f
+    JOIN ar_origin o ON o.fold = f.fold AND o.cfips = f.cfips
+    JOIN spec s ON s.fold = f.fold
+    CROSS JOIN (VALUES (3), (4), (5)) AS h(horizon)
 )
 SELECT fold, cfips, first_day_of_month, horizon, prediction FROM ar_pred WHERE prediction IS NOT NULL

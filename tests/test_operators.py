@@ -246,6 +246,16 @@ def test_one_lag_autoregression_iterates_from_the_origin(spark):
     assert [r.prediction for r in out] == pytest.approx([63.0, 127.0])
 
 
+def test_autoregression_forecasts_months_without_a_row(spark):
+    df = series(spark, [1.0, 3.0, 7.0, 15.0, 31.0], start=D(2021, 8, 1)).withColumn("row_id", F.lit("x"))
+    folds = [fo.Fold(1, D(2021, 8, 1), D(2021, 12, 1)), fo.Fold(2, D(2021, 8, 1), D(2022, 1, 1))]
+    out = fc.autoreg_from_origins(df, folds).orderBy("horizon").collect()
+    assert [(r.fold, r.first_day_of_month, r.horizon) for r in out] == [
+        (1, D(2022, 3, 1), 3), (1, D(2022, 4, 1), 4), (1, D(2022, 5, 1), 5)
+    ]
+    assert [r.prediction for r in out] == pytest.approx([255.0, 511.0, 1023.0])
+
+
 def test_dedup_and_tail_per_key(spark):
     rows = [("1_a", 1, m, 1.0) for m in months(8)]
     df = spark.createDataFrame(rows + rows[:3], "row_id string, cfips long, first_day_of_month date, microbusiness_density double")
