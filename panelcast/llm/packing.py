@@ -213,7 +213,11 @@ class WordIds:
             text = data.tobytes()
             new = where[~known]
             words = [text[s:e].decode("utf-8", "replace") for s, e in zip(starts[new].tolist(), ends[new].tolist())]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            # Full encodings are large, so only a few thousand exist at a time.
+            encoded = [
+                e.ids for k in range(0, len(words), 8192)
+                for e in self.tokenizer.encode_batch_fast(words[k : k + 8192], add_special_tokens=False)
+            ]
             count = np.fromiter(map(len, encoded), np.int32, len(encoded))
             flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(count.sum()))
             first = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
@@ -267,8 +271,8 @@ def cut_pieces(
 
     ``tokenizer`` is the path of a tokenizer file, the same on all executors, whose model works
     word by word and drops white space.  One row per piece: key, ``piece``, ``start``, ``length``
-    and ``ids_crc32``, the checksum of its ids as little-endian 32-bit numbers.  A null or empty
-    text is a single piece with the end id.  Other columns are ignored.
+    and ``ids``, its token ids.  A null or empty text is a single piece with the end id.  Other
+    columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,16 +289,17 @@ def cut_pieces(
                 start = piece * capacity
                 length = np.minimum(capacity, sizes[row] - start)
                 begin = ends[:-1][row] + start
-                crc = [zlib.crc32(ids[b : b + n]) for b, n in zip(begin.tolist(), length.tolist())]
+                # Pieces follow each other without gaps, so each one's begin is the end of the last.
+                cuts = pa.array(np.append(begin, len(ids)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(lo + row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                     pa.array(length), pa.array(crc, pa.int64())],
-                    [key, "piece", "start", "length", "ids_crc32"],
+                     pa.array(length), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32)))],
+                    [key, "piece", "start", "length", "ids"],
                 )
 
     source = docs.select(key, "text")
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(cut, f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return source.mapInArrow(cut, f"`{key}` {kind}, piece int, start bigint, length bigint, ids array<int>")
 
 
 # ---------------------------------------------------------------- placing the pieces
@@ -328,31 +333,41 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id"
         (before, *(np.array(c, np.int64) for c in (zip(*sorted(runs)) if runs else ([], [], []))))
     )
 
-    names = pieces.columns
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the three numbers that decide a piece's place go to Python, not its ids.
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, salt: pa.Array, rank: pa.Array) -> pa.Array:
         before, begin, shift, offset = shared.value
-        for batch in batches:
-            length, salt, rank = (batch.column(n).to_numpy() for n in ("length", "salt", "rank"))
-            number = before[length, salt] + rank - 1
-            run = np.searchsorted(begin, length << 44 | number, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(number + shift[run]), pa.array(offset[run])],
-                [*names, "sequence_id", "offset"],
-            )
+        length, salt, rank = (np.asarray(c) for c in (length, salt, rank))
+        number = before[length, salt] + rank - 1
+        run = np.searchsorted(begin, length << 44 | number, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(number + shift[run]), pa.array(offset[run])], ["sequence_id", "offset"])
 
+    names = pieces.columns
     order = Window.partitionBy("length", "salt").orderBy(*(c for c in names if c != "length"))
     ranked = salted.withColumn("rank", F.row_number().over(order).cast("long"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, schema + ", sequence_id bigint, offset bigint")
+    return ranked.withColumn("place", place("length", "salt", "rank")).select(*names, "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
-    """Tokenizes documents and packs them into as few sequences of ``capacity`` ids as found."""
+    """Tokenizes documents and packs them into as few sequences of ``capacity`` ids as found.
+
+    A sequence is the ``ids`` of the rows that share its ``sequence_id``, joined by ``offset``.
+    """
     return pack_pieces(stored(cut_pieces(docs, tokenizer, capacity, key), "pieces"), capacity, key)
 
 
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's ids as little-endian 32-bit numbers."""
+    flat, ends = np.asarray(ids.values), np.asarray(ids.offsets).tolist()
+    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
 def pack_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Packs all documents with the word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    """Packs all documents with the word-level vocabulary in the folder that TOKENIZER_DIR names.
+
+    The table has a checksum in place of each piece's ids.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    checksum = F.arrow_udf(ids_checksum, "bigint")
+    return packed.withColumn("ids", checksum("ids")).withColumnRenamed("ids", "ids_crc32")

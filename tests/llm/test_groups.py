@@ -87,12 +87,12 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     texts = ["don't stop!'s <|endoftext|> x", "E\u0301a—!b, it's 12ab", "", None, " \n", "İI ß! x'’s", "word " * 700, "THE!!'TIS '!a", "a\x85b!c"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, piece int")
     rows = packing.pack_documents(docs, path, capacity=256).collect()
-    found = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in rows}
+    found = {(r.doc_id, r.start): (r.length, r.ids) for r in rows}
     tokenizer, wanted = Tokenizer.from_file(path), {}
     for i, text in enumerate([*texts, texts[0]]):
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], np.uint32)
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for k in range(0, len(ids), 256):
-            wanted[i, k] = (len(ids[k : k + 256]), zlib.crc32(ids[k : k + 256].tobytes()))
+            wanted[i, k] = (len(ids[k : k + 256]), ids[k : k + 256])
     assert found == wanted
     ends = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
@@ -100,3 +100,15 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 256
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_packed_table_has_a_checksum_of_the_ids(spark, scratch_dir):
+    texts = ["one two three", "", "word " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = packing.pack_table(spark, scratch_dir).collect()
+    assert rows[0].__fields__ == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    for r in rows:
+        ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], np.uint32)
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
