@@ -41,19 +41,24 @@ class EntropyClass:
 
 WINDOW = 20
 CLASSES = (
-    EntropyClass("digits", re.compile(r"[0-9_=-]+"), math.inf),
+    EntropyClass("digits", re.compile(r"[0-9_=-]+"), 3.0),
     EntropyClass("hexadecimal", re.compile(r"[0-9a-fA-F]+"), 3.0),
-    EntropyClass("letters", re.compile(r"[A-Za-z_=-]+"), math.inf),
+    # Long words of one case come close to random letters, so their limit is higher.
+    EntropyClass("letters of one case", re.compile(r"[a-z_=-]+|[A-Z_=-]+"), 3.8),
+    EntropyClass("letters", re.compile(r"[A-Za-z_=-]+"), 3.6),
     EntropyClass("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.6),
 )
 
-# Strings that look random but are public by nature: UUIDs, paths of words, and placeholders.
+# Strings that look random but are public by nature: UUIDs and placeholders.
 ALLOWED = (
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r"[/_=-]*(?:(?:[A-Za-z]+|[0-9]{1,4})[/_=-]+)+(?:[A-Za-z]+|[0-9]{1,4})?[/_=-]*"),
     re.compile(r".*(?:example|placeholder|x{6}|0{8}|1234567|abcdefg).*", re.IGNORECASE),
 )
 
+# Names made of several words mix many letters, so only their single words are judged.
+_PATH = re.compile(r"[/_=-]*(?:(?:[A-Za-z]+|[0-9]{1,4})[/_=-]+)+(?:[A-Za-z]+|[0-9]{1,4})?[/_=-]*")
+CAPITALS = 0.3  # joined words such as getItemById have at most this share of capitals
+
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -84,16 +89,32 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
 def is_random(text: str) -> bool:
     """Whether a candidate string reaches its class's entropy and no allow-list entry explains it."""
     kind = next((c for c in CLASSES if c.characters.fullmatch(text)), None)
-    if kind is None or kind.bits == math.inf or any(a.fullmatch(text) for a in ALLOWED):
+    if kind is None or any(a.fullmatch(text) for a in ALLOWED):
         return False
+    if _PATH.fullmatch(text):
+        return any(len(word) >= WINDOW and is_random(word) for word in re.split("[/_=-]+", text))
+    if text.isalpha() and 0 < sum(map(str.isupper, text)) <= CAPITALS * len(text):
+        return any(len(word) >= WINDOW and is_random(word.lower()) for word in re.findall("[A-Z]*[a-z]+", text))
     return peak_entropy(text) >= kind.bits
 
 
+def _uncovered(start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of ``start`` to ``end`` outside all ``known`` spans, which are sorted."""
+    for first, _, last in known:
+        if first >= end:
+            break
+        if start < first:
+            yield start, first
+        start = max(start, last)
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans of one text as (start, index into KINDS, end), sorted, in code points, end exclusive.
 
-    Matches of a known notation are leftmost and do not overlap within their kind.  High-entropy
-    strings are added where no known notation already covers part of them.
+    Matches of a known notation are leftmost and do not overlap within their kind.  What they leave
+    uncovered of other long strings is added where its own entropy is high.
     """
     spans = []
     lower = text.lower()
@@ -102,10 +123,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans)
     for m in _CANDIDATE.finditer(text):
-        if is_random(m[0]) and all(end <= m.start() or m.end() <= start for start, _, end in known):
-            spans.append((m.start(), 3, m.end()))
+        spans += [(a, 3, b) for a, b in _uncovered(m.start(), m.end(), known) if is_random(text[a:b])]
     return sorted(spans)
 
 

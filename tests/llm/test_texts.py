@@ -102,6 +102,22 @@ def test_secrets_known_and_random():
         assert secret_scan.find_secrets(harmless) == []
 
 
+def test_random_letters_and_digits_are_secrets():
+    # Made-up keys without a digit, without a letter, and of one case.
+    for key in ("qWzRtKpXvBmGhYsLnDcJfUeA", "80361794258307196254", "xkqjzvwbpfmghydtrlcnsuea"):
+        for text in (key, f"dir/{key}", f"{key}=="):
+            assert secret_scan.find_secrets(f"see {text} here") == [(4, 3, 4 + len(text))]
+    for harmless in ("getElementByIdFromDocument", "Donaudampfschifffahrtsgesellschaft", "electroencephalographically", "=" * 40):
+        assert secret_scan.find_secrets(harmless) == []
+
+
+def test_the_rest_of_a_partly_known_string_is_scanned():
+    # A made-up key id with a made-up secret behind it.
+    access, secret = "AKIA" + "Q7" * 8, "/q7Rz0KpX9vB2mW4tY8sL1nD6cJ3fU5eAqWzRtKpX"
+    assert secret_scan.find_secrets(access + secret) == [(0, 1, 20), (20, 3, 20 + len(secret))]
+    assert secret_scan.find_secrets(f"my_{access}/user2") == [(3, 1, 23)]
+
+
 def test_sliding_entropy_equals_that_of_each_window():
     text = "".join(random.Random(5).choices("abcdef012", k=70))
     entropy = lambda w: -sum(w.count(c) / len(w) * np.log2(w.count(c) / len(w)) for c in set(w))
