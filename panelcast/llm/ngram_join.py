@@ -57,11 +57,15 @@ def ngram_sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
+def _contents(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Two hashes per non-empty set, which equal sets share; set k begins at ``at[k]``."""
+    return np.column_stack([np.add.reduceat(mix(grams), at), np.bitwise_xor.reduceat(mix(~grams), at)]).view(np.int64)
+
+
 def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Two content hashes per non-empty set, and the hash of each band of minimum hashes."""
     grams = np.concatenate(sets)
     at = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    content = np.column_stack([np.add.reduceat(mix(grams), at), np.bitwise_xor.reduceat(mix(~grams), at)])
     short = (grams >> np.uint64(32)).astype(np.uint32)
     bands = np.empty((len(sets), BANDS), np.uint64)
     for band in range(BANDS):
@@ -69,7 +73,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         for k in range(band * ROWS, band * ROWS + ROWS):
             key = mix(key + np.minimum.reduceat((short ^ _FLIPS[k]) * _FACTORS[k], at))
         bands[:, band] = key
-    return content.view(np.int64), bands.view(np.int64)
+    return _contents(grams, at), bands.view(np.int64)
 
 
 def sign_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -94,12 +98,21 @@ def sign_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return source.mapInArrow(sign, f"`{key}` {kind}, n_shingles bigint, content array<bigint>, bands array<bigint>")
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Pairs of sets that span all groups of similar ones: each is similar, none closes a circle."""
-    order = sorted((i for i, s in enumerate(sets) if len(s)), key=lambda i: len(sets[i]))
-    size = np.array([len(sets[i]) for i in order])
-    if len(order) < 2:
-        return []
+def link_sets(
+    sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, percent: int = PERCENT
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Compares non-empty sets: pairs that span the groups of similar ones, and every set's links.
+
+    All similar pairs are found and count; the pairs returned are those that close no circle.  A link
+    counts as often as the other set has ``copies``.  Sets on the same ``side`` are compared only if
+    that side is 0.
+    """
+    n_links, pairs = np.zeros(len(sets), np.int64), []
+    if len(sets) < 2:
+        return pairs, n_links
+    size = np.array([len(s) for s in sets])
+    order = np.argsort(size, kind="stable")
+    size, side, copies = size[order], side[order], copies[order]
     # About two bits per n-gram of a middling set keep the bitmaps telling.
     bits = 1 << min(max(math.ceil(math.log2(2 * np.median(size))), 8), 14)
     maps = np.zeros((len(order), bits // 8), np.uint8)
@@ -107,7 +120,11 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
         spot = np.unique(sets[i] & np.uint64(bits - 1)).astype(np.int64)
         maps[row] = np.packbits(np.bincount(spot, minlength=bits).astype(bool))
     maps = maps.view(np.uint64)
-    group, pairs = np.arange(len(order)), []
+    # Numbered n-grams turn an intersection into look-ups in a table of flags.
+    grams, numbers = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    own = np.split(numbers.astype(np.int32), np.cumsum(size)[:-1])
+    member = np.zeros(len(grams), bool)
+    group = np.arange(len(order))
     for i in range(1, len(order)):
         low = int(np.searchsorted(size[:i], -(-size[i] * percent // 100)))
         if low == i:
@@ -116,22 +133,30 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
         apart = np.bitwise_count(maps[low:i] ^ maps[i]).sum(axis=1, dtype=np.int64)
         total = size[low:i] + size[i]
         overlap = (total - apart) // 2
-        near = low + np.flatnonzero((100 + percent) * overlap >= percent * total)
-        while len(near := near[group[near] != group[i]]):
-            j, near = near[-1], near[:-1]
-            a, b = sets[order[j]], sets[order[i]]
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            if 100 * common >= percent * (len(a) + len(b) - common):
-                pairs.append((order[j], order[i]))
-                group[group == group[j]] = group[i]
-    return pairs
+        meet = (side[low:i] != side[i]) | (side[i] == 0)
+        near = low + np.flatnonzero(meet & ((100 + percent) * overlap >= percent * total))
+        if not len(near):
+            continue
+        member[own[i]] = True
+        starts = np.cumsum(size[near]) - size[near]
+        common = np.add.reduceat(member[np.concatenate([own[j] for j in near])], starts, dtype=np.int64)
+        member[own[i]] = False
+        near = near[100 * common >= percent * (size[near] + size[i] - common)]
+        n_links[order[i]] += copies[near].sum()
+        n_links[order[near]] += copies[i]
+        for g, at in zip(*np.unique(group[near], return_index=True)):
+            if g != group[i]:
+                pairs.append((int(order[near[at]]), int(order[i])))
+                group[group == g] = group[i]
+    return pairs, n_links
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Adds ``tile``: the comparisons that a member takes part in.
+    """Adds ``tile``, the comparisons that a member takes part in, and its ``side`` there.
 
     A neighbourhood is one tile if it is small.  Otherwise it is cut into size bands and each band
-    into parts; two parts meet in a tile if their bands are equal or adjacent.
+    into parts; two parts meet in a tile if their bands are equal or adjacent.  There they are sides
+    1 and 2.  Side 0 is a part or neighbourhood that meets itself, so every pair meets once.
     """
     weight = F.sum(F.col("n_shingles") + TEXT_WEIGHT)
     # Similar sizes differ by a quarter at most, so their bands differ by one at most.
@@ -153,24 +178,31 @@ def _tiles(members: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.element_at("parts", F.col("band"))).cast("int")
     placed = banded.join(plan, "component").withColumn("part", part)
     tiles = F.when(~F.col("small"), F.concat(meets(-1), meets(0), meets(1)))
-    return placed.select("node", "component", F.explode_outer(tiles).alias("tile"))
+    placed = placed.select(*members.columns, F.struct("band", "part").alias("mine"), F.explode_outer(tiles).alias("tile"))
+    alone = F.col("tile").isNull() | (F.col("tile.a") == F.col("tile.b"))
+    side = F.when(alone, 0).when(F.col("mine") == F.col("tile.a"), 1).otherwise(2)
+    return placed.withColumn("side", side).drop("mine", "n_shingles")
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per input row: key, ``n_shingles`` and ``component_id``.
+    """One row per input row: key, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    The component id is the smallest key that links reach, the row's own included.  A text without
-    words has no n-grams and links with nothing, and neither does a row without a key.  Rows that
-    share a key count as one document.  Other columns are ignored.
+    The component id is the smallest key that links reach, the row's own included.  ``n_links`` is the
+    number of other rows with a similar text, each copy counted.  A text without words has no n-grams
+    and links with nothing, and neither does a row without a key.  Rows that share a key are one
+    document to the component id.  Other columns are ignored.
     """
     signed = stored(sign_texts(docs, key).withColumnRenamed(key, "node"), "signatures")
     filled = signed.where("n_shingles > 0 and node is not null")
-    first = filled.groupBy("content", "n_shingles").agg(F.min("node").alias("node"), F.first("bands").alias("bands"))
+    first = filled.groupBy("content", "n_shingles").agg(
+        F.min("node").alias("node"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+    )
     first = stored(first, "distinct-sets")
     by_band = Window.partitionBy("band")
     meets = first.select("node", F.explode("bands").alias("band")).withColumn("hub", F.min("node").over(by_band))
     near = connected_components(meets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    members = stored(_tiles(near.join(first.select("node", "n_shingles"), "node")), "tiles")
+    sizes = first.select("node", "n_shingles", "copies", F.col("content")[0].alias("code"))
+    members = stored(_tiles(near.join(sizes, "node")), "tiles")
 
     keys = members.select(F.col("node").alias(key)).distinct()
     sent = F.broadcast(keys) if keys.count() <= MAX_SENT_KEYS else keys
@@ -181,21 +213,43 @@ def join_similar(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             s for chunk in table.column("text").chunks for _, _, data, bounds in text_blocks(chunk)
             for s in ngram_sets(data, bounds)
         ]
-        pairs = np.array(similar_pairs(sets), np.int64).reshape(-1, 2)
-        nodes = table.column("node")
-        return pa.table({"a": nodes.take(pa.array(pairs[:, 0])), "b": nodes.take(pa.array(pairs[:, 1]))})
-
+        # Rows that share a key bring each other's texts and repeats along; each set is needed once.
+        size = np.array([len(s) for s in sets])
+        codes, wanted = np.zeros(len(sets), np.int64), table.column("code").to_numpy()
+        grams = np.concatenate(sets)
+        if len(grams):
+            codes[size > 0] = _contents(grams, (np.cumsum(size) - size)[size > 0])[:, 0]
+        rows = np.flatnonzero((size > 0) & (codes == wanted))
+        rows = rows[np.unique(codes[rows], return_index=True)[1]]
+        side, copies = (table.column(c).to_numpy()[rows] for c in ("side", "copies"))
+        pairs, n_links = link_sets([sets[i] for i in rows], side, copies)
+        pairs, linked = np.array(pairs, np.int64).reshape(-1, 2), np.flatnonzero(n_links)
+        nodes = table.column("node").combine_chunks().take(pa.array(rows))
+        return pa.table({
+            "a": pa.chunked_array([nodes.take(pa.array(pairs[:, 0])), pa.nulls(len(linked), nodes.type)]),
+            "b": pa.chunked_array([nodes.take(pa.array(pairs[:, 1])), pa.nulls(len(linked), nodes.type)]),
+            "code": pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(codes[rows][linked])]),
+            "n": pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(n_links[linked])]),
+        })
+
+    # A tile returns the links that span its groups, and how many links each set has in it.
     kind = signed.schema["node"].dataType.simpleString()
     tiled = texts.join(members, "node").groupBy("component", "tile")
-    links = tiled.applyInArrow(compare, f"a {kind}, b {kind}")
-    groups = connected_components(links).withColumnRenamed("component", "component_id")
-    grouped = first.select("content", "n_shingles", "node").join(groups, "node", "left")
-    grouped = grouped.select("content", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
+    links = stored(tiled.applyInArrow(compare, f"a {kind}, b {kind}, code bigint, n bigint"), "links")
+    groups = connected_components(links.where("a is not null").select("a", "b")).withColumnRenamed("component", "component_id")
+    counts = links.where("code is not null").groupBy("code").agg(F.sum("n").alias("n"))
+    grouped = first.select("content", "n_shingles", "node", "copies", F.col("content")[0].alias("code"))
+    grouped = grouped.join(groups, "node", "left").join(counts, "code", "left").select(
+        "content", "n_shingles", F.coalesce("component_id", "node").alias("component_id"),
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    keyed = F.col("node").isNotNull()
     return signed.join(grouped, ["content", "n_shingles"], "left").select(
-        F.col("node").alias(key), "n_shingles", F.when(F.col("node").isNotNull(), F.coalesce("component_id", "node")).alias("component_id")
+        F.col("node").alias(key), "n_shingles", F.when(keyed, F.coalesce("component_id", "node")).alias("component_id"),
+        F.when(keyed, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
     )
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-duplicate group of every document."""
+    """Near-duplicate group of every document, and its number of similar documents."""
     return join_similar(spark.read.parquet(table_path(sf_dir, "documents")))

@@ -39,6 +39,8 @@ def test_groups_equal_brute_force(spark, monkeypatch):
             for _ in range(rng.randint(0, 3)):
                 words[rng.randrange(len(words))] = "new"
             texts.append(" ".join(words))
+    texts += [texts[9], texts[9], texts[20]]
+    n_links = [sum(_linked(a, b) for j, b in enumerate(texts) if i != j) for i, a in enumerate(texts)]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -48,11 +50,22 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, component_id int")
     for tile in (ngram_join.TILE, 2000):  # whole neighbourhoods, and ones cut into many tiles
         monkeypatch.setattr(ngram_join, "TILE", tile)
-        found = {r.doc_id: r.component_id for r in ngram_join.join_similar(docs).collect()}
-        assert [found[i] for i in range(len(texts))] == group
+        found = {r.doc_id: r for r in ngram_join.join_similar(docs).collect()}
+        assert [found[i].component_id for i in range(len(texts))] == group
+        assert [found[i].n_links for i in range(len(texts))] == n_links
     assert ngram_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_links_of_rows_that_share_a_key(spark):
+    long = [f"w{i}" for i in range(60)]
+    texts = [" ".join(long), " ".join([*long, "x"]), " ".join([*long, "x", "y"]), "something else"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[3]), (2, texts[1]), (3, texts[2]), (None, texts[0])]
+    found = ngram_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.n_links) for r in found) == [
+        (0, 56, 0), (1, 1, 0), (1, 56, 3), (1, 56, 3), (2, 57, 3), (3, 58, 3)
+    ]
+
+
 def _fewest(items: list[int], capacity: int) -> int:
     best = len(items)
 
