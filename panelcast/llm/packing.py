@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,18 +119,14 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5000) ->
     total = sum(n * c for n, c in counts.items())
     bound = max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
     best_bins = sum(best.values())
-    # Each level holds its untried fillings and the one it has taken from the counts.
-    stack: list[tuple[Iterator[tuple[Pattern, int]], tuple[Pattern, int] | None]] = []
+    # Each level has the number of fillings it has tried and the one that is taken from the counts.
+    stack: list[tuple[int, tuple[Pattern, int] | None]] = [(0, None)]
     used, wasted, spent = 0, 0, 0
 
-    def largest() -> int:
-        return max(n for n, c in counts.items() if c)
-
-    def choices(longest: int) -> Iterator[tuple[Pattern, int] | None]:
-        counts[longest] -= 1
-        found = fillings(dict(counts), capacity - longest)
-        counts[longest] += 1
-        for filling in found:
+    def choices() -> Iterator[tuple[Pattern, int] | None]:
+        longest = max(n for n, c in counts.items() if c)
+        left = {n: c - (n == longest) for n, c in counts.items()}
+        for filling in fillings(left, capacity - longest):
             if filling is None:
                 yield None
                 continue
@@ -139,39 +137,37 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5000) ->
                 yield pattern, 1
 
     def take(pattern: Pattern, copies: int) -> None:
+        nonlocal used, wasted
         for n in pattern:
             counts[n] -= copies
+        used, wasted = used + copies, wasted + copies * (capacity - sum(pattern))
 
-    if best_bins > bound:
-        stack.append((choices(largest()), None))
+    # Only the top level keeps its fillings in memory; others find theirs again when they are back on top.
+    options = None
     while stack and best_bins > bound and spent < effort:
-        options, taken = stack.pop()
+        tried, taken = stack.pop()
         if taken:
             take(taken[0], -taken[1])
-            used, wasted = used - taken[1], wasted - taken[1] * (capacity - sum(taken[0]))
+        options = options or islice(choices(), tried, None)
         option = next(options, ())
         if option == ():
+            options = None
             continue
         spent += 1
-        if option is None:
-            stack.append((options, None))
-            continue
-        pattern, copies = option
-        waste = copies * (capacity - sum(pattern))
         # A better solution has at most best_bins - 1 bins, which bounds its total waste.
-        if wasted + waste > (best_bins - 1) * capacity - total:
-            stack.append((options, None))
+        most_waste = (best_bins - 1) * capacity - total - wasted
+        if option is None or option[1] * (capacity - sum(option[0])) > most_waste:
+            stack.append((tried + 1, None))
             continue
-        take(pattern, copies)
-        used, wasted = used + copies, wasted + waste
-        stack.append((options, option))
+        take(*option)
+        stack.append((tried + 1, option))
         if any(counts.values()):
-            stack.append((choices(largest()), None))
+            stack.append((0, None))
+            options = None
         elif used < best_bins:
             best_bins, best = used, {}
             for _, step in stack:
-                if step:
-                    best[step[0]] = best.get(step[0], 0) + step[1]
+                best[step[0]] = best.get(step[0], 0) + step[1]
     return best
 
 
@@ -186,10 +182,16 @@ class WordIds:
     """
 
     def __init__(self, path: str, limit: int = 1_500_000):
+        # A task has one core, so threads of the tokenizer's own would only add memory and waiting.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level vocabulary writes every byte of a token as one character, and may mark a word's end.
+        vocabulary, mark = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix or ""
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.size[list(vocabulary.values())] = [len(token.removesuffix(mark)) for token in vocabulary]
         self.limit = limit
         self.clear()
 
@@ -198,9 +200,25 @@ class WordIds:
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all words in a row."""
+        text = " ".join(words)
+        if text.isascii() and not any(s.decode() in text for s in self.special):
+            # One call for many words is faster.  Plain characters stay one byte each, so the sizes of
+            # the tokens tell where each word ends.
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.searchsorted(np.cumsum(self.size[ids]), np.cumsum([len(w) for w in words]), "right")
+            return np.diff(ends, prepend=0).astype(np.int32), ids
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        return count, np.fromiter(chain.from_iterable(encoded), np.uint32, int(count.sum()))
+
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Rows of ``first`` and ``count`` for every word ``data[start:end]``."""
         hashes = span_hashes(data, starts, ends)
+        # Long repetitive words can share that hash, so they get one more.
+        for k in np.flatnonzero(ends - starts > 64).tolist():
+            hashes[k] ^= np.uint64(zlib.crc32(data[starts[k] : ends[k]]) << 32)
         keys, where, back = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.searchsorted(self.keys, keys)
         known = np.zeros(len(keys), bool)
@@ -213,19 +231,20 @@ class WordIds:
             text = data.tobytes()
             new = where[~known]
             words = [text[s:e].decode("utf-8", "replace") for s, e in zip(starts[new].tolist(), ends[new].tolist())]
+            plain = np.fromiter(map(str.isascii, words), bool, len(words))
+            order = np.argsort(~plain, kind="stable")
             # Full encodings are large, so only a few thousand exist at a time.
-            encoded = [
-                e.ids for k in range(0, len(words), 8192)
-                for e in self.tokenizer.encode_batch_fast(words[k : k + 8192], add_special_tokens=False)
+            parts = [
+                self.encode([words[i] for i in rows[k : k + 8192].tolist()])
+                for rows in (order[: plain.sum()], order[plain.sum() :]) for k in range(0, len(rows), 8192)
             ]
-            count = np.fromiter(map(len, encoded), np.int32, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(count.sum()))
+            count, flat = (np.concatenate(c) for c in zip(*parts))
             first = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
-            merged = np.concatenate([self.keys, keys[~known]])
-            order = np.argsort(merged, kind="stable")
-            self.keys = merged[order]
-            self.first = np.concatenate([self.first, first])[order]
-            self.count = np.concatenate([self.count, count])[order]
+            merged = np.concatenate([self.keys, keys[~known][order]])
+            by_key = np.argsort(merged, kind="stable")
+            self.keys = merged[by_key]
+            self.first = np.concatenate([self.first, first])[by_key]
+            self.count = np.concatenate([self.count, count])[by_key]
             self.ids = np.concatenate([self.ids, flat])
             place = np.searchsorted(self.keys, keys)
         return place[back]
@@ -271,14 +290,16 @@ def cut_pieces(
 
     ``tokenizer`` is the path of a tokenizer file, the same on all executors, whose model works
     word by word and drops white space.  One row per piece: key, ``piece``, ``start``, ``length``
-    and ``ids``, its token ids.  A null or empty text is a single piece with the end id.  Other
-    columns are ignored.
+    and ``ids``, its token ids; ``part``, the task that cut it, and ``nth``, how many pieces of the
+    same length that task had cut before.  A null or empty text is a single piece with the end id.
+    Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _word_ids:
             _word_ids[tokenizer] = WordIds(tokenizer)
         words = _word_ids[tokenizer]
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for lo, hi, data, bounds in text_blocks(batch.column(1)):
                 ids, ends = _tokenize(words, data, bounds, end_id)
@@ -289,37 +310,42 @@ def cut_pieces(
                 start = piece * capacity
                 length = np.minimum(capacity, sizes[row] - start)
                 begin = ends[:-1][row] + start
+                order = np.argsort(length, kind="stable")
+                nth = np.empty_like(length)
+                nth[order] = np.arange(len(order)) - np.searchsorted(length[order], length[order])
+                nth += seen[length]
+                seen += np.bincount(length, minlength=capacity + 1)
                 # Pieces follow each other without gaps, so each one's begin is the end of the last.
                 cuts = pa.array(np.append(begin, len(ids)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(lo + row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                     pa.array(length), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32)))],
-                    [key, "piece", "start", "length", "ids"],
+                     pa.array(length), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32))),
+                     pa.array(np.full(len(row), part, np.int32)), pa.array(nth)],
+                    [key, "piece", "start", "length", "ids", "part", "nth"],
                 )
 
     source = docs.select(key, "text")
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(cut, f"`{key}` {kind}, piece int, start bigint, length bigint, ids array<int>")
+    return source.mapInArrow(cut, f"`{key}` {kind}, piece int, start bigint, length bigint, ids array<int>, part int, nth bigint")
 
 
 # ---------------------------------------------------------------- placing the pieces
 
-SALTS = 16
 
-
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, effort: int = 5000) -> DataFrame:
     """Gives every piece a ``sequence_id`` and its ``offset`` there; sequences have no gaps.
 
-    ``pieces`` has ``key``, ``piece`` and ``length`` from 1 to ``capacity``, and should be a written
-    table.  Only counts per length reach Spark's driver.  Pieces of one length are numbered in
-    SALTS groups, so that a very common length does not meet in one task.
+    ``pieces`` is a written table of ``cut_pieces``.  A full piece is a sequence of its own and stays
+    where it is.  The others are numbered by length: ``part`` and ``nth`` number them within a task, and
+    the counts of the tasks before make that a number among all, so no task needs to see them together.
+    Only counts per length reach Spark's driver.  Rows that share a key are pieces of their own.
     """
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(key, "piece"), F.lit(SALTS)).cast("int"))
-    groups = np.zeros((capacity + 1, SALTS), np.int64)
-    for r in salted.groupBy("length", "salt").count().collect():
-        groups[r["length"], r["salt"]] = r["count"]
-    before = np.cumsum(groups, axis=1) - groups
-    patterns = complete_bins({n: int(c) for n, c in enumerate(groups.sum(axis=1)) if c}, capacity)
+    full = pieces.where(F.col("length") == capacity).drop("part", "nth")
+    full = full.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    rest = pieces.where(F.col("length") < capacity)
+    counts = stored(rest.groupBy("length", "part").count(), "piece-counts")
+    totals = counts.groupBy("length").agg(F.sum("count").alias("n")).collect()
+    patterns = complete_bins({r["length"]: r["n"] for r in totals}, capacity, effort)
     # Run k places the pieces of one length from some number on, one per sequence, at one offset.
     runs, taken, sequence = [], np.zeros(capacity + 1, np.int64), 0
     for pattern, copies in patterns.items():
@@ -329,31 +355,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id"
             taken[length] += copies
             offset += length
         sequence += copies
-    shared = pieces.sparkSession.sparkContext.broadcast(
-        (before, *(np.array(c, np.int64) for c in (zip(*sorted(runs)) if runs else ([], [], []))))
-    )
+    columns = zip(*sorted(runs)) if runs else ([], [], [])
+    shared = pieces.sparkSession.sparkContext.broadcast([np.array(c, np.int64) for c in columns])
 
-    # Only the three numbers that decide a piece's place go to Python, not its ids.
+    # Only the two numbers that decide a piece's place go to Python, not its ids.
     @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(length: pa.Array, salt: pa.Array, rank: pa.Array) -> pa.Array:
-        before, begin, shift, offset = shared.value
-        length, salt, rank = (np.asarray(c) for c in (length, salt, rank))
-        number = before[length, salt] + rank - 1
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        begin, shift, offset = shared.value
+        length, number = np.asarray(length), np.asarray(number)
         run = np.searchsorted(begin, length << 44 | number, "right") - 1
         return pa.StructArray.from_arrays([pa.array(number + shift[run]), pa.array(offset[run])], ["sequence_id", "offset"])
 
-    names = pieces.columns
-    order = Window.partitionBy("length", "salt").orderBy(*(c for c in names if c != "length"))
-    ranked = salted.withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.withColumn("place", place("length", "salt", "rank")).select(*names, "place.sequence_id", "place.offset")
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    numbered = rest.join(counts.select("length", "part", before.alias("before")), ["length", "part"])
+    placed = numbered.withColumn("place", place("length", F.col("before") + F.col("nth")))
+    names = full.columns[:-2]
+    return placed.select(*names, "place.sequence_id", "place.offset").unionAll(full)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, key: str = "doc_id", effort: int = 5000
+) -> DataFrame:
     """Tokenizes documents and packs them into as few sequences of ``capacity`` ids as found.
 
     A sequence is the ``ids`` of the rows that share its ``sequence_id``, joined by ``offset``.
+    ``effort`` is the number of fillings that the search for fewer sequences looks at.
     """
-    return pack_pieces(stored(cut_pieces(docs, tokenizer, capacity, key), "pieces"), capacity, key)
+    return pack_pieces(stored(cut_pieces(docs, tokenizer, capacity, key), "pieces"), capacity, effort)
 
 
 def ids_checksum(ids: pa.Array) -> pa.Array:
@@ -368,6 +396,6 @@ def pack_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     The table has a checksum in place of each piece's ids.
     """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     checksum = F.arrow_udf(ids_checksum, "bigint")
-    return packed.withColumn("ids", checksum("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pack_pieces(stored(pieces.withColumn("ids", checksum("ids")).withColumnRenamed("ids", "ids_crc32"), "pieces"))

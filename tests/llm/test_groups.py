@@ -97,7 +97,9 @@ def test_small_packings_are_optimal():
 
 def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["don't stop!'s <|endoftext|> x", "E\u0301a—!b, it's 12ab", "", None, " \n", "İI ß! x'’s", "word " * 700, "THE!!'TIS '!a", "a\x85b!c"]
+    # Made-up words of two letters that one polynomial hash cannot tell apart.
+    twins = ["".join("ab"[(k.bit_count() + one) % 2] for k in range(2048)) for one in (0, 1)]
+    texts = [*twins, "don't stop!'s <|endoftext|> x", "E\u0301a—!b, it's 12ab", "", None, " \n", "İI ß! x'’s", "word " * 700, "THE!!'TIS '!a", "a\x85b!c"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, piece int")
     rows = packing.pack_documents(docs, path, capacity=256).collect()
     found = {(r.doc_id, r.start): (r.length, r.ids) for r in rows}
