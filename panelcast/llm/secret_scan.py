@@ -49,10 +49,11 @@ CLASSES = (
     EntropyClass("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.6),
 )
 
-# Strings that look random but are public by nature: UUIDs and placeholders.
-ALLOWED = (
-    re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r".*(?:example|placeholder|x{6}|0{8}|1234567|abcdefg).*", re.IGNORECASE),
+# Parts that look random but are public by nature: UUIDs and placeholders.  What stands around them is judged.
+ALLOWED = re.compile(
+    r"(?<![0-9a-f])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-f])"
+    r"|examples?|placeholders?|x{6,}|0{8,}|(?:0?1234567(?:89?)?0?)+|abcdefg(?:hijklmnop(?:qrstuvwxyz)?)?",
+    re.IGNORECASE,
 )
 
 # Names made of several words mix many letters, so only their single words are judged.
@@ -87,9 +88,9 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
 
 
 def is_random(text: str) -> bool:
-    """Whether a candidate string reaches its class's entropy and no allow-list entry explains it."""
+    """Whether a candidate string reaches its class's entropy."""
     kind = next((c for c in CLASSES if c.characters.fullmatch(text)), None)
-    if kind is None or any(a.fullmatch(text) for a in ALLOWED):
+    if kind is None:
         return False
     if _PATH.fullmatch(text):
         return any(len(word) >= WINDOW and is_random(word) for word in re.split("[/_=-]+", text))
@@ -125,7 +126,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(spans)
     for m in _CANDIDATE.finditer(text):
-        spans += [(a, 3, b) for a, b in _uncovered(m.start(), m.end(), known) if is_random(text[a:b])]
+        allowed = [(a.start(), -1, a.end()) for a in ALLOWED.finditer(text, m.start(), m.end())]
+        explained = sorted(known + allowed) if allowed else known
+        spans += [(a, 3, b) for a, b in _uncovered(m.start(), m.end(), explained) if is_random(text[a:b])]
     return sorted(spans)
 
 

@@ -102,6 +102,14 @@ def test_secrets_known_and_random():
         assert secret_scan.find_secrets(harmless) == []
 
 
+def test_allowed_parts_do_not_hide_what_stands_beside_them():
+    key = "q7Rz0KpX9vB2mW4tY8sL1nD6"  # made up
+    for text, start in [(f"example_key={key}", 7), (f"docs/example/{key}", 12), (f"{key}/placeholder", 0)]:
+        assert [(s, k) for s, k, _ in secret_scan.find_secrets(text)] == [(start, 3)]
+    for harmless in ["docs/example/getting-started-guide", "12345678901234567890", "6f1c2a34-9b7d-4e21-8c55-0a9b8c7d6e5f-example"]:
+        assert secret_scan.find_secrets(harmless) == []
+
+
 def test_random_letters_and_digits_are_secrets():
     # Made-up keys without a digit, without a letter, and of one case.
     for key in ("qWzRtKpXvBmGhYsLnDcJfUeA", "80361794258307196254", "xkqjzvwbpfmghydtrlcnsuea"):
