@@ -150,7 +150,11 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id") ->
     return source.mapInArrow(score, f"`{key}` {source.schema[key].dataType.simpleString()}, score double")
 
 
-def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+# Score from which a text counts as good.
+THRESHOLD = 0.7
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("text")
@@ -164,9 +168,6 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     return docs.mapInArrow(keep, docs.schema)
 
 
-THRESHOLD = 0.7
-
-
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that may be learned from: those of a quarter of the documents are held out."""
     return labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
