@@ -34,6 +34,22 @@ def rollup_stats(
     return df.where(keep).groupBy(*by).agg(*aggs)
 
 
+def weighted_rollup(df: DataFrame, by: Sequence[str], rate: str, weight: str, per: float = 100.0) -> DataFrame:
+    """Adds up a rate per ``per`` units of ``weight`` from the members of each group.
+
+    ``covered`` counts the rows with both values and ``missing`` the others.  Over the covered rows
+    only: ``weight``, their sum; ``amount``, the sum of rate times weight over ``per``; and ``rate``,
+    the group's own.  A group without covered rows has nulls there.
+    """
+    both = F.col(rate).isNotNull() & F.col(weight).isNotNull()
+    amount = F.col(rate) * F.col(weight) / per
+    out = df.groupBy(*by).agg(
+        F.count(F.when(both, 1)).alias("covered"), F.count(F.when(~both, 1)).alias("missing"),
+        F.sum(F.when(both, F.col(weight))).alias("weight"), F.sum(amount).alias("amount"),
+    )
+    return out.withColumn("rate", F.when(F.col("weight") != 0, per * F.col("amount") / F.col("weight")))
+
+
 def indicator_summary(df: DataFrame, by: Sequence[str], flags: Sequence[str]) -> DataFrame:
     """Respondent count and the mean and sum of each 0/1 flag per group.
 

@@ -21,7 +21,7 @@ from panelcast.functions.dates import months_between_starts
 from panelcast.functions.metrics import smape_term
 from panelcast.operators.folds import add_months
 from panelcast.operators.joins import value_of_year, yearly_arrays
-from panelcast.operators.windows import trend_flags
+from panelcast.operators.windows import month_lag_columns, trend_flags
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 # Weights of the trend-weighted forecast by trend class and horizon (months after the origin);
@@ -146,6 +146,19 @@ def _candidate_terms(grid: Sequence[tuple[int, float]]) -> list[Column]:
     return [smape_term("actual", F.col("last_value") * F.lit(m)) for _, m in grid]
 
 
+def score_multiplier_sets(pred: DataFrame, multipliers: Sequence[Column]) -> DataFrame:
+    """``trial`` and ``smape``, the mean over folds of each fold's SMAPE, for every set of multipliers.
+
+    Entry t of ``multipliers`` gives the multiplier of a row in trial t, which may differ by series.
+    Every trial is a column of the same aggregation, so no row is copied per trial.
+    """
+    rows = pred.where(F.col("actual").isNotNull() & F.col("last_value").isNotNull())
+    terms = [smape_term("actual", F.col("last_value") * m) for m in multipliers]
+    per_fold = rows.groupBy("fold").agg(*(F.avg(x).alias(f"s{i}") for i, x in enumerate(terms)))
+    means = per_fold.agg(F.array(*(100.0 * F.avg(f"s{i}") for i in range(len(terms)))).alias("smapes"))
+    return means.select(F.posexplode("smapes").alias("trial", "smape"))
+
+
 def score_multiplier_trials(pred: DataFrame, grid: Sequence[tuple[int, float]] | None = None) -> DataFrame:
     """Mean over folds of each fold's SMAPE for every uniform multiplier trial.
 
@@ -382,6 +395,85 @@ def origin_forecast_rows(
     )
 
 
+def least_squares_moments(y: Column, xs: Sequence[Column], over) -> dict[str, Column]:
+    """Means and covariances over a window of ``y`` and ``xs``, from which :func:`solve_least_squares` fits.
+
+    Rows with a null among these values must be null in all of them.
+    """
+    moments = {"_n": F.count(y).over(over), "_mean": F.avg(y).over(over)}
+    for i, x in enumerate(xs):
+        moments |= {f"_mean{i}": F.avg(x).over(over), f"_right{i}": F.covar_pop(x, y).over(over)}
+        moments |= {f"_cov{i}_{j}": F.covar_pop(x, xs[j]).over(over) for j in range(i + 1)}
+    return moments
+
+
+def solve_least_squares(df: DataFrame, n_columns: int) -> DataFrame:
+    """Adds the constant ``b0`` and the coefficients ``b1`` and on; null unless they are unique.
+
+    The covariance matrix is taken apart as L D L' and solved by substitution.  Every entry is a column
+    of its own, so that later ones refer to it instead of repeating its formula.
+    """
+    c, size = F.col, range(n_columns)
+    total = lambda terms: sum(terms, F.lit(0.0))
+    for i in size:
+        for j in range(i):
+            known = total(c(f"_low{i}_{k}") * c(f"_low{j}_{k}") * c(f"_d{k}") for k in range(j))
+            df = df.withColumn(f"_low{i}_{j}", (c(f"_cov{i}_{j}") - known) / c(f"_d{j}"))
+        rest = c(f"_cov{i}_{i}") - total(c(f"_low{i}_{k}") * c(f"_low{i}_{k}") * c(f"_d{k}") for k in range(i))
+        df = df.withColumn("_rest", rest).withColumns({
+            # What the other columns leave of this one; rounding alone can leave a trace.
+            f"_d{i}": F.when(c("_rest") > 1e-12 * c(f"_cov{i}_{i}"), c("_rest")),
+            f"_z{i}": c(f"_right{i}") - total(c(f"_low{i}_{k}") * c(f"_z{k}") for k in range(i)),
+        })
+    for i in reversed(size):
+        solved = total(c(f"_low{k}_{i}") * c(f"b{k + 1}") for k in range(i + 1, n_columns))
+        df = df.withColumn(f"b{i + 1}", F.when(c("_n") > n_columns, c(f"_z{i}") / c(f"_d{i}") - solved))
+    df = df.withColumn("b0", c("_mean") - total(c(f"b{i + 1}") * c(f"_mean{i}") for i in size))
+    return df.drop(*(name for name in df.columns if name.startswith("_")))
+
+
+def autoreg_lags_from_origins(
+    panel: DataFrame, folds: Sequence, lags: int = 3, spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Forecasts of an autoregression with ``lags`` lags and a constant for every validation month of every fold.
+
+    Each series is fitted by least squares to the months up to a fold's origin whose own value and those
+    of the ``lags`` calendar months before are known.  One running window holds the fits of all folds.
+    Forecasts are iterated from the last ``lags`` values; a series that lacks one of them, or whose
+    coefficients are not unique, has no rows in that fold.
+    """
+    if len({f.train_start for f in folds}) != 1:
+        raise ValueError("running fits need folds with one shared training start")
+    t, y = F.col(spec.time), F.col(spec.target)
+    earlier = month_lag_columns([spec.target], range(1, lags + 1), spec)
+    rows = panel.where(t >= F.lit(folds[0].train_start)).select(*spec.keys, spec.time, y.cast("double").alias(spec.target))
+    rows = rows.withColumns(earlier)
+    known = F.lit(True)
+    for c in (spec.target, *earlier):
+        known &= F.col(c).isNotNull()
+    running = Window.partitionBy(*spec.keys).orderBy(spec.time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns(least_squares_moments(F.when(known, y), [F.when(known, F.col(c)) for c in earlier], running))
+    months = F.array(*(
+        F.struct(
+            F.lit(f.fold).alias("fold"), F.lit(f.origin).alias("origin"),
+            F.lit(add_months(f.origin, h)).alias("month"), F.lit(h).alias("horizon"),
+        )
+        for f in folds for h in range(f.gap + 1, f.gap + f.length + 1)
+    ))
+    own = F.filter(months, lambda m: m["origin"] == t)
+    start = F.array(y, *(F.col(c) for c in list(earlier)[: lags - 1]))
+
+    def step(recent: Column, _: Column) -> Column:
+        value = sum((F.col(f"b{k + 1}") * recent[k] for k in range(lags)), F.col("b0"))
+        return F.slice(F.concat(F.array(value), recent), 1, lags)
+
+    out = solve_least_squares(rows.select("*", F.inline(own)), lags)
+    out = out.withColumn("prediction", F.aggregate(F.sequence(F.lit(1), F.col("horizon")), start, step)[0])
+    return out.where(F.col("prediction").isNotNull()).select(
+        "fold", *spec.keys, F.col("month").alias(spec.time), "horizon", "prediction"
+    )
+
+
 def autoreg_from_origins(panel: DataFrame, folds: Sequence, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The one-lag autoregression's ``prediction`` for every validation month of every fold.
 

@@ -42,6 +42,28 @@ def regression_scores(
     return scored.groupBy(*by).agg(*score_columns(actual, prediction))
 
 
+def best_model(
+    pred: DataFrame, models: Sequence[str], keys: Sequence[str] = ("cfips",), actual: str = "actual", decimals: int = 12
+) -> DataFrame:
+    """The model of each series with the least mean error term of SMAPE, and every model's score.
+
+    ``pred`` has one prediction column per model.  Only rows that every model predicts are scored, so
+    all are judged alike.  Scores are rounded to ``decimals`` places; of equal ones the first model in
+    ``models`` wins.  Series without such a row are left out.
+    """
+    complete = F.col(actual).isNotNull()
+    for m in models:
+        complete &= F.col(m).isNotNull()
+    scores = pred.where(complete).groupBy(*keys).agg(
+        *(F.round(F.avg(smape_term(actual, m)), decimals).alias(f"{m}_score") for m in models)
+    )
+    ranked = F.array(*(
+        F.struct(F.col(f"{m}_score").alias("score"), F.lit(i).alias("place"), F.lit(m).alias("model"))
+        for i, m in enumerate(models)
+    ))
+    return scores.withColumn("model", F.array_min(ranked)["model"])
+
+
 def complete_folds(scores: DataFrame, folds_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds a zero-count row for every fold without scored rows.
 

@@ -1,15 +1,15 @@
 """Per-series window features.
 
 All of them share one window specification, partitioned by the series keys and ordered by time,
-so a feature table of many lags plans a single exchange and a single sort.  Lags count rows,
-not months: a gap in the calendar is skipped over (build a calendar spine first if it matters).
+so a feature table of many lags plans a single exchange and a single sort.  ``lag_columns`` counts
+rows, so a gap in the calendar is skipped over; ``month_lag_columns`` counts months and leaves it null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import checkpoint_root
@@ -26,6 +26,20 @@ def lag_columns(cols: Sequence[str], lags: Sequence[int], spec: PanelSpec = DEFA
     return {f"{c}_shift_{k}": F.lag(F.col(c).cast("double"), k).over(w) for c in cols for k in lags}
 
 
+def month_number(time: str) -> Column:
+    """Months since year 0, so that months apart are a difference."""
+    return F.year(time) * 12 + F.month(time)
+
+
+def month_lag_columns(cols: Sequence[str], lags: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> dict:
+    """``<col>_months_<k>``: the value exactly ``k`` calendar months earlier, as double; null in a gap.
+
+    Where a series has several rows in that month, the greatest value counts.
+    """
+    w = Window.partitionBy(*spec.keys).orderBy(month_number(spec.time))
+    return {f"{c}_months_{k}": F.max(F.col(c).cast("double")).over(w.rangeBetween(-k, -k)) for c in cols for k in lags}
+
+
 def lag_features(df: DataFrame, cols: Sequence[str], lags: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return df.withColumns(lag_columns(cols, lags, spec))
 

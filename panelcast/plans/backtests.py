@@ -182,18 +182,37 @@ def backtest_autoreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.autoreg_from_origins(panel(spark, data_dir), fo.MONTHLY_FOLDS)
 
 
+def backtest_autoreg_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autoregression with three lags and a constant per county and fold, iterated to the validation months."""
+    return fc.autoreg_lags_from_origins(panel(spark, data_dir), fo.MONTHLY_FOLDS)
+
+
+def closed_form_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows of folds 1 to 8 with one prediction column per closed-form forecaster."""
+    val = fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS, trend_n=5, autoreg=True)
+    val = fc.weighted_variants(val, population_by_year(spark, data_dir))
+    return val.withColumn("autoreg", fc.autoreg_prediction())
+
+
+def score_multiplier_sets(spark: SparkSession, data_dir: str, trials: int = 50) -> DataFrame:
+    """Mean SMAPE over folds 1 to 8 of candidate sets of multipliers, one per county in each set.
+
+    In trial t a county's multiplier is 1 + 0.0002 * ((t * cfips) mod 51), from 1 to 1.01.  The best
+    set is written as a headed CSV table.
+    """
+    multiplier = lambda t: 1 + 0.0002 * F.pmod(F.lit(t) * F.col("cfips"), F.lit(51))
+    scores = _stored(spark, fc.score_multiplier_sets(_naive_monthly(spark, data_dir), [multiplier(t) for t in range(trials)]))
+    best = scores.where("smape IS NOT NULL").orderBy("smape", "trial").first()
+    if best:
+        counties = panel(spark, data_dir).select("cfips").distinct()
+        path = output_path(spark, data_dir, "best_multiplier_set")
+        sink_csv(counties.withColumn("multiplier", multiplier(best["trial"])), path)
+    return scores
+
+
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five closed-form forecasters scored side by side on the same rows of folds 1 to 8; written as a table."""
-    val = fc.origin_forecast_rows(panel(spark, data_dir), fo.MONTHLY_FOLDS, trend_n=5, autoreg=True)
-    val = fc.rebase_factor(val, population_by_year(spark, data_dir), F.col("origin"))
-    val = val.withColumns(
-        {
-            "rebased": F.col("last_value") * F.col("factor"),
-            "trend_weighted": F.col("last_value") * F.col("factor") * fc.trend_weight("trend", "horizon"),
-            "autoreg": fc.autoreg_prediction(),
-        }
-    )
-    val = _stored(spark, val)
+    val = _stored(spark, closed_form_rows(spark, data_dir))
     val = fc.multiplier_forecast(val, tuned_multipliers(val)).withColumnRenamed("prediction", "multiplier")
     long = long_predictions(
         val,

@@ -167,6 +167,43 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, cut: float = 3.0)
     )
 
 
+def kernel_densities(df: DataFrame, by: str, col: str, points: int = 200, cut: float = 3.0, bins: int = 20) -> DataFrame:
+    """One Gaussian kernel density curve per group, on an even grid from min - cut*b to max + cut*b,
+    with bandwidth ``b = std * n^(-1/5)`` of the group's own.
+
+    Values are first counted into bins of b/``bins``, so the work after that first aggregate depends
+    on the spread of the values and not on their number.  A bin stands at the mean of its
+    values and adds to the grid points within 7 bandwidths.  With 20 bins a curve is off by less than a thousandth of its highest point.  Groups
+    with fewer than two distinct values, and null groups and values, have no curve.
+    """
+    values = df.select(by, F.col(col).cast("double").alias("v")).where(F.col(by).isNotNull() & F.col("v").isNotNull())
+    stats = values.groupBy(by).agg(
+        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.stddev_samp("v").alias("s")
+    ).where("lo < hi")
+    stats = stats.withColumn("b", F.col("s") * F.pow("n", F.lit(-0.2))).withColumn("start", F.col("lo") - cut * F.col("b"))
+    stats = stats.withColumn("step", (F.col("hi") + cut * F.col("b") - F.col("start")) / (points - 1))
+    width = F.col("b") / bins
+    binned = values.join(stats.select(by, "lo", "b"), by).withColumn("bin", F.floor((F.col("v") - F.col("lo")) / width))
+    counts = binned.groupBy(by, "bin").agg(F.count("v").alias("count"), F.avg("v").alias("middle")).join(stats, by)
+    place = lambda x: ((x - F.col("start")) / F.col("step")).cast("int")
+    first = F.greatest(place(F.col("middle") - 7 * F.col("b")), F.lit(0))
+    last = F.least(place(F.col("middle") + 7 * F.col("b")) + 1, F.lit(points - 1))
+    near = counts.withColumn("point", F.explode(F.sequence(first, last)))
+    x = F.col("start") + F.col("point") * F.col("step")
+    z = (x - F.col("middle")) / F.col("b")
+    kernel = F.col("count") * F.exp(-z * z / 2) / (F.col("n") * F.col("b") * math.sqrt(2 * math.pi))
+    curve = near.groupBy(by, "point").agg(F.sum(kernel).alias("density"))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return grid.join(curve, [by, "point"], "left").select(
+        by, "point", x.alias("x"), F.coalesce("density", F.lit(0.0)).alias("density")
+    )
+
+
+def density_curves_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each state, a smooth curve of how density is distributed over its county months."""
+    return kernel_densities(panel(spark, data_dir), "state", "microbusiness_density")
+
+
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density curve of 2021 broadband share on a 200-point grid."""
     return kernel_density(read_table(spark, data_dir, "census_wide"), "pct_bb_2021")

@@ -1,5 +1,6 @@
-"""Incremental ingestion of newly revealed actuals with Structured Streaming."""
+"""Streaming jobs: revealed actuals merged into the history, and scored against a standing forecast."""
 
-from panelcast.streaming.revealed import merge_stream_by_key, stream_revealed_actuals
+from panelcast.streaming.revealed import stream_revealed_actuals
+from panelcast.streaming.scores import stream_forecast_scores
 
-__all__ = ["merge_stream_by_key", "stream_revealed_actuals"]
+__all__ = ["stream_forecast_scores", "stream_revealed_actuals"]
