@@ -8,8 +8,8 @@ so a kernel fits all folds of a series in one call.
 ARIMA(1,1,1) is fitted by exact Gaussian maximum likelihood: the differenced series is an
 ARMA(1,1), whose exact one-step innovations and their variances follow a closed recursion
 (Brockwell and Davis, 1991, section 5.2).  The scale is concentrated out, and the likelihood is
-maximised over the stationary and invertible region by a coarse grid followed by shrinking
-grids around the best point, all vectorised over grid points and folds.
+maximised over the stationary and invertible region by a coarse grid and a climb from each of its
+highest peaks, all vectorised over grid points, peaks and folds.
 """
 
 from __future__ import annotations
@@ -36,80 +36,126 @@ _BOUND = 0.9999
 MAX_MOVES = 80
 
 
+def _concentrated(ssq: np.ndarray, det: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each prefix from its scaled squared errors and the product of their variances."""
+    n = np.asarray(ends, dtype=float).reshape(-1, 1)
+    sigma2 = ssq / n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ll = -0.5 * n * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * np.log(det)
+    return np.where(sigma2 > 1e-300, ll, -np.inf)
+
+
 def _arma11_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Concentrated exact log-likelihood of ARMA(1,1) for the prefixes ``z[:e]`` of each ``e`` in ``ends``.
 
-    ``phi`` and ``theta`` have shape ``(len(ends), G)``, one row of grid points per prefix, or
-    ``(1, G)`` for grid points shared by every prefix: the recursion then runs once and each
-    prefix's likelihood is read where the prefix ends.  The result has shape ``(len(ends), G)``.
+    ``phi`` and ``theta`` have shape ``(len(ends), G)``, one row of points per prefix, as has the result.
     """
-    n_f = len(ends)
-    shared = phi.shape[0] == 1
-    zhat = np.zeros_like(phi)
+    zhat, ssq = np.zeros_like(phi), np.zeros_like(phi)
     f = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    ssq = np.zeros_like(phi)
-    slog = np.zeros_like(phi)
-    out_ssq = np.zeros((n_f, phi.shape[1]))
-    out_slog = np.zeros((n_f, phi.shape[1]))
-    th2 = theta * theta
-    end_at = {}
-    for i, e in enumerate(ends):
-        end_at.setdefault(int(e), []).append(i)
+    # Variances fall from at most 4 / (1 - phi^2) towards 1, so their product cannot overflow.
+    det, th2 = np.ones_like(phi), theta * theta
+    out_ssq, out_det = np.zeros_like(phi), np.ones_like(phi)
+    for t in range(int(ends.max())):
+        v = z[t] - zhat
+        scaled = v / f
+        ssq += v * scaled
+        det *= f
+        zhat = phi * z[t] + theta * scaled
+        f = 1.0 + th2 - th2 / f
+        ended = ends == t + 1
+        if ended.any():
+            out_ssq[ended], out_det[ended] = ssq[ended], det[ended]
+    return _concentrated(out_ssq, out_det, ends)
+
+
+# The coarse grid is even in the inverse hyperbolic tangent of both parameters: it gets denser towards
+# the bounds, where the likelihood can have a second peak and forecasts depend on the parameters most.
+_GRID = np.linspace(-4.9, 4.9, 49)
+_grid_variances: list[np.ndarray] = []
+
+
+def _grid_loglik(z: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log-likelihoods of every prefix on the coarse grid, shape ``(len(ends), n, n)``.
+
+    The variances there do not depend on the data, so a worker computes them once for all series.
+    """
+    phi, theta = (a.ravel() for a in np.meshgrid(np.tanh(_GRID), np.tanh(_GRID), indexing="ij"))
+    if not _grid_variances:
+        _grid_variances.append((1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi))
+    while len(_grid_variances) < len(z):
+        _grid_variances.append(1.0 + theta * theta * (1.0 - 1.0 / _grid_variances[-1]))
+    zhat, ssq, det = np.zeros_like(phi), np.zeros_like(phi), np.ones_like(phi)
+    at_end = {}
     for t in range(int(ends.max())):
         v = z[t] - zhat
-        inv_f = 1.0 / f
-        ssq += v * v * inv_f
-        slog += np.log(f)
-        zhat = phi * z[t] + theta * v * inv_f
-        f = 1.0 + th2 - th2 * inv_f
-        for i in end_at.get(t + 1, ()):
-            out_ssq[i] = ssq[0 if shared else i]
-            out_slog[i] = slog[0 if shared else i]
-    n = ends.reshape(n_f, 1).astype(float)
-    sigma2 = out_ssq / n
+        scaled = v / _grid_variances[t]
+        ssq += v * scaled
+        det *= _grid_variances[t]
+        zhat = phi * z[t] + theta * scaled
+        if t + 1 in ends:
+            at_end[t + 1] = ssq.copy(), det.copy()
+    ssq, det = (np.stack([at_end[int(e)][k] for e in ends]) for k in range(2))
+    return _concentrated(ssq, det, ends).reshape(len(ends), len(_GRID), len(_GRID))
+
+
+def _highest_peaks(ll: np.ndarray, n: int) -> np.ndarray:
+    """Flat places of the ``n`` highest points of each grid that no neighbour exceeds, shape ``(len(ll), n)``."""
+    around = np.pad(ll, ((0, 0), (1, 1), (1, 1)), constant_values=-np.inf)
+    size = ll.shape[1]
+    rows = np.maximum(np.maximum(around[:, :-2], around[:, 1:-1]), around[:, 2:])
+    highest = np.maximum(np.maximum(rows[:, :, :size], rows[:, :, 1 : size + 1]), rows[:, :, 2:])
+    peaks = np.where(ll >= highest, ll, -np.inf).reshape(len(ll), -1)
+    return np.argpartition(peaks, -n, axis=1)[:, -n:]
+
+
+# Offsets of a point and its eight neighbours.
+_AROUND = np.array([(i, j) for i in (-1.0, 0.0, 1.0) for j in (-1.0, 0.0, 1.0)])
+
+
+def _towards_peak(ll: np.ndarray) -> np.ndarray:
+    """The way to the peak, in steps, from the values at each point and its neighbours (in ``_AROUND``'s order).
+
+    It is the peak of the parabola through them, at most two steps away, or the highest of them where
+    the parabola has none.
+    """
+    gx, gy = (ll[:, 7] - ll[:, 1]) / 2, (ll[:, 5] - ll[:, 3]) / 2
+    xx, yy = ll[:, 7] + ll[:, 1] - 2 * ll[:, 4], ll[:, 5] + ll[:, 3] - 2 * ll[:, 4]
+    xy = (ll[:, 8] + ll[:, 0] - ll[:, 2] - ll[:, 6]) / 4
+    det = xx * yy - xy * xy
     with np.errstate(divide="ignore", invalid="ignore"):
-        ll = -0.5 * n * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * out_slog
-    return np.where(sigma2 > 1e-300, ll, -np.inf)
+        way = np.stack([(xy * gy - yy * gx) / det, (xy * gx - xx * gy) / det], axis=1)
+        way /= np.maximum(1.0, np.abs(way).max(axis=1) / 2)[:, None]
+    curved = (xx < 0) & (det > 0) & np.isfinite(way).all(axis=1)
+    return np.where(curved[:, None], way, _AROUND[ll.argmax(axis=1)])
 
 
-def fit_arma11(z: np.ndarray, ends: Sequence[int], coarse: int = 50, rounds: int = 9, fine: int = 11) -> np.ndarray:
+def fit_arma11(z: np.ndarray, ends: Sequence[int], peaks: int = 12, rounds: int = 8) -> np.ndarray:
     """Maximum-likelihood ``(phi, theta)`` of ARMA(1,1) without constant for each prefix length.
 
-    Returns an array of shape ``(len(ends), 3)``: phi, theta and the log-likelihood (-inf if
-    the fit failed, for example a constant prefix).
+    Climbs from the ``peaks`` highest peaks of the coarse grid and takes the highest top.  Returns an
+    array of shape ``(len(ends), 3)``: phi, theta and the log-likelihood (-inf if the fit failed, for
+    example a constant prefix).
     """
     ends = np.asarray(ends, dtype=int)
-    n_f = len(ends)
-    # The likelihood can have a second peak close to either bound, so the grid is denser there.
-    ends_of_axis = np.array([0.99, 0.996, 0.9985, 0.9996])
-    axis = np.concatenate([np.linspace(-0.98, 0.98, coarse), ends_of_axis, -ends_of_axis])
-    pg, tg = np.meshgrid(axis, axis, indexing="ij")
-    phi, theta = pg.reshape(1, -1), tg.reshape(1, -1)
-    ll = _arma11_loglik(z, phi, theta, ends)
-    best = ll.argmax(axis=1)
-    rows = np.arange(n_f)
-    bp, bt, bl = phi[0, best], theta[0, best], ll[rows, best]
-    step = axis[1] - axis[0]
-    offs = np.linspace(-1.0, 1.0, fine)
-    op, ot = np.meshgrid(offs, offs, indexing="ij")
-    op, ot = op.ravel(), ot.ravel()
-    step, shrunk = np.full((n_f, 1), step), np.zeros(n_f, dtype=int)
-    for _ in range(MAX_MOVES):
-        if (shrunk >= rounds).all():
-            break
-        phi = np.clip(bp[:, None] + step * op[None, :], -_BOUND, _BOUND)
-        theta = np.clip(bt[:, None] + step * ot[None, :], -_BOUND, _BOUND)
-        ll = _arma11_loglik(z, phi, theta, ends)
-        best = ll.argmax(axis=1)
-        better = ll[rows, best] > bl
-        bp = np.where(better, phi[rows, best], bp)
-        bt = np.where(better, theta[rows, best], bt)
-        bl = np.where(better, ll[rows, best], bl)
-        # A best point on the window's edge moves the window; only one inside narrows it.
-        inside = ~better | ((np.abs(op[best]) < 1) & (np.abs(ot[best]) < 1))
-        step = np.where(inside[:, None], step * 2.0 / (fine - 1), step)
-        shrunk += inside
-    return np.stack([bp, bt, bl], axis=1)
+    grid = _grid_loglik(z, ends)
+    place = _highest_peaks(grid, peaks).ravel()
+    at = _GRID[np.stack(np.divmod(place, len(_GRID)), axis=1)]
+    each, rows, edge = np.repeat(ends, peaks), np.arange(len(place)), np.arctanh(_BOUND)
+    step = np.full((len(rows), 1), (_GRID[1] - _GRID[0]) / 2)
+    best, top = np.full(len(rows), -np.inf), at.copy()
+    for _ in range(rounds):
+        near = np.clip(at[:, None] + step[:, None] * _AROUND, -edge, edge)
+        ll = _arma11_loglik(z, np.tanh(near[..., 0]), np.tanh(near[..., 1]), each)
+        highest = ll.argmax(axis=1)
+        better = ll[rows, highest] > best
+        top[better], best[better] = near[rows, highest][better], ll[rows, highest][better]
+        with np.errstate(invalid="ignore"):
+            way = _towards_peak(ll)
+        # A jump that led down goes back to the highest point so far.
+        at = np.clip(np.where(better[:, None], at + step * way, top), -edge, edge)
+        step = np.where((better & (np.abs(way).max(axis=1) > 1))[:, None], step, step * 0.4)
+    chosen = best.reshape(-1, peaks).argmax(axis=1) + np.arange(len(ends)) * peaks
+    return np.column_stack([np.tanh(top[chosen]), best[chosen]])
 
 
 def arma11_forecast(z: np.ndarray, phi: float, theta: float, steps: int) -> np.ndarray:
