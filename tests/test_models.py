@@ -94,6 +94,15 @@ def test_short_or_constant_series_fall_back_to_the_last_value():
     assert flat[0][1] == "last_value" and flat[0][0][0] == 2.0
 
 
+def test_arma_fit_finds_the_highest_of_several_peaks():
+    axis = np.tanh(np.linspace(-4.9, 4.9, 250))
+    phi, theta = (a.reshape(1, -1) for a in np.meshgrid(axis, axis))
+    for seed in range(12):
+        z = np.random.default_rng(seed).normal(size=25)
+        best = lm._arma11_loglik(z, phi, theta, np.array([25])).max()
+        assert lm.fit_arma11(z, [25])[0, 2] > best - 1e-4
+
+
 def test_arima_of_a_random_walk_forecasts_near_the_last_value():
     y = np.cumsum(simulate_arma11(0.0, 0.0, 60, seed=2)) + 50
     (pred, status), = lm.arima111(y, [60], [np.array([1, 2, 3])])
