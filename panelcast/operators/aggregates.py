@@ -1,15 +1,15 @@
 """Grouped statistics.  Every aggregate here is algebraic or a mergeable sketch, so Spark combines
 partial results map-side and a hot group never lands whole on one task; exact medians, which no
-mergeable aggregate gives, come from one distributed sort and a rank lookup."""
+mergeable aggregate gives, come from running counts over one distributed sort of the distinct values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.windows import global_rank
+from panelcast.session import stored
 
 
 def rollup_stats(
@@ -85,25 +85,43 @@ def approx_quantiles(
     return out.select(*by, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def exact_medians(df: DataFrame, by: str, value: str, name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``by`` group: the middle value, or the mean of the two middle ones.
+def running_counts(df: DataFrame, by: str, value: str, sides: dict[str, Column]) -> DataFrame:
+    """One row per ``by`` group and distinct non-null value, in numbers of rows: for each side (a name and
+    its condition), ``<side>_upto``, those with this value or a smaller one, and ``<side>_all``.
 
-    No group is gathered into one task.  The non-null values get their rank in one global sort
-    (:func:`panelcast.operators.windows.global_rank`).  A group's rows are contiguous in that
-    order, so its middle ranks follow from its first rank and its count, and the middle rows are
-    found by joining on the rank, a unique key that cannot skew.  Groups without values are absent.
+    Equal values are counted before anything is sorted.  One global sort then spreads the distinct
+    values, even of one huge group, over many tasks; each adds up its own range, and the sums of the
+    ranges before it, one row per range and group, complete the totals.
     """
-    ranked = global_rank(df.select(by, value).where(F.col(value).isNotNull()), [by, value])
-    groups = ranked.groupBy(by).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_count"))
-    middle = groups.select(
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    (F.col("_first") + F.floor((F.col("_count") - 1) / 2)).cast("long"),
-                    (F.col("_first") + F.floor(F.col("_count") / 2)).cast("long"),
-                )
-            )
-        ).alias("_rank")
+    counted = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(*(F.count_if(c).alias(s) for s, c in sides.items()))
+    ranges = stored(counted.orderBy(by, value).withColumn("_range", F.spark_partition_id()), "running-counts")
+    group = Window.partitionBy(by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(by, "_range").agg(*(F.sum(s).alias(s) for s in sides)).select(
+        F.col(by).alias("_by"), F.col("_range").alias("_place"),
+        *(F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in sides),
+        *(F.sum(s).over(group).alias(f"{s}_all") for s in sides),
     )
-    picked = ranked.join(middle, "_rank")
-    return picked.groupBy(by).agg(F.avg(value).alias(name))
+    within = Window.partitionBy(by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranges.withColumns({f"{s}_within": F.sum(s).over(within) for s in sides})
+    joined = summed.join(sums, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_range") == F.col("_place")))
+    upto = [(F.col(f"{s}_within") + F.col(f"{s}_before")).alias(f"{s}_upto") for s in sides]
+    return joined.select(by, value, *upto, *(f"{s}_all" for s in sides))
+
+
+def median_of(value: str, side: str) -> Column:
+    """Aggregate over :func:`running_counts`: a side's middle value, or the mean of its two middle ones."""
+    twice, rows = 2 * F.col(f"{side}_upto"), F.col(f"{side}_all")
+    return (F.min(F.when(twice >= rows, F.col(value))) + F.min(F.when(twice > rows, F.col(value)))) / 2
+
+
+def distance_of(side: str, other: str) -> Column:
+    """Aggregate over :func:`running_counts`: the greatest difference between two sides' shares of values
+    up to any point, from 0 for equal distributions to 1 for separate ones; null if a side is empty."""
+    share = lambda s: F.try_divide(F.col(f"{s}_upto"), F.col(f"{s}_all"))
+    return F.max(F.abs(share(side) - share(other)))
+
+
+def exact_medians(df: DataFrame, by: str, value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``by`` group; groups without values are absent."""
+    return running_counts(df, by, value, {"rows": F.lit(True)}).groupBy(by).agg(median_of(value, "rows").alias(name))

@@ -8,8 +8,9 @@ co-located and plans no further exchange.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.sources.tables import read_actuals
@@ -135,3 +136,39 @@ def extend_with_future(
     """Appends each series' ``n`` latest future rows, with null measures, to the history."""
     tail = tail_per_key(future, n, spec).drop("rank")
     return history.unionByName(tail, allowMissingColumns=True)
+
+
+def fill_from_delivery(
+    panel: DataFrame,
+    other: DataFrame,
+    measures: Sequence[str],
+    labels: Sequence[str],
+    sources: tuple[str, str],
+    spec: PanelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Completes a panel from a second delivery of its measures, without touching what it has.
+
+    One row per series and period that has a panel row or a value in ``other``; repeated rows count
+    once.  Each measure is the panel's, or where that is null the other's, and ``<measure>_source``
+    names the delivery (null if both lack it).  Panel rows keep their labels.  An added row takes its
+    series' first non-null panel labels, or those of ``other`` for a series that the panel lacks.
+    Both deliveries are stacked and shuffled once, by series.
+    """
+    by = [*spec.keys, spec.time]
+    ours = panel.select(*by, F.struct(spec.row_id, *labels, *measures).alias("_ours"))
+    filled = reduce(Column.__or__, (F.col(m).isNotNull() for m in measures))
+    theirs = other.where(filled).select(*by, F.struct(*labels, *measures).alias("_theirs"))
+    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    both = ours.unionByName(theirs, allowMissingColumns=True).repartition(parts, *spec.keys)
+    rows = both.groupBy(*by).agg(F.max("_ours").alias("_ours"), F.max("_theirs").alias("_theirs"))
+    series = Window.partitionBy(*spec.keys).orderBy(spec.time).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = {f"_{c}": F.first(f"_ours.{c}", ignorenulls=True).over(series) for c in labels}
+    ours, theirs = F.col("_ours"), F.col("_theirs")
+    source = lambda m: F.when(ours[m].isNotNull(), sources[0]).when(theirs[m].isNotNull(), sources[1])
+    return rows.withColumns(known).select(
+        F.coalesce(ours[spec.row_id], F.concat_ws("_", *by)).alias(spec.row_id),
+        *by,
+        *(F.when(ours.isNotNull(), ours[c]).otherwise(F.coalesce(f"_{c}", theirs[c])).alias(c) for c in labels),
+        *(F.coalesce(ours[m], theirs[m]).alias(m) for m in measures),
+        *(source(m).alias(f"{m}_source") for m in measures),
+    )

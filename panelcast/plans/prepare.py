@@ -143,6 +143,22 @@ def reconcile_density_deliveries(spark: SparkSession, data_dir: str, tolerance:
     return joined.select(*by, "issue", "panel_active", "wide_active", "panel_density", "wide_density")
 
 
+def repair_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county-month history completed from the wide delivery of the same measures; written as a table.
+
+    Null measures and missing months are filled, never recomputed, and every value names its delivery.
+    """
+    wide = read_table(spark, data_dir, "county_density_wide")
+    wide = rs.wide_to_panel(
+        wide, ["cfips", "county", "state"], ["md", "active"], MONTHS_START, MONTHS_END, names=["microbusiness_density", "active"]
+    )
+    out = pn.fill_from_delivery(
+        append_revealed(spark, data_dir), wide, ["microbusiness_density", "active"], ["county", "state"], ("panel", "wide")
+    )
+    out = out.withColumnRenamed("microbusiness_density_source", "density_source")
+    return _write(spark, data_dir, out.select(*PANEL_COLUMNS, "density_source", "active_source"), "repaired_panel")
+
+
 def county_commerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly county commerce ranks and 2020 population for panel counties (not written)."""
     wide = jn.restrict_to_keys(read_table(spark, data_dir, "county_commerce_wide"), _actuals_keys(spark, data_dir))

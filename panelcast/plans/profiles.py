@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import months_between_starts
 from panelcast.operators import folds as fo
 from panelcast.operators import reshape as rs
-from panelcast.operators.aggregates import approx_quantiles, exact_medians, value_counts
+from panelcast.operators.aggregates import approx_quantiles, distance_of, exact_medians, median_of, running_counts, value_counts
 from panelcast.operators.joins import join_annual
 from panelcast.operators.panel import filter_period
 from panelcast.plans import backtests as bt
+from panelcast.plans.features import feature_frame
 from panelcast.plans.inputs import panel, population
+from panelcast.plans.models import GBT_FEATURES
+from panelcast.session import output_path, stored
+from panelcast.sources.files import sink_parquet
 from panelcast.sources.tables import read_actuals, read_table
 
 
@@ -133,6 +137,38 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(values, cols)
 
 
+LEARNED_UNTIL = dt.date(2022, 10, 1)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, learned_until: dt.date = LEARNED_UNTIL) -> DataFrame:
+    """Every tree-model feature compared between the months learned from and the later ones; written.
+
+    Per side: rows with and without a value, mean, exact median, sample std, least and greatest value.
+    ``distance`` is the greatest gap between the two cumulative distributions.
+    """
+    features = [f for f in GBT_FEATURES if f != "cfips"]
+    late = F.col("first_day_of_month") > F.lit(learned_until)
+    rows = feature_frame(spark, data_dir).select(late.alias("late"), *(F.col(f).cast("double").alias(f) for f in features))
+    long = stored(rows, "drift-features").unpivot(["late"], features, "feature", "value")
+    sides = {"train": ~F.col("late"), "test": F.col("late")}
+    stats, medians = [], []
+    for side, inside in sides.items():
+        value = F.when(inside, F.col("value"))
+        stats += [
+            F.count(value).alias(f"{side}_n"), F.count_if(inside & F.col("value").isNull()).alias(f"{side}_nulls"),
+            F.avg(value).alias(f"{side}_mean"), F.stddev_samp(value).alias(f"{side}_std"),
+            F.min(value).alias(f"{side}_min"), F.max(value).alias(f"{side}_max"),
+        ]
+        medians.append(median_of("value", side).alias(f"{side}_median"))
+    counts = running_counts(long, "feature", "value", sides)
+    compared = counts.groupBy("feature").agg(*medians, distance_of("train", "test").alias("distance"))
+    columns = [f"{side}_{s}" for side in sides for s in ("n", "nulls", "mean", "median", "std", "min", "max")]
+    out = long.groupBy("feature").agg(*stats).join(compared, "feature", "left").select("feature", *columns, "distance")
+    path = output_path(spark, data_dir, "feature_drift")
+    sink_parquet(out, path)
+    return spark.read.parquet(path)
+
+
 def approx_density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of density across counties per month, each within 1/10000 of rank from exact."""
     return approx_quantiles(
