@@ -14,126 +14,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.byte_contexts import SYMBOLS, ContextTable, count_contexts, learn_table
 from panelcast.llm.textblocks import LOWER, text_blocks
 from panelcast.session import table_path
 
-# Bytes fold into 64 symbols, which bounds the tables: 26 letters, everything else in ASCII,
-# 32 continuation bytes and five groups of lead bytes.
-ORDER = 2
-SYMBOLS = 64
-SIZE = SYMBOLS ** (ORDER + 1)
 
+def code_lengths(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Bits that each byte costs after each context, a row per context.
 
-def _fold() -> np.ndarray:
-    fold = np.zeros(256, np.uint32)
-    fold[97:123] = np.arange(1, 27)
-    fold[128:192] = 27 + np.arange(64) % 32
-    fold[192:256] = 63
-    fold[[0xC3, 0xC4, 0xC5, 0xCE]] = [59, 60, 60, 61]
-    fold[[0xD0, 0xD1]] = 62
-    return fold[LOWER]
-
-
-_FOLD = _fold()
-
-
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Code of each byte's symbol with the ORDER symbols before it, spaces before a text's start."""
-    symbols = _FOLD[data]
-    codes = symbols.copy()
-    filled = bounds[:-1][bounds[:-1] < bounds[1:]]
-    for back in range(1, ORDER + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[back:] = symbols[:-back]
-        for k in range(back):
-            before[np.minimum(filled + k, len(data) - 1)] = 0
-        codes |= before << np.uint32(6 * back)
-    return codes
-
-
-def count_contexts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every byte context per ``lang`` over all texts: (lang, code, n)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            names = batch.column(1).to_numpy(zero_copy_only=False).astype(str)
-            for lo, hi, data, bounds in text_blocks(batch.column(0)):
-                codes, sizes = _contexts(data, bounds), np.diff(bounds)
-                for name in np.unique(names[lo:hi]):
-                    own = codes[np.repeat(names[lo:hi] == name, sizes)]
-                    totals[name] = totals.get(name, 0) + np.bincount(own, minlength=SIZE)
-        for name, total in totals.items():
-            code = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(code), pa.string()), pa.array(code.astype(np.int32)), pa.array(total[code])],
-                ["lang", "code", "n"],
-            )
-
-    rows = docs.where("lang is not null and text is not null").select("text", "lang")
-    return rows.mapInArrow(count, "lang string, code int, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits that each symbol costs after each context under frozen ``counts``.
-
-    A context that saw the symbol n times among N, with K distinct symbols, codes it with n/(N+K);
-    otherwise an escape of K/(N+K) leads to the next shorter context, and last to an even chance.
+    A context that saw the byte n times among N, with K distinct bytes, codes it with n/(N+K);
+    otherwise an escape of K/(N+K) leads to the next shorter context, whose bits are ``shorter``.
     """
-    bits = np.full((1, SYMBOLS), np.log2(SYMBOLS))
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0).astype(float)
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(bits, (len(seen) // len(bits), 1))
-        escape = np.log2(np.maximum(total + kinds, 1)) - np.log2(np.maximum(kinds, 1))
-        own = np.log2(np.maximum(total + kinds, 1)) - np.log2(np.maximum(seen, 1))
-        bits = np.where(seen > 0, own, shorter + escape)
-    return bits.ravel()
+    total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
+    whole = np.log2(np.maximum(total + kinds, 1))
+    return np.where(seen > 0, whole - np.log2(np.maximum(seen, 1)), shorter + whole - np.log2(np.maximum(kinds, 1)))
 
 
-def train_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Language names in order, and the table of code lengths with a column per language.
-
-    The rows gathered are bounded by the number of languages times SIZE, whatever the corpus size.
-    """
-    totals: dict[str, np.ndarray] = {}
-    for row in count_contexts(docs).toLocalIterator():
-        totals.setdefault(row["lang"], np.zeros(SIZE, np.int64))[row["code"]] = row["n"]
-    names = sorted(totals)
-    return names, np.column_stack([code_lengths(totals[n]) for n in names]) if names else np.zeros((SIZE, 0))
+def train_languages(docs: DataFrame) -> ContextTable:
+    """Code lengths of every byte context in each non-null ``lang``, over all texts."""
+    return learn_table(count_contexts(docs, "text", "lang"), np.log2(SYMBOLS), code_lengths)
 
 
 def _has_letter(data: np.ndarray) -> bool:
     return any(c.isalpha() for c in data.tobytes().decode("utf-8", "replace"))
 
 
-def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray, key: str = "doc_id") -> DataFrame:
+def identify_languages(docs: DataFrame, table: ContextTable, key: str = "doc_id") -> DataFrame:
     """One row per input row: key, ``lang_pred`` and ``score``, its share among the languages.
 
     Texts that are null or have no letter are ``und`` with score 0, and so is every text if no
     language was learned.  Ties go to the first name.  Repeated rows are judged each on their own;
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((np.array([*names, "und"]), table.astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, bits = shared.value
+        table = shared.value
+        labels = np.array([*table.names, "und"])
         for batch in batches:
             best, score = [], []
             for _, _, data, bounds in text_blocks(batch.column(1)):
-                codes, n = _contexts(data, bounds), len(bounds) - 1
+                n = len(bounds) - 1
                 plain = np.concatenate([[0], np.cumsum((LOWER[data] >= 97) & (LOWER[data] <= 122))])
                 letters = plain[bounds[1:]] > plain[bounds[:-1]]
                 for i in np.flatnonzero(~letters & (np.diff(bounds) > 0)):
                     letters[i] = _has_letter(data[bounds[i] : bounds[i + 1]])
-                if bits.shape[1] == 0:
-                    letters[:] = False
+                if not table.names:
                     best.append(np.zeros(n, np.int64)), score.append(np.zeros(n))
                     continue
-                cost = np.zeros((n, bits.shape[1]))
-                for k in range(bits.shape[1]):
-                    total = np.concatenate([[0.0], np.cumsum(bits[:, k][codes], dtype=float)])
-                    cost[:, k] = total[bounds[1:]] - total[bounds[:-1]]
+                cost = table.sums(data, bounds)
                 least = cost.min(axis=1, keepdims=True)
                 share = 1 / np.exp2(np.maximum(least - cost, -1000)).sum(axis=1)
                 best.append(np.where(letters, cost.argmin(axis=1), len(labels) - 1))
@@ -153,5 +82,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicts every document's language; a fifth of the documents is held out of training."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    names, table = train_languages(docs.where(~held_out))
-    return identify_languages(docs, names, table).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    table = train_languages(docs.where(~held_out))
+    return identify_languages(docs, table).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

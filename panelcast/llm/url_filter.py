@@ -15,27 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.textblocks import LOWER, text_blocks
+from panelcast.llm.byte_contexts import SYMBOLS, ContextTable, count_contexts, learn_table
+from panelcast.llm.textblocks import text_blocks
 from panelcast.session import stored, table_path
 
-# Characters fold into 32 symbols, so a table over all contexts of ORDER symbols has a fixed size:
-# a to z, any digit, slash, dot, dash, query marks, and all the rest.
-ORDER = 3
-SYMBOLS = 32
-SIZE = SYMBOLS ** (ORDER + 1)
-
-
-def _fold() -> np.ndarray:
-    fold = np.full(256, 31, np.uint32)
-    fold[97:123] = np.arange(26)
-    fold[48:58] = 26
-    for symbol, characters in ((27, b"/"), (28, b"."), (29, b"-_"), (30, b"?&=#;")):
-        fold[list(characters)] = symbol
-    return fold[LOWER]
-
-
-_FOLD = _fold()
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -70,69 +53,32 @@ def longest_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return F.coalesce(*fits)
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Code of each character with the ORDER symbols before it; a text begins after 'other' symbols."""
-    symbols = _FOLD[data]
-    codes = symbols.copy()
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    for back in range(1, ORDER + 1):
-        before = np.full(len(data), 31, np.uint32)
-        before[back:] = symbols[:-back]
-        before[place < back] = 31
-        codes |= before << np.uint32(5 * back)
-    return codes
+def log_likelihoods(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Log probability of every byte after every context, a row per context.
 
-
-def count_contexts(urls: DataFrame) -> DataFrame:
-    """Occurrences of each character context over all URLs, per ``allowed``; SIZE contexts at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SIZE), np.int64)
-        for batch in batches:
-            allowed = np.asarray(batch.column(1).to_pylist(), bool)
-            for lo, hi, data, bounds in text_blocks(batch.column(0)):
-                codes, side = _contexts(data, bounds), np.repeat(allowed[lo:hi], np.diff(bounds))
-                for k in (0, 1):
-                    total[k] += np.bincount(codes[side == k], minlength=SIZE)
-        side, code = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(side == 1), pa.array(code.astype(np.int32)), pa.array(total[side, code])], ["allowed", "code", "n"]
-        )
-
-    counted = urls.select("url", "allowed").mapInArrow(count, "allowed boolean, code int, n bigint")
-    return counted.groupBy("allowed", "code").agg(F.sum("n").alias("n"))
-
-
-def log_likelihoods(counts: np.ndarray) -> np.ndarray:
-    """Log probability of every symbol after every context, from the context counts.
-
-    Witten-Bell smoothing blends each order with the next shorter one: the more distinct symbols
-    followed a context, the more weight the shorter context gets.  Order zero blends with an even
-    chance for all symbols.
+    Witten-Bell smoothing blends a context's counts with the next shorter context, whose log
+    probabilities are ``shorter``: the more distinct bytes followed it, the more the shorter one weighs.
     """
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0).astype(float)
-        kinds = (seen > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(chance, (len(seen) // len(chance), 1))
-        total = seen.sum(axis=1, keepdims=True)
-        chance = np.where(total > 0, (seen + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
-    return np.log(chance).ravel()
+    total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
+    blended = (seen + kinds * np.exp(shorter)) / np.maximum(total + kinds, 1)
+    return np.where(total > 0, np.log(np.where(total > 0, blended, 1.0)), shorter)
 
 
-def likelihood_ratio(urls: DataFrame, weights: np.ndarray, key: str) -> DataFrame:
-    """Adds ``ratio``: mean over a URL's characters of log P(allowed) - log P(blocked); 0 if empty."""
-    shared = urls.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+def likelihood_ratio(urls: DataFrame, table: ContextTable, key: str) -> DataFrame:
+    """Adds ``ratio``: mean over a URL's bytes of log P(allowed) - log P(blocked); 0 if empty.
+
+    It is 0 for all URLs if ``table`` does not know both sides.
+    """
+    shared = urls.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = shared.value.names
         for batch in batches:
-            ratios = [
-                (lambda total: total[bounds[1:]] - total[bounds[:-1]])(
-                    np.concatenate([[0.0], np.cumsum(shared.value[_contexts(data, bounds)], dtype=float)])
-                )
-                / np.maximum(np.diff(bounds), 1)
-                for _, _, data, bounds in text_blocks(batch.column(1))
-            ]
+            ratios = []
+            for _, _, data, bounds in text_blocks(batch.column(1)):
+                sums = shared.value.sums(data, bounds)
+                gap = sums[:, sides.index("allow")] - sums[:, sides.index("block")] if len(sides) == 2 else np.zeros(len(sums))
+                ratios.append(gap / np.maximum(np.diff(bounds), 1))
             if ratios:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(ratios))], [key, "ratio"])
 
@@ -167,19 +113,16 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id") ->
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     parsed = pages.select(key, "url").withColumns({"host": host, "path": path})
     ruled = stored(parsed.withColumn("fit", longest_rule(rules, F.col("host"), F.col("path"))), "ruled-urls")
-    labelled = ruled.where("fit is not null").select("url", (F.col("fit.action") == "allow").alias("allowed"))
+    labelled = ruled.where("fit is not null").select("url", F.col("fit.action").alias("action"))
     kept_out = F.pmod(F.xxhash64("url"), F.lit(8)) == 0
-    counts = np.zeros((2, SIZE), np.int64)
-    for row in count_contexts(labelled.where(~kept_out)).toLocalIterator():
-        counts[int(row["allowed"]), row["code"]] = row["n"]
-    if counts.sum(axis=1).all():
-        weights = log_likelihoods(counts[1]) - log_likelihoods(counts[0])
-        threshold = calibrate(likelihood_ratio(labelled.where(kept_out), weights, "allowed"))
-    else:
-        weights, threshold = np.zeros(SIZE), 0.0
+    table = learn_table(count_contexts(labelled.where(~kept_out), "url", "action"), -np.log(SYMBOLS), log_likelihoods)
+    threshold = 0.0
+    if len(table.names) == 2:
+        known = labelled.where(kept_out).select("url", (F.col("action") == "allow").alias("allowed"))
+        threshold = calibrate(likelihood_ratio(known, table, "allowed"))
     source = ruled.select(F.struct(key, "host", "path", "fit").alias("row"), "url")
     verdict = F.coalesce(F.col("row.fit.action"), F.when(F.col("ratio") >= threshold, "allow").otherwise("block"))
-    return likelihood_ratio(source, weights, "row").select(
+    return likelihood_ratio(source, table, "row").select(
         f"row.{key}", "row.host", "row.path", F.col("row.fit.pattern").alias("rule"), verdict.alias("verdict"), "ratio"
     )
 

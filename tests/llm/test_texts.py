@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import chat_format, decontamination, language_id, quality_classifier, quality_votes, secret_scan, url_filter
+from panelcast.llm.byte_contexts import count_contexts
 
 ODD = [None, "", " \n\t", "x", "é" * 40, "a b " * 4000, "one two three", "one two three"]
 
@@ -57,9 +59,9 @@ def test_odd_rows_get_defined_results(spark, odd_docs):
     assert quality_classifier.score_quality(odd_docs, model).where("score between 0 and 1").count() == n
     assert secret_scan.scan_secrets(odd_docs).where("size(secrets) = 0").count() == n
     assert secret_scan.mask_secrets(odd_docs).exceptAll(odd_docs).count() == 0
-    languages = language_id.identify_languages(odd_docs, *language_id.train_languages(odd_docs.withColumn("lang", F.lit("xx"))))
+    languages = language_id.identify_languages(odd_docs, language_id.train_languages(odd_docs.withColumn("lang", F.lit("xx"))))
     assert languages.where("lang_pred = 'und'").count() == 3 and languages.count() == n
-    untrained = language_id.identify_languages(odd_docs, *language_id.train_languages(odd_docs.withColumn("lang", F.lit(None).cast("string"))))
+    untrained = language_id.identify_languages(odd_docs, language_id.train_languages(odd_docs.withColumn("lang", F.lit(None).cast("string"))))
     assert {r.lang_pred for r in untrained.collect()} == {"und"}
 
 
@@ -69,15 +71,39 @@ def test_languages_of_held_out_texts(spark):
     parts = {"aa": ["the", "ing", "wh"], "bb": ["öß", "sch", "ung"]}
     docs = [(i, speak(parts[k]), k) for i, k in enumerate(["aa", "bb"] * 40)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
-    found = language_id.identify_languages(docs.where("doc_id >= 60"), *language_id.train_languages(docs.where("doc_id < 60")))
+    found = language_id.identify_languages(docs.where("doc_id >= 60"), language_id.train_languages(docs.where("doc_id < 60")))
     assert found.join(docs, "doc_id").where("lang != lang_pred").count() == 0
 
 
-def test_code_lengths_are_those_of_a_proper_code():
-    counts = np.zeros(language_id.SIZE, np.int64)
-    counts[np.random.default_rng(0).integers(0, language_id.SIZE, 5000)] += 3
-    bits = language_id.code_lengths(counts).reshape(-1, language_id.SYMBOLS)
-    assert (np.exp2(-bits).sum(axis=1) <= 1 + 1e-9).all()
+def test_languages_that_differ_in_two_letters(spark):
+    rng = random.Random(8)
+    shared = "абвгдежзклмнопрстуфхцчшюя"
+    # One alphabet has і and ї where the other has и and ы; the four share their bytes with other letters.
+    speak = lambda own: " ".join("".join(rng.choice(shared + own * 4) for _ in range(6)) for _ in range(8))
+    docs = [(i, speak(own), name) for i in range(60) for name, own in [("uk", "ії"), ("ru", "иы")]]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    table = language_id.train_languages(docs.where("doc_id < 40"))
+    found = language_id.identify_languages(docs.where("doc_id >= 40").withColumn("key", F.struct("doc_id", "lang")), table, "key")
+    assert found.where("key.lang != lang_pred").count() == 0 and found.count() == 40
+
+
+def test_context_counts_and_sums_equal_a_plain_loop(spark):
+    texts = [("Añ ab", "x"), ("", "x"), ("ab", "y"), (None, "y"), ("ab", None), ("b", "y")]
+    counts = count_contexts(spark.createDataFrame(texts, "text string, c string"), "text", "c")
+    wanted = Counter()
+    for text, name in texts:
+        if text and name:
+            data = b"  " + text.replace("A", "a").encode()
+            wanted.update((name, int.from_bytes(data[i - 2 : i + 1], "big")) for i in range(2, len(data)))
+    assert {(r.by, r.code): r.n for r in counts.collect()} == wanted
+
+
+def test_chances_after_a_context_add_up_to_one_at_most():
+    seen = np.random.default_rng(0).poisson(0.3, (50, 256)) * 3
+    seen[7] = 0
+    coded = np.exp2(-language_id.code_lengths(seen, np.full((50, 256), 8.0))).sum(axis=1)
+    smoothed = np.exp(url_filter.log_likelihoods(seen, np.full((50, 256), -np.log(256)))).sum(axis=1)
+    assert (coded <= 1 + 1e-9).all() and np.allclose(smoothed, 1)
 
 
 def test_classifier_separates_held_out_texts():
@@ -176,3 +202,11 @@ def test_urls_follow_the_longest_rule_and_then_the_models(spark):
     assert (got[82].host, got[82].path, got[83].host, got[80].path) == ("", "", "", "")
     assert (got[84].host, got[84].path, got[84].rule) == ("www.example.com", "/en/a", "www.example.com/en/")
     assert (got[85].rule, got[85].verdict) == ("example.com/en/", "block")
+
+
+def test_odd_url_tables(spark):
+    url = "http://a.com/x"
+    pages = spark.createDataFrame([(1, url, "r"), (1, url, "r"), (2, None, "r")], "page_id long, url string, ratio string")
+    judged = url_filter.judge_urls(pages, url_filter.RULES).collect()
+    assert sorted((r.page_id, r.verdict, r.ratio) for r in judged) == [(1, "allow", 0.0), (1, "allow", 0.0), (2, "allow", 0.0)]
+    assert url_filter.judge_urls(pages.limit(0), url_filter.RULES).count() == 0
