@@ -99,20 +99,21 @@ def read_turns(formatted: Column, template: ChatTemplate = TEMPLATE) -> Column:
     return F.flatten(F.transform(F.slice(blocks, 1, F.size(blocks) - 1), of_block))
 
 
-def learned_text(formatted: Column, mask: Column) -> Column:
-    """Reads all text under the loss mask, unescaped, with nothing between its runs."""
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(
-        mask,
-        start,
-        lambda a, run: F.struct(
-            (a["at"] + run["chars"]).alias("at"),
-            F.when(run["learned"], F.concat(a["text"], unescape_controls(F.substr(formatted, a["at"], run["chars"]))))
-            .otherwise(a["text"])
-            .alias("text"),
-        ),
-        lambda a: a["text"],
-    )
+def learned_text(formatted: Column, mask: Column, template: ChatTemplate = TEMPLATE) -> Column:
+    """Reads all text under the loss mask, unescaped, with nothing between its runs.
+
+    The conversation is split at its marks once, so the time grows with its length only.  Runs of the
+    mask are marks and texts in turn.
+    """
+    opened = rf"\Q{template.open}\E.*?\Q{template.says}\E"
+    marks = rf"(?s)(?:\Q{template.close}\E)?{opened}|\Q{template.also}\E|\Q{template.close}\E"
+    texts = F.split(formatted, marks, -1)
+
+    def under_mask(text: Column, i: Column) -> Column:
+        run = F.get(mask, 2 * i + 1)
+        return F.when(run["learned"], unescape_controls(F.substr(text, F.lit(1), run["chars"]))).otherwise("")
+
+    return F.array_join(F.transform(F.slice(texts, F.lit(2), F.size(texts) - 2), under_mask), "")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

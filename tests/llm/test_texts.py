@@ -210,3 +210,13 @@ def test_odd_url_tables(spark):
     judged = url_filter.judge_urls(pages, url_filter.RULES).collect()
     assert sorted((r.page_id, r.verdict, r.ratio) for r in judged) == [(1, "allow", 0.0), (1, "allow", 0.0), (2, "allow", 0.0)]
     assert url_filter.judge_urls(pages.limit(0), url_filter.RULES).count() == 0
+
+
+def test_long_repeated_and_missing_chats(spark):
+    schema = "conv_id long, turn long, role string, text string, formatted string"
+    said = [(1, i, ["user", "assistant"][i % 2], f"{i} <|end|>\n é", "x") for i in range(3000)]
+    tied = [(2, 1, "assistant", "b", "x"), (2, 1, "assistant", "a", "x"), (2, 1, "assistant", "a", "x")]  # made-up turns
+    chats = chat_format.format_chats(spark.createDataFrame(said + tied, schema))
+    learned = {r[0]: r[1] for r in chats.select("conv_id", chat_format.learned_text(F.col("formatted"), F.col("mask"))).collect()}
+    assert learned == {1: "".join(t for _, i, _, t, _ in said if i % 2), 2: "aab"}
+    assert chat_format.chat_digests(spark.createDataFrame([], schema)).count() == 0
