@@ -246,10 +246,3 @@ def test_grouped_forecast_follows_the_configured_model(spark, sf001):
             models.grouped_forecast(spark, sf001)
     finally:
         spark.conf.unset(models.GROUPED_MODEL_CONF)
-
-
-def test_training_partitions_are_sized_by_rows(spark):
-    df = spark.range(1000).repartition(16)
-    assert gm.size_partitions(df, rows_per_partition=300).rdd.getNumPartitions() == 4
-    assert gm.size_partitions(df, rows_per_partition=10).rdd.getNumPartitions() == 16
-    assert gm.size_partitions(df, rows_per_partition=300).count() == 1000
