@@ -49,3 +49,8 @@ def test_backtest_shuffles_the_panel_only_once_by_county(spark, sf001):
     assert all("hashpartitioning(fold" in line for line in exchanges if line not in by_county)
     joins = [line for line in plan.splitlines() if "Join" in line and "cfips" in line]
     assert joins == []
+
+
+def test_feature_table_never_broadcasts_what_grows_with_the_counties(spark, sf001):
+    plan = executed_plan(features.feature_frame(spark, sf001))
+    assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "cfips" in line] == []
