@@ -8,7 +8,8 @@ strings are compared only where different runs share a mark, which is at the end
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.textblocks import span_hashes, text_blocks, windows
-from panelcast.session import stored, table_path
+from panelcast.session import passing_tables, stored, table_path
 
 LENGTH = 50
 GRAM = 24
 # A run has at most as many strings as a long has bits; ``place`` is its start times this, plus its strings less one.
 RUN = 64
+# Runs are shuffled in so many shares, one after the other, so that only one share's shuffle files are on disk.
+SHARES = 2
+
+
+def _share(rows: DataFrame, share: int) -> DataFrame:
+    """The rows of every SHARES-th mark."""
+    return rows.where(F.pmod(F.shiftright("mark", 16), F.lit(SHARES)) == share)
 
 
 def _runs(texts: DataFrame, kind: str) -> DataFrame:
@@ -95,28 +103,48 @@ def _differ(rows: DataFrame, by: list[str], value: str, *kept: Column) -> DataFr
     return groups.where("low < high").select(*by, *kept)
 
 
+def _repeated_runs(texts: DataFrame, kind: str, store: Callable[[DataFrame, str], DataFrame]) -> list[DataFrame]:
+    """Key, hash and place of every run that repeats an earlier document, and which strings go, as bits; by share."""
+    runs = _runs(texts, kind)
+    with passing_tables() as keep:
+        # Tables with one row a key are hashed where they are joined, so that the long side needs no sort.
+        with passing_tables() as keep_briefly:
+            marks = keep_briefly(_differ(runs, ["mark"], "key"), "shared-marks")
+            shared = lambda k: _share(runs, k).join(_share(marks, k).hint("shuffle_hash"), "mark")
+            runs = reduce(DataFrame.unionByName, [keep(shared(k), "shared-runs") for k in range(SHARES)])
+        firsts = runs.groupBy("mark", "run").agg(F.min(F.struct("key", "place")).alias("first"))
+        firsts = keep(firsts.select("mark", "run", "first.*"), "first-runs")
+
+        with passing_tables() as keep_briefly:
+            ends = firsts.join(_differ(firsts, ["mark"], "key").hint("shuffle_hash"), "mark")
+            ends = ends.groupBy("key").agg(F.collect_list(F.struct("mark", "run", "place")).alias("runs"))
+            parts = keep_briefly(_run_bytes(texts.join(ends, "key").select("key", "text", "runs"), kind), "run-ends")
+            hashes = F.expr(f"transform(sequence(1, length(part) - {LENGTH - 1}), i -> xxhash64(substring(part, i, {LENGTH})))")
+            strings = parts.select("mark", "run", "key", F.posexplode(hashes).alias("at", "string"))
+
+            def judged(k: int) -> DataFrame:
+                own = _share(strings, k)
+                owners = keep_briefly(_differ(own, ["mark", "string"], "key", F.col("low").alias("owner")), "shared-strings")
+                later = own.join(owners.hint("shuffle_hash"), ["mark", "string"]).where("key > owner")
+                return keep(later.groupBy("mark", "run").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")), "known-ends")
+
+            known = reduce(DataFrame.unionByName, map(judged, range(SHARES)))
+
+        def gone(k: int) -> DataFrame:
+            owned = _share(firsts, k).withColumnRenamed("key", "owner").drop("place")
+            owned = owned.join(known.hint("shuffle_hash"), ["mark", "run"], "left")
+            later = _share(runs, k).join(owned.hint("shuffle_hash"), ["mark", "run"])
+            return later.select("key", "run", "place", F.expr("if(key > owner, -1L, bits)").alias("bits")).where("bits != 0")
+
+        return [store(gone(k), "repeated-runs") for k in range(SHARES)]
+
+
 def _repeats(texts: DataFrame, kind: str) -> DataFrame:
     """Per document that repeats an earlier one, its runs' places and which of their strings go, as bits."""
-    runs = _runs(texts, kind)
-    # Tables with one row a key are hashed where they are joined, so that the long side needs no sort.
-    marks = stored(_differ(runs, ["mark"], "key"), "shared-marks").hint("shuffle_hash")
-    runs = stored(runs.join(marks, "mark"), "shared-runs")
-    firsts = runs.groupBy("mark", "run").agg(F.min(F.struct("key", "place")).alias("first"))
-    firsts = stored(firsts.select("mark", "run", "first.*"), "first-runs")
-
-    ends = firsts.join(_differ(firsts, ["mark"], "key").hint("shuffle_hash"), "mark")
-    ends = ends.groupBy("key").agg(F.collect_list(F.struct("mark", "run", "place")).alias("runs"))
-    parts = stored(_run_bytes(texts.join(ends, "key").select("key", "text", "runs"), kind), "run-ends")
-    hashes = F.expr(f"transform(sequence(1, length(part) - {LENGTH - 1}), i -> xxhash64(substring(part, i, {LENGTH})))")
-    strings = parts.select("mark", "run", "key", F.posexplode(hashes).alias("at", "string"))
-    owners = stored(_differ(strings, ["mark", "string"], "key", F.col("low").alias("owner")), "shared-strings")
-    known = strings.join(owners.hint("shuffle_hash"), ["mark", "string"]).where("key > owner")
-    known = stored(known.groupBy("mark", "run").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")), "known-ends")
-
-    firsts = firsts.withColumnRenamed("key", "owner").drop("place").join(known.hint("shuffle_hash"), ["mark", "run"], "left")
-    gone = runs.join(firsts.hint("shuffle_hash"), ["mark", "run"])
-    gone = gone.withColumn("bits", F.expr("if(key > owner, -1L, bits)")).where("bits != 0")
-    return stored(gone.groupBy("key").agg(F.collect_set(F.struct("run", "place", "bits")).alias("gone")), "repeats")
+    with passing_tables() as keep:
+        places = reduce(DataFrame.unionByName, _repeated_runs(texts, kind, keep))
+        places = places.groupBy("key").agg(F.collect_set(F.struct("run", "place", "bits")).alias("gone"))
+        return stored(places, "repeats")
 
 
 def _covered(data: np.ndarray, gone: pa.StructArray | None) -> np.ndarray:

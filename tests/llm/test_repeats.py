@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from panelcast.llm.repeated_spans import LENGTH, remove_repeats
+from panelcast.session import checkpoint_root
 
 
 def test_removal_equals_a_plain_search(spark):
@@ -34,3 +36,12 @@ def test_rows_that_share_a_key_or_have_none(spark):
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans) for r in found) == [
         (0, 80, 0, 0), (0, 80, 0, 0), (1, 80, 0, 0), (1, 80, 0, 0), (1, 160, 0, 0), (2, 5, 0, 0), (2, 81, 80, 1)
     ]
+
+
+def test_only_the_table_that_the_result_reads_stays_on_disk(spark):
+    stored = Path(checkpoint_root(spark)) / "stored"
+    before = set(stored.glob("*"))
+    text = "".join(map(chr, range(32, 112)))
+    left = remove_repeats(spark.createDataFrame([(1, text), (2, "x" + text)], "doc_id long, text string"))
+    assert [path.name.rpartition("-")[0] for path in set(stored.glob("*")) - before] == ["repeats"]
+    assert sorted((r.doc_id, r.n_removed) for r in left.collect()) == [(1, 0), (2, 80)]
