@@ -6,6 +6,8 @@ import datetime as dt
 
 from panelcast.operators.reshape import wide_to_panel
 from panelcast.plans import backtests, features, prepare
+from panelcast.sources.tables import read_actuals
+from panelcast.streaming.scores import standing_forecast, with_prediction
 
 
 def executed_plan(df) -> str:
@@ -54,3 +56,9 @@ def test_backtest_shuffles_the_panel_only_once_by_county(spark, sf001):
 def test_feature_table_never_broadcasts_what_grows_with_the_counties(spark, sf001):
     plan = executed_plan(features.feature_frame(spark, sf001))
     assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "cfips" in line] == []
+
+
+def test_streamed_scores_never_broadcast_the_forecast(spark, sf001):
+    forecast = standing_forecast(spark, sf001)
+    rows = with_prediction(read_actuals(spark, sf001, "density_revealed"), forecast, "row_id")
+    assert "BroadcastHashJoin" not in executed_plan(rows)
