@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from panelcast.operators.reshape import wide_to_panel
-from panelcast.plans import backtests, features, prepare
+from panelcast.plans import backtests, features, models, prepare
 from panelcast.sources.tables import read_actuals
 from panelcast.streaming.scores import standing_forecast, with_prediction
 
@@ -62,3 +62,7 @@ def test_streamed_scores_never_broadcast_the_forecast(spark, sf001):
     forecast = standing_forecast(spark, sf001)
     rows = with_prediction(read_actuals(spark, sf001, "density_revealed"), forecast, "row_id")
     assert "BroadcastHashJoin" not in executed_plan(rows)
+
+
+def test_horizon_features_never_broadcast_the_commerce_extract(spark, sf001):
+    assert "BroadcastHashJoin" not in executed_plan(models.horizon_features(spark, sf001))
