@@ -453,23 +453,26 @@ def autoreg_lags_from_origins(
         known &= F.col(c).isNotNull()
     running = Window.partitionBy(*spec.keys).orderBy(spec.time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(least_squares_moments(F.when(known, y), [F.when(known, F.col(c)) for c in earlier], running))
+    origins = F.array(*(F.struct(F.lit(f.fold).alias("fold"), F.lit(f.origin).alias("origin")) for f in folds))
+    own = F.filter(origins, lambda o: o["origin"] == t)
+    fits = solve_least_squares(rows.select("*", F.inline(own)), lags)
+    # Each forecast is a column of its own, so that later ones refer to it instead of repeating its formula.
+    recent = [F.col(spec.target), *(F.col(c) for c in list(earlier)[: lags - 1])]
+    for h in range(1, max(f.gap + f.length for f in folds) + 1):
+        value = sum((F.col(f"b{k + 1}") * recent[k] for k in range(lags)), F.col("b0"))
+        fits = fits.withColumn(f"ahead{h}", value)
+        recent = [F.col(f"ahead{h}"), *recent[:-1]]
     months = F.array(*(
         F.struct(
-            F.lit(f.fold).alias("fold"), F.lit(f.origin).alias("origin"),
-            F.lit(add_months(f.origin, h)).alias("month"), F.lit(h).alias("horizon"),
+            F.lit(f.fold).alias("of"), F.lit(add_months(f.origin, h)).alias("month"), F.lit(h).alias("horizon"),
+            F.col(f"ahead{h}").alias("prediction"),
         )
         for f in folds for h in range(f.gap + 1, f.gap + f.length + 1)
     ))
-    own = F.filter(months, lambda m: m["origin"] == t)
-    start = F.array(y, *(F.col(c) for c in list(earlier)[: lags - 1]))
-
-    def step(recent: Column, _: Column) -> Column:
-        value = sum((F.col(f"b{k + 1}") * recent[k] for k in range(lags)), F.col("b0"))
-        return F.slice(F.concat(F.array(value), recent), 1, lags)
-
-    out = solve_least_squares(rows.select("*", F.inline(own)), lags)
-    out = out.withColumn("prediction", F.aggregate(F.sequence(F.lit(1), F.col("horizon")), start, step)[0])
-    return out.where(F.col("prediction").isNotNull()).select(
+    # Rows are dropped inside the array: a filter on the forecast would be moved below the fit, with every
+    # formula above written out in full.
+    found = F.filter(months, lambda m: (m["of"] == F.col("fold")) & m["prediction"].isNotNull())
+    return fits.select("fold", *spec.keys, F.inline(found)).select(
         "fold", *spec.keys, F.col("month").alias(spec.time), "horizon", "prediction"
     )
 

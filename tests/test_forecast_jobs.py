@@ -108,6 +108,12 @@ def test_autoregression_with_three_lags_equals_least_squares(spark):
     assert all(got[key] == pytest.approx(wanted[key], rel=1e-6) for key in got)
 
 
+def test_autoregression_with_lags_plans_each_formula_once(spark):
+    found = fc.autoreg_lags_from_origins(spark.createDataFrame([(1, month(0), 1.0)], SERIES), fo.MONTHLY_FOLDS)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("_cov2_2") < 20
+
+
 def test_multiplier_sets_include_the_uniform_case(spark):
     rows = [(1, k, 10.0 + k, 10.0) for k in range(1, 5)] + [(2, k, 9.0, 10.0) for k in range(1, 4)] + [(2, 1, None, 1.0)]
     pred = spark.createDataFrame(rows, "fold int, cfips long, actual double, last_value double")
