@@ -1,24 +1,24 @@
 """Per-series models fitted in one grouped job.
 
-Spark shuffles the panel on the series keys once; each group (one series, every fold of it)
-is handed to a small numpy kernel through Arrow.  The kernels are registered by name, so a job
-picks its model from configuration.  Every fold's training values are a prefix of the series,
-so a kernel fits all folds of a series in one call.
-
-ARIMA(1,1,1) is fitted by exact Gaussian maximum likelihood: the differenced series is an
-ARMA(1,1), whose exact one-step innovations and their variances follow a closed recursion
-(Brockwell and Davis, 1991, section 5.2).  The scale is concentrated out, and the likelihood is
+Spark shuffles the panel on the series keys once and gathers each series (with every fold of it) in
+one row; numpy kernels get these rows through Arrow, thousands at a time.  The kernels are registered
+by name, so a job picks its model from configuration.  Every fold's training values are a prefix of
+the series.
+
+ARIMA(1,1,1) and ARIMA(1,1,2) are fitted by exact Gaussian maximum likelihood: the differenced series
+is an ARMA process, whose exact one-step innovations and their variances follow a closed recursion
+(Brockwell and Davis, 1991, section 5.3).  The scale is concentrated out, and the likelihood is
 maximised over the stationary and invertible region by a coarse grid and a climb from each of its
-highest peaks, all vectorised over grid points, peaks and folds.
+highest peaks, all vectorised over series, folds, grid points and peaks.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,276 +32,233 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_ARIMA_VALUES = 10
 _BOUND = 0.9999
-# Windows that a likelihood search looks at, at most.
-MAX_MOVES = 80
+# Numbers that one step of a likelihood handles at once, so that they stay in a core's cache.
+_AT_ONCE = 12_000
 
 
-def _concentrated(ssq: np.ndarray, det: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each prefix from its scaled squared errors and the product of their variances."""
-    n = np.asarray(ends, dtype=float).reshape(-1, 1)
+def _innovations(z, phi: np.ndarray, thetas: Sequence[np.ndarray]):
+    """Runs through the values of ARMA(1,1) or ARMA(1,2) processes, all shapes broadcast together.
+
+    After each value gives the sum of squared one-step errors over their variances, the product of those
+    variances, the forecast of the next value, and what the last error adds to the forecast after that.
+    The variances depend on the parameters only (Brockwell and Davis, 1991, 5.3.9, with unit noise).
+    """
+    t1, t2 = thetas[0], thetas[1] if len(thetas) > 1 else None
+    own, gain = 1.0 + t1 * t1, t1
+    if t2 is not None:
+        own, gain, next_gain = own + t2 * t2, t1 + t2 * (phi + t1), t1 + t1 * t2
+    f = (own + 2.0 * phi * gain) / (1.0 - phi * phi)
+    # Variances fall from the first towards 1, so their product cannot overflow.
+    ssq, det, ahead, later, known = 0.0, 1.0, 0.0, 0.0, 0.0
+    for x in z:
+        error = x - ahead
+        scaled = error / f
+        ssq = ssq + error * scaled
+        det = det * f
+        ahead = phi * x + gain * scaled
+        if t2 is None:
+            f = own - t1 * t1 / f
+        else:
+            ahead, later = ahead + later, t2 * scaled
+            share = gain / f
+            f, known = own - known - share * gain, t2 * t2 / f
+            gain = next_gain - share * t2
+        yield ssq, det, ahead, later
+
+
+def _concentrated(ssq: np.ndarray, det: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Log-likelihood of ``n`` values from their scaled squared errors and the product of their variances."""
     sigma2 = ssq / n
     with np.errstate(divide="ignore", invalid="ignore"):
         ll = -0.5 * n * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * np.log(det)
-    return np.where(sigma2 > 1e-300, ll, -np.inf)
-
-
-def _arma11_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Concentrated exact log-likelihood of ARMA(1,1) for the prefixes ``z[:e]`` of each ``e`` in ``ends``.
-
-    ``phi`` and ``theta`` have shape ``(len(ends), G)``, one row of points per prefix, as has the result.
-    """
-    zhat, ssq = np.zeros_like(phi), np.zeros_like(phi)
-    f = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    # Variances fall from at most 4 / (1 - phi^2) towards 1, so their product cannot overflow.
-    det, th2 = np.ones_like(phi), theta * theta
-    out_ssq, out_det = np.zeros_like(phi), np.ones_like(phi)
-    for t in range(int(ends.max())):
-        v = z[t] - zhat
-        scaled = v / f
-        ssq += v * scaled
-        det *= f
-        zhat = phi * z[t] + theta * scaled
-        f = 1.0 + th2 - th2 / f
-        ended = ends == t + 1
-        if ended.any():
-            out_ssq[ended], out_det[ended] = ssq[ended], det[ended]
-    return _concentrated(out_ssq, out_det, ends)
-
-
-# The coarse grid is even in the inverse hyperbolic tangent of both parameters: it gets denser towards
-# the bounds, where the likelihood can have a second peak and forecasts depend on the parameters most.
-_GRID = np.linspace(-4.9, 4.9, 49)
-_grid_variances: list[np.ndarray] = []
-
-
-def _grid_loglik(z: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Log-likelihoods of every prefix on the coarse grid, shape ``(len(ends), n, n)``.
-
-    The variances there do not depend on the data, so a worker computes them once for all series.
-    """
-    phi, theta = (a.ravel() for a in np.meshgrid(np.tanh(_GRID), np.tanh(_GRID), indexing="ij"))
-    if not _grid_variances:
-        _grid_variances.append((1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi))
-    while len(_grid_variances) < len(z):
-        _grid_variances.append(1.0 + theta * theta * (1.0 - 1.0 / _grid_variances[-1]))
-    zhat, ssq, det = np.zeros_like(phi), np.zeros_like(phi), np.ones_like(phi)
-    at_end = {}
-    for t in range(int(ends.max())):
-        v = z[t] - zhat
-        scaled = v / _grid_variances[t]
-        ssq += v * scaled
-        det *= _grid_variances[t]
-        zhat = phi * z[t] + theta * scaled
-        if t + 1 in ends:
-            at_end[t + 1] = ssq.copy(), det.copy()
-    ssq, det = (np.stack([at_end[int(e)][k] for e in ends]) for k in range(2))
-    return _concentrated(ssq, det, ends).reshape(len(ends), len(_GRID), len(_GRID))
-
-
-def _highest_peaks(ll: np.ndarray, n: int) -> np.ndarray:
-    """Flat places of the ``n`` highest points of each grid that no neighbour exceeds, shape ``(len(ll), n)``."""
-    around = np.pad(ll, ((0, 0), (1, 1), (1, 1)), constant_values=-np.inf)
-    size = ll.shape[1]
-    rows = np.maximum(np.maximum(around[:, :-2], around[:, 1:-1]), around[:, 2:])
-    highest = np.maximum(np.maximum(rows[:, :, :size], rows[:, :, 1 : size + 1]), rows[:, :, 2:])
-    peaks = np.where(ll >= highest, ll, -np.inf).reshape(len(ll), -1)
-    return np.argpartition(peaks, -n, axis=1)[:, -n:]
-
-
-# Offsets of a point and its eight neighbours.
-_AROUND = np.array([(i, j) for i in (-1.0, 0.0, 1.0) for j in (-1.0, 0.0, 1.0)])
-
-
-def _towards_peak(ll: np.ndarray) -> np.ndarray:
-    """The way to the peak, in steps, from the values at each point and its neighbours (in ``_AROUND``'s order).
+    return np.where((sigma2 > 1e-300) & np.isfinite(ll), ll, -np.inf)
+
+
+def _loglik(z: np.ndarray, ends: np.ndarray, phi: np.ndarray, thetas: Sequence[np.ndarray]) -> np.ndarray:
+    """Log-likelihoods of the first ``ends[i]`` values of column i of ``z``; parameters and result are ``(points, columns)``."""
+    ssq, det = np.ones(phi.shape), np.ones(phi.shape)
+    stops = {int(e): np.flatnonzero(ends == e) for e in np.unique(ends)}
+    for t, (s, d, _, _) in enumerate(_innovations(z[: ends.max()], phi, thetas), 1):
+        if t in stops:
+            ssq[:, stops[t]], det[:, stops[t]] = s[:, stops[t]], d[:, stops[t]]
+    return _concentrated(ssq, det, ends)
+
+
+# A peak of the coarse grid is climbed if its log-likelihood is at most this much below the highest.
+_BEHIND = 3.0
+# Coarse grids are even in the inverse hyperbolic tangent of the parameters: they get denser towards the
+# bounds, where the likelihood can have a second peak and forecasts depend on the parameters most.
+_AXES = {1: (np.linspace(-4.9, 4.9, 41),) * 2, 2: (np.linspace(-4.5, 4.5, 19), np.linspace(-3.0, 3.0, 19), np.linspace(-3.0, 3.0, 13))}
+# Climbing rounds for every peak, and further ones for those that are still close to the highest.
+_ROUNDS = {1: (4, 6), 2: (5, 11)}
+_CLOSE = 0.5
+
+
+def _parameters(at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """``phi`` and the thetas at places on the grid's axes (last dimension of ``at``): every place is stationary and invertible."""
+    phi, *r = np.moveaxis(np.tanh(at), -1, 0)
+    return phi, r if len(r) == 1 else [r[0] * (1.0 + r[1]), r[1]]
+
+
+def _grid_peaks(z: np.ndarray, series: np.ndarray, ends: np.ndarray, q: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest grid points that no neighbour exceeds, at most ``most`` for each fit: their fits and places."""
+    axes = _AXES[q]
+    places = np.stack([a.ravel() for a in np.meshgrid(*axes, indexing="ij")], axis=-1)
+    phi, thetas = _parameters(places)
+    shape, width = tuple(map(len, axes)), max(1, _AT_ONCE // len(places))
+    fits, found = [], []
+    for first in range(0, z.shape[1], width):
+        own = np.flatnonzero((series >= first) & (series < first + width))
+        if not own.size:
+            continue
+        # The likelihood falls as the squared errors times the n-th root of the variances' product rise.
+        error = np.empty((len(own), len(places)))
+        values = z[: ends[own].max(), first : first + width, None]
+        for t, (ssq, det, _, _) in enumerate(_innovations(values, phi, thetas), 1):
+            now = np.flatnonzero(ends[own] == t)
+            if now.size:
+                error[now] = ssq[series[own[now]] - first] * det ** (1.0 / t)
+        least = error.reshape(-1, *shape)
+        for axis in range(1, least.ndim):
+            one, around = np.moveaxis(least, axis, 0), least.copy()
+            near = np.moveaxis(around, axis, 0)
+            np.minimum(near[1:], one[:-1], out=near[1:])
+            np.minimum(near[:-1], one[1:], out=near[:-1])
+            least = around
+        bound = error.min(axis=1) * np.exp(2.0 * _BEHIND / ends[own])
+        fit, place = np.nonzero((error <= least.reshape(error.shape)) & (error <= bound[:, None]) & (error > 1e-300))
+        order = np.lexsort((error[fit, place], fit))
+        fit, place = fit[order], place[order]
+        top = np.arange(len(fit)) - np.searchsorted(fit, fit) < most
+        fits.append(own[fit[top]])
+        found.append(places[place[top]])
+    if not fits:
+        return np.empty(0, dtype=int), np.empty((0, q + 1))
+    return np.concatenate(fits), np.concatenate(found)
+
+
+def _stencil(d: int) -> np.ndarray:
+    """Offsets of a point, its neighbours up and down each axis, and one more for each pair of axes."""
+    one = np.eye(d)
+    return np.array([np.zeros(d), *one, *-one, *(one[i] + one[j] for i in range(d) for j in range(i))])
+
+
+def _towards_peak(ll: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """The way to the peak, in steps, from the values at each point and its neighbours.
 
     It is the peak of the parabola through them, at most two steps away, or the highest of them where
     the parabola has none.
     """
-    gx, gy = (ll[:, 7] - ll[:, 1]) / 2, (ll[:, 5] - ll[:, 3]) / 2
-    xx, yy = ll[:, 7] + ll[:, 1] - 2 * ll[:, 4], ll[:, 5] + ll[:, 3] - 2 * ll[:, 4]
-    xy = (ll[:, 8] + ll[:, 0] - ll[:, 2] - ll[:, 6]) / 4
-    det = xx * yy - xy * xy
-    with np.errstate(divide="ignore", invalid="ignore"):
-        way = np.stack([(xy * gy - yy * gx) / det, (xy * gx - xx * gy) / det], axis=1)
-        way /= np.maximum(1.0, np.abs(way).max(axis=1) / 2)[:, None]
-    curved = (xx < 0) & (det > 0) & np.isfinite(way).all(axis=1)
-    return np.where(curved[:, None], way, _AROUND[ll.argmax(axis=1)])
-
+    d = around.shape[1]
+    up, down = ll[1 : d + 1], ll[d + 1 : 2 * d + 1]
+    slope, curve = (up - down) / 2, np.empty((ll.shape[1], d, d))
+    pairs = iter(ll[2 * d + 1 :])
+    for i in range(d):
+        curve[:, i, i] = up[i] + down[i] - 2 * ll[0]
+        for j in range(i):
+            curve[:, i, j] = curve[:, j, i] = next(pairs) - up[i] - up[j] + ll[0]
+    minors = [-curve[:, 0, 0], curve[:, 0, 0] * curve[:, 1, 1] - curve[:, 0, 1] ** 2]
+    if d == 3:
+        minors.append(-np.linalg.det(np.where(np.isfinite(curve), curve, 0.0)))
+    curved = np.isfinite(ll).all(axis=0) & np.all([m > 1e-14 for m in minors], axis=0)
+    way = around[ll.argmax(axis=0)]
+    way[curved] = -np.linalg.solve(curve[curved], slope.T[curved][..., None])[..., 0]
+    return way / np.maximum(1.0, np.abs(way).max(axis=1) / 2)[:, None]
+
+
+def fit_arma(z: np.ndarray, series: np.ndarray, ends: np.ndarray, q: int, most: int = 12) -> np.ndarray:
+    """Maximum-likelihood ARMA(1,q) without constant, q 1 or 2, of many series at once.
+
+    Fit i is of the first ``ends[i]`` values in column ``series[i]`` of ``z``.  Climbs from the highest peaks
+    of a coarse grid and takes the highest top.  Returns a row per fit: phi, the thetas and the
+    log-likelihood (-inf if the fit failed, for example for a constant series).
+    """
+    out = np.full((len(ends), q + 2), -np.inf)
+    out[:, :-1] = 0.0
+    fit, at = _grid_peaks(z, series, ends, q, most)
+    top, best, step = at.copy(), np.full(len(fit), -np.inf), np.tile([(a[1] - a[0]) / 2 for a in _AXES[q]], (len(fit), 1))
+    highest, going = np.full(len(ends), -np.inf), np.arange(len(fit))
+    for rounds in _ROUNDS[q]:
+        for part in np.array_split(going, len(going) // (_AT_ONCE // 10) + 1):
+            own = fit[part]
+            _climb(z[:, series[own]], ends[own], (at, top, best, step), part, rounds)
+        np.maximum.at(highest, fit, best)
+        going = np.flatnonzero(best >= highest[fit] - _CLOSE)
+    won = np.flatnonzero((best == highest[fit]) & np.isfinite(best))
+    phi, thetas = _parameters(top[won])
+    out[fit[won]] = np.column_stack([phi, *thetas, best[won]])
+    return out
 
-def fit_arma11(z: np.ndarray, ends: Sequence[int], peaks: int = 12, rounds: int = 8) -> np.ndarray:
-    """Maximum-likelihood ``(phi, theta)`` of ARMA(1,1) without constant for each prefix length.
 
-    Climbs from the ``peaks`` highest peaks of the coarse grid and takes the highest top.  Returns an
-    array of shape ``(len(ends), 3)``: phi, theta and the log-likelihood (-inf if the fit failed, for
-    example a constant prefix).
-    """
-    ends = np.asarray(ends, dtype=int)
-    grid = _grid_loglik(z, ends)
-    place = _highest_peaks(grid, peaks).ravel()
-    at = _GRID[np.stack(np.divmod(place, len(_GRID)), axis=1)]
-    each, rows, edge = np.repeat(ends, peaks), np.arange(len(place)), np.arctanh(_BOUND)
-    step = np.full((len(rows), 1), (_GRID[1] - _GRID[0]) / 2)
-    best, top = np.full(len(rows), -np.inf), at.copy()
-    for _ in range(rounds):
-        near = np.clip(at[:, None] + step[:, None] * _AROUND, -edge, edge)
-        ll = _arma11_loglik(z, np.tanh(near[..., 0]), np.tanh(near[..., 1]), each)
-        highest = ll.argmax(axis=1)
-        better = ll[rows, highest] > best
-        top[better], best[better] = near[rows, highest][better], ll[rows, highest][better]
-        with np.errstate(invalid="ignore"):
-            way = _towards_peak(ll)
+def _climb(z: np.ndarray, ends: np.ndarray, state: tuple, part: np.ndarray, rounds: int) -> None:
+    """Moves the climbers numbered ``part`` uphill: ``state`` holds everyone's place, highest point, its height and step."""
+    at, top, best, step = (a[part] for a in state)
+    around, edge, rows = _stencil(at.shape[1]), np.arctanh(_BOUND), np.arange(len(part))
+    for _ in range(rounds if len(part) else 0):
+        near = np.clip(at + step * around[:, None], -edge, edge)
+        ll = _loglik(z, ends, *_parameters(near))
+        highest = ll.argmax(axis=0)
+        better = ll[highest, rows] > best
+        top[better], best[better] = near[highest, rows][better], ll[highest, rows][better]
+        with np.errstate(invalid="ignore", over="ignore"):
+            way = _towards_peak(ll, around)
         # A jump that led down goes back to the highest point so far.
         at = np.clip(np.where(better[:, None], at + step * way, top), -edge, edge)
         step = np.where((better & (np.abs(way).max(axis=1) > 1))[:, None], step, step * 0.4)
-    chosen = best.reshape(-1, peaks).argmax(axis=1) + np.arange(len(ends)) * peaks
-    return np.column_stack([np.tanh(top[chosen]), best[chosen]])
-
-
-def arma11_forecast(z: np.ndarray, phi: float, theta: float, steps: int) -> np.ndarray:
-    """Forecasts of the next ``steps`` values of an ARMA(1,1) after observing ``z``."""
-    zhat, f = 0.0, (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    for x in z:
-        v = x - zhat
-        zhat = phi * x + theta * v / f
-        f = 1.0 + theta * theta - theta * theta / f
-    return zhat * phi ** np.arange(steps)
+    for whole, own in zip(state, (at, top, best, step)):
+        whole[part] = own
+
+
+def arma_forecasts(z: np.ndarray, ends: np.ndarray, phi: np.ndarray, thetas: Sequence[np.ndarray], steps: int) -> np.ndarray:
+    """Best linear forecasts of the ``steps`` values after the first ``ends[i]`` of each column i of ``z``, one row per column."""
+    out = np.zeros((len(ends), steps))
+    for t, (_, _, ahead, later) in enumerate(_innovations(z[: ends.max(initial=0)], phi, thetas), 1):
+        now = ends == t
+        if now.any():
+            out[now, 0] = ahead[now]
+            if steps > 1:
+                out[now, 1] = (phi * ahead + later)[now]
+    for h in range(2, steps):
+        out[:, h] = phi * out[:, h - 1]
+    return out
 
 
-def arima111(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray]) -> list[tuple[np.ndarray, str]]:
-    """ARIMA(1,1,1) without constant on each prefix of ``series``; forecasts at the given steps ahead.
+def arima_forecasts(values: np.ndarray, series: np.ndarray, counts: np.ndarray, steps: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """ARIMA(1,1,q) without constant of many series at once: forecasts, one row per fit, and whether it was fitted.
 
-    A prefix with fewer than ten values, or whose fit fails, is forecast by its last value.
+    Fit i sees the first ``counts[i]`` values in column ``series[i]``.  One of fewer than ten values, or
+    that fails, is forecast by its last value (NaN without any).
     """
-    out: list[tuple[np.ndarray, str] | None] = [None] * len(prefixes)
-    z = np.diff(series)
-    fit_idx = [i for i, n in enumerate(prefixes) if n >= MIN_ARIMA_VALUES]
-    params = fit_arma11(z, [prefixes[i] - 1 for i in fit_idx]) if fit_idx else np.empty((0, 3))
-    for j, i in enumerate(fit_idx):
-        phi, theta, ll = params[j]
-        h = np.asarray(steps[i], dtype=int)
-        if not np.isfinite(ll) or h.size == 0 or h.min() < 1:
-            continue
-        n = prefixes[i]
-        dz = arma11_forecast(z[: n - 1], phi, theta, int(h.max()))
-        out[i] = (series[n - 1] + np.cumsum(dz)[h - 1], "arima")
-    for i, n in enumerate(prefixes):
-        if out[i] is None:
-            h = np.asarray(steps[i], dtype=int)
-            value = series[n - 1] if n > 0 else np.nan
-            out[i] = (np.full(h.size, value, dtype=float), "last_value" if n > 0 else "no_data")
-    return out
+    last = np.where(counts > 0, values[np.maximum(counts - 1, 0), series], np.nan)
+    out, fitted = np.repeat(last[:, None], steps, axis=1), np.zeros(len(counts), dtype=bool)
+    long = np.flatnonzero(counts >= MIN_ARIMA_VALUES)
+    if long.size:
+        z = np.diff(values, axis=0)
+        phi, *thetas, ll = fit_arma(z, series[long], counts[long] - 1, q).T
+        ahead = arma_forecasts(z[:, series[long]], counts[long] - 1, phi, thetas, steps)
+        good = np.isfinite(ll) & np.isfinite(ahead).all(axis=1)
+        fitted[long[good]] = True
+        out[long[good]] += np.cumsum(ahead[good], axis=1)
+    return out, fitted
+
+
+def _arma1q_run(z: np.ndarray, phi, thetas, ends, steps: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood ``(len(ends), G)`` of each prefix ``z[:e]`` at G points, and its forecasts of the next ``steps`` values.
+
+    ``phi`` and each theta have shape ``(len(ends), G)``, or ``(1, G)`` for points shared by all prefixes.
+    """
+    shape = len(ends), phi.shape[1]
+    phi, *thetas = (np.broadcast_to(a, shape).ravel() for a in (phi, *thetas))
+    until = np.repeat(np.asarray(ends, dtype=int), shape[1])
+    values = np.broadcast_to(np.asarray(z, dtype=float)[:, None], (len(z), until.size))
+    ll = _loglik(values, until, phi[None], [t[None] for t in thetas])
+    ahead = arma_forecasts(values, until, phi, thetas, steps) if steps else np.empty((until.size, 0))
+    return ll.reshape(shape), ahead.reshape(*shape, steps)
 
 
-def _arma1q_constants(phi: np.ndarray, thetas: list[np.ndarray]):
-    """Autocovariances ``gamma(0..q)`` (unit innovation variance) of ARMA(1,q) and the MA products
-    ``sum_r theta_r theta_{r+h}`` (``theta_0 = 1``) for ``h = 0..q``."""
-    q = len(thetas)
-    psi = [np.ones_like(phi)]
-    for j in range(1, 2 * q + 1):
-        psi.append(phi * psi[-1] + (thetas[j - 1] if j <= q else 0.0))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        tail = psi[q] * psi[q] / (1.0 - phi * phi)
-    gamma = []
-    for h in range(q + 1):
-        g = tail * phi**h
-        for j in range(q):
-            g = g + psi[j] * psi[j + h]
-        gamma.append(g)
-    ma = [np.ones_like(phi), *thetas]
-    products = [sum(ma[r] * ma[r + h] for r in range(q - h + 1)) for h in range(q + 1)]
-    return gamma, products
-
-
-def _kappa(i: int, j: int, q: int, phi, gamma, products):
-    """Covariance of the transformed process at 1-based times ``i`` and ``j`` (m = q for ARMA(1,q))."""
-    i, j = min(i, j), max(i, j)
-    h = j - i
-    if h > q:
-        return 0.0
-    if j <= q:
-        return gamma[h]
-    if i <= q:
-        return gamma[h] - phi * gamma[h - 1]
-    return products[h]
-
-
-def _arma1q_innovations(phi, thetas, n_max: int):
-    """Innovation coefficients ``theta[n][j]`` (j = 1..q) and variances ``v[n]`` for n < n_max.
-
-    They depend on the parameters only, never on the data (Brockwell and Davis, 1991, 5.2.7).
-    """
-    q = len(thetas)
-    gamma, products = _arma1q_constants(phi, thetas)
-    v = [_kappa(1, 1, q, phi, gamma, products)]
-    th: list[dict[int, np.ndarray]] = [{}]
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        for n in range(1, n_max):
-            cur: dict[int, np.ndarray] = {}
-            for k in range(max(0, n - q), n):
-                acc = _kappa(n + 1, k + 1, q, phi, gamma, products)
-                for jj in range(max(0, n - q, k - q), k):
-                    acc = acc - th[k][k - jj] * cur[n - jj] * v[jj]
-                cur[n - k] = acc / v[k]
-            vn = _kappa(n + 1, n + 1, q, phi, gamma, products)
-            for jj in range(max(0, n - q), n):
-                vn = vn - cur[n - jj] * cur[n - jj] * v[jj]
-            th.append(cur)
-            v.append(vn)
-    return th, v
-
-
-def _arma1q_run(z: np.ndarray, phi, thetas, ends, steps: int = 0):
-    """Concentrated exact log-likelihood of ARMA(1,q) for each prefix ``z[:e]`` and, with ``steps``,
-    the forecasts of the next ``steps`` values after each prefix.
-
-    ``phi`` and each theta have shape ``(len(ends), G)`` or ``(1, G)`` (grid points shared by
-    all prefixes).  Returns the log-likelihood ``(len(ends), G)`` and forecasts
-    ``(len(ends), G, steps)``.
-    """
-    q = len(thetas)
-    ends = np.asarray(ends, dtype=int)
-    n_f, g = len(ends), phi.shape[1]
-    shared = phi.shape[0] == 1
-    n_max = int(ends.max())
-    th, v = _arma1q_innovations(phi, thetas, n_max + q + 1)
-    ssq = np.zeros_like(phi)
-    slog = np.zeros_like(phi)
-    innov: list[np.ndarray] = []
-    out_ssq = np.zeros((n_f, g))
-    out_slog = np.zeros((n_f, g))
-    forecasts = np.zeros((n_f, g, steps))
-    end_at: dict[int, list[int]] = {}
-    for i, e in enumerate(ends):
-        end_at.setdefault(int(e), []).append(i)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        for t in range(n_max):
-            n = t  # values observed so far
-            pred = phi * z[t - 1] if n >= q and t >= 1 else np.zeros_like(phi)
-            for j in range(1, min(n, q) + 1):
-                pred = pred + th[n][j] * innov[n - j]
-            e = z[t] - pred
-            innov.append(e)
-            ssq = ssq + e * e / v[n]
-            slog = slog + np.log(v[n])
-            for i in end_at.get(t + 1, ()):
-                r = 0 if shared else i
-                out_ssq[i] = ssq[r]
-                out_slog[i] = slog[r]
-                if steps:
-                    nn = t + 1
-                    prev = np.full(g, z[t])
-                    for h in range(1, steps + 1):
-                        f = phi[r] * prev
-                        for j in range(h, q + 1):
-                            f = f + th[nn + h - 1][j][r] * innov[nn + h - j - 1][r]
-                        forecasts[i, :, h - 1] = f
-                        prev = f
-        n = ends.reshape(n_f, 1).astype(float)
-        sigma2 = out_ssq / n
-        ll = -0.5 * n * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * out_slog
-    ok = np.isfinite(ll) & (sigma2 > 1e-300)
-    return np.where(ok, ll, -np.inf), forecasts
+def _arma11_loglik(z: np.ndarray, phi: np.ndarray, theta: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Concentrated exact log-likelihood of ARMA(1,1) for the prefixes ``z[:e]`` of each ``e`` in ``ends``."""
+    return _arma1q_run(z, phi, [theta], ends)[0]
 
 
 def _admissible_1q(phi, thetas, bound: float = _BOUND) -> np.ndarray:
@@ -313,80 +270,52 @@ def _admissible_1q(phi, thetas, bound: float = _BOUND) -> np.ndarray:
     return ok & (np.abs(t2) < bound) & (t1 + t2 > -bound) & (t2 - t1 > -bound)
 
 
-def fit_arma1q(z: np.ndarray, ends: Sequence[int], q: int = 2, coarse: int = 14, rounds: int = 16, fine: int = 5) -> np.ndarray:
-    """Maximum-likelihood ``(phi, theta_1..theta_q)`` of ARMA(1,q) without constant for each prefix.
-
-    A coarse grid over the admissible region is evaluated once for all prefixes; shrinking grids
-    around each prefix's best point refine it.  Returns shape ``(len(ends), q + 2)``: the
-    parameters and the log-likelihood (-inf when the fit failed).
-    """
+def fit_arma1q(z: np.ndarray, ends: Sequence[int], q: int = 2) -> np.ndarray:
+    """:func:`fit_arma` on prefixes of one series."""
     ends = np.asarray(ends, dtype=int)
-    n_f = len(ends)
-    axes = [np.linspace(-0.97, 0.97, coarse)] + [np.linspace(-1.9 if k == 0 and q == 2 else -0.97,
-                                                             1.9 if k == 0 and q == 2 else 0.97, coarse) for k in range(q)]
-    mesh = [a.reshape(1, -1) for a in np.meshgrid(*axes, indexing="ij")]
-    mesh = [m.ravel().reshape(1, -1) for m in mesh]
-    adm = _admissible_1q(mesh[0], mesh[1:])
-    mesh = [m[adm].reshape(1, -1) for m in mesh]
-    ll, _ = _arma1q_run(z, mesh[0], mesh[1:], ends)
-    best = ll.argmax(axis=1)
-    rows = np.arange(n_f)
-    point = np.stack([m[0, best] for m in mesh], axis=1)
-    best_ll = ll[rows, best]
-    step = np.array([a[1] - a[0] for a in axes])
-    offs = np.stack([o.ravel() for o in np.meshgrid(*([np.linspace(-1.0, 1.0, fine)] * (q + 1)), indexing="ij")], axis=1)
-    step, shrunk = np.tile(step, (n_f, 1)), np.zeros(n_f, dtype=int)
-    for _ in range(MAX_MOVES):
-        if (shrunk >= rounds).all():
-            break
-        cand = point[:, None, :] + offs[None, :, :] * step[:, None, :]
-        params = [cand[:, :, k] for k in range(q + 1)]
-        adm = _admissible_1q(params[0], params[1:])
-        ll, _ = _arma1q_run(z, params[0], params[1:], ends)
-        ll = np.where(adm, ll, -np.inf)
-        idx = ll.argmax(axis=1)
-        better = ll[rows, idx] > best_ll
-        point = np.where(better[:, None], cand[rows, idx], point)
-        best_ll = np.where(better, ll[rows, idx], best_ll)
-        inside = ~better | (np.abs(offs[idx]) < 1).all(axis=1)
-        step = np.where(inside[:, None], step * 2.0 / (fine - 1), step)
-        shrunk += inside
-    return np.concatenate([point, best_ll[:, None]], axis=1)
+    return fit_arma(np.asarray(z, dtype=float)[:, None], np.zeros(len(ends), dtype=int), ends, q)
+
+
+def fit_arma11(z: np.ndarray, ends: Sequence[int]) -> np.ndarray:
+    """Maximum-likelihood ``(phi, theta)`` and log-likelihood of ARMA(1,1) for each prefix length."""
+    return fit_arma1q(z, ends, 1)
 
 
 def arma1q_forecast(z: np.ndarray, phi: float, thetas: Sequence[float], steps: int) -> np.ndarray:
     """Best linear forecasts of the next ``steps`` values of an ARMA(1,q) after observing ``z``."""
-    p = np.array([[phi]])
-    th = [np.array([[t]]) for t in thetas]
-    _, fc = _arma1q_run(np.asarray(z, dtype=float), p, th, [len(z)], steps)
-    return fc[0, 0]
+    return _arma1q_run(z, np.array([[phi]]), [np.array([[t]]) for t in thetas], [len(z)], steps)[1][0, 0]
 
 
-def arima112(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray]) -> list[tuple[np.ndarray, str]]:
-    """ARIMA(1,1,2) without constant on each prefix of ``series``; forecasts at the given steps ahead.
+def arma11_forecast(z: np.ndarray, phi: float, theta: float, steps: int) -> np.ndarray:
+    """Forecasts of the next ``steps`` values of an ARMA(1,1) after observing ``z``."""
+    return arma1q_forecast(z, phi, [theta], steps)
+
+
+def _arima(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray], q: int) -> list[tuple[np.ndarray, str]]:
+    counts, steps = np.asarray(prefixes, dtype=int), [np.asarray(h, dtype=int) for h in steps]
+    values = np.asarray(series, dtype=float).reshape(-1, 1) if len(series) else np.full((1, 1), np.nan)
+    farthest = max([1, *(int(h.max()) for h in steps if h.size)])
+    ahead, fitted = arima_forecasts(values, np.zeros(len(counts), dtype=int), counts, farthest, q)
+    out = []
+    for i, (n, h) in enumerate(zip(counts, steps)):
+        if fitted[i] and h.size and h.min() >= 1:
+            out.append((ahead[i, h - 1], "arima"))
+        else:
+            out.append((np.full(h.size, values[n - 1, 0] if n else np.nan), "last_value" if n else "no_data"))
+    return out
+
+
+def arima111(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray]) -> list[tuple[np.ndarray, str]]:
+    """ARIMA(1,1,1) without constant on each prefix of ``series``; forecasts at the given steps ahead.
 
     A prefix with fewer than ten values, or whose fit fails, is forecast by its last value.
     """
-    out: list[tuple[np.ndarray, str] | None] = [None] * len(prefixes)
-    z = np.diff(series)
-    fit_idx = [i for i, n in enumerate(prefixes) if n >= MIN_ARIMA_VALUES]
-    params = fit_arma1q(z, [prefixes[i] - 1 for i in fit_idx], q=2) if fit_idx else np.empty((0, 4))
-    for j, i in enumerate(fit_idx):
-        phi, t1, t2, ll = params[j]
-        h = np.asarray(steps[i], dtype=int)
-        if not np.isfinite(ll) or h.size == 0 or h.min() < 1:
-            continue
-        n = prefixes[i]
-        dz = arma1q_forecast(z[: n - 1], phi, [t1, t2], int(h.max()))
-        if not np.all(np.isfinite(dz)):
-            continue
-        out[i] = (series[n - 1] + np.cumsum(dz)[h - 1], "arima")
-    for i, n in enumerate(prefixes):
-        if out[i] is None:
-            h = np.asarray(steps[i], dtype=int)
-            value = series[n - 1] if n > 0 else np.nan
-            out[i] = (np.full(h.size, value, dtype=float), "last_value" if n > 0 else "no_data")
-    return out
+    return _arima(series, prefixes, steps, 1)
+
+
+def arima112(series: np.ndarray, prefixes: Sequence[int], steps: Sequence[np.ndarray]) -> list[tuple[np.ndarray, str]]:
+    """As :func:`arima111` with two moving-average terms."""
+    return _arima(series, prefixes, steps, 2)
 
 
 def last_value_kernel(series, prefixes, steps):
@@ -421,6 +350,9 @@ KERNELS: dict[str, Callable] = {
     "autoreg": autoreg1_kernel,
 }
 
+# Kernels that fit many series in one call, by their number of moving-average terms.
+MA_TERMS = {arima111: 1, arima112: 2}
+
 OUTPUT_SCHEMA = "model string, fold int, {keys}, _t int, horizon int, actual double, prediction double, status string"
 
 
@@ -457,9 +389,9 @@ def grouped_forecasts(
 ) -> DataFrame:
     """As :func:`grouped_forecast` for several kernels in one job; ``model`` names the kernel of each row.
 
-    One group is one series: its observations (one per month) and its target rows, so a group's
-    size is bounded by the calendar, never by the number of series.  Months travel to Python as
-    integers and the per-group work is plain numpy.
+    A gathered row is one series: its observations (one per month) and its target rows, so its size is
+    bounded by the calendar, never by the number of series.  Months travel to Python as integers, and
+    the kernels of :data:`MA_TERMS` fit all series of a batch together.
     """
     keys = list(spec.keys)
     t, y = spec.time, spec.target
@@ -485,40 +417,81 @@ def grouped_forecasts(
     )
     key_types = ", ".join(f"{k} {obs.schema[k].dataType.simpleString()}" for k in keys)
     schema = OUTPUT_SCHEMA.format(keys=key_types)
-    out_cols = ["fold", *keys, "_t", "horizon", "actual"]
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_obs = pdf["fold"].isna().to_numpy()
-        tg_rows = pdf[~is_obs]
-        if tg_rows.empty:
-            none = np.array([], dtype=object)
-            return tg_rows[out_cols].assign(model=none, prediction=np.array([], dtype=float), status=none)
-        times = pdf["_t"].to_numpy(dtype=np.int64)[is_obs]
-        values = pdf["_y"].to_numpy(dtype=float)[is_obs]
-        order = np.argsort(times, kind="stable")
-        series, times = values[order], times[order]
-        origins, which = np.unique(tg_rows["_o"].to_numpy(dtype=np.int64), return_inverse=True)
-        horizons = tg_rows["horizon"].to_numpy(dtype=np.int64)
-        prefixes = [int(n) for n in np.searchsorted(times, origins, side="right")]
-        steps = [horizons[which == k] for k in range(len(origins))]
-        parts = []
-        for name, kernel in kernels.items():
-            prediction = np.full(len(tg_rows), np.nan)
-            status = np.empty(len(tg_rows), dtype=object)
-            for k, (pred, st) in enumerate(kernel(series, prefixes, steps)):
-                prediction[which == k] = pred
-                status[which == k] = st
-            parts.append(tg_rows[out_cols].assign(model=name, prediction=prediction, status=status))
-        return pd.concat(parts, ignore_index=True)
+    moving = {name: MA_TERMS.get(kernel) for name, kernel in kernels.items()}
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, wanted = batch.column("seen"), batch.column("wanted")
+            values, times = _columns(seen)
+            rows = wanted.flatten()
+            series = np.repeat(np.arange(len(batch)), np.diff(wanted.offsets.to_numpy()))
+            horizons = rows.field("horizon").to_numpy().astype(int)
+            # One fit for each series and origin.
+            fits, which = np.unique(np.stack([series, rows.field("_o").to_numpy()]), axis=1, return_inverse=True)
+            counts = (times[:, fits[0]] <= fits[1]).sum(axis=0)
+            own = {k: batch.column(k).take(pa.array(series)) for k in keys}
+            actual = rows.field("actual").to_numpy(zero_copy_only=False)
+            for name, kernel in kernels.items():
+                if moving[name]:
+                    found = _predict_together(values, fits[0], counts, horizons, which, moving[name])
+                else:
+                    found = _predict_singly(kernel, values, times, fits[0], counts, horizons, which)
+                yield pa.RecordBatch.from_pydict({
+                    "model": pa.array([name] * len(rows), pa.string()), "fold": rows.field("fold"), **own,
+                    "_t": rows.field("_t"), "horizon": rows.field("horizon"), "actual": pa.array(actual, from_pandas=True),
+                    "prediction": pa.array(found[0], from_pandas=True), "status": pa.array(found[1], pa.string()),
+                })
 
     both = o.unionByName(tg).repartition(python_partitions(obs.sparkSession), *keys)
-    fitted = both.groupBy(*keys).applyInPandas(per_series, schema)
+    gathered = both.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.when(F.col("fold").isNull(), F.struct("_t", "_y")))).alias("seen"),
+        F.collect_list(F.when(F.col("fold").isNotNull(), F.struct("fold", "_t", "_o", "horizon", "actual"))).alias("wanted"),
+    )
+    fitted = gathered.where(F.size("wanted") > 0).mapInArrow(predict, schema)
     return fitted.select(
         "model", "fold", *keys, _month_start(F.col("_t")).alias("first_day_of_month"),
         "horizon", "actual", "prediction", "status",
     )
 
 
+def _columns(seen: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Values and months of every series, a column each from the top; below a series' end, 0 and a month after all others."""
+    ends = seen.offsets.to_numpy()
+    lengths, flat = np.diff(ends), seen.flatten()
+    column = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(flat)) - np.repeat(ends[:-1] - ends[0], lengths)
+    shape = max(1, lengths.max(initial=0)), len(lengths)
+    values, times = np.zeros(shape), np.full(shape, np.iinfo(np.int64).max)
+    values[place, column], times[place, column] = flat.field("_y").to_numpy(), flat.field("_t").to_numpy()
+    return values, times
+
+
+def _predict_together(values, series, counts, horizons, which, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Prediction and status of each row to predict, by :func:`arima_forecasts`."""
+    ahead, fitted = arima_forecasts(values, series, counts, max(1, horizons.max()), q)
+    nearest = np.ones(len(counts), dtype=int)
+    np.minimum.at(nearest, which, horizons)
+    fitted &= nearest >= 1
+    last = np.where(counts > 0, values[np.maximum(counts - 1, 0), series], np.nan)
+    prediction = np.where(fitted[which], ahead[which, np.maximum(horizons, 1) - 1], last[which])
+    return prediction, np.where(fitted, "arima", np.where(counts > 0, "last_value", "no_data")).astype(object)[which]
+
+
+def _predict_singly(kernel: Callable, values, times, series, counts, horizons, which) -> tuple[np.ndarray, np.ndarray]:
+    """Prediction and status of each row to predict, by a kernel that takes one series at a time."""
+    prediction, status = np.full(len(which), np.nan), np.empty(len(which), dtype=object)
+    order = np.argsort(which, kind="stable")
+    rows = np.split(order, np.cumsum(np.bincount(which, minlength=len(series)))[:-1])
+    starts = np.flatnonzero(np.diff(series, prepend=-1))
+    for first, end in zip(starts, [*starts[1:], len(series)]):
+        own = rows[first:end]
+        length = (times[:, series[first]] < np.iinfo(np.int64).max).sum()
+        found = kernel(values[:length, series[first]], [int(n) for n in counts[first:end]], [horizons[r] for r in own])
+        for r, (predicted, state) in zip(own, found):
+            prediction[r], status[r] = predicted, state
+    return prediction, status
+
+
 def python_partitions(spark) -> int:
     """Partitions for a Python-heavy grouped stage.
 

@@ -227,6 +227,17 @@ def test_arma12_fit_beats_a_fine_grid():
     assert fit[3] >= ll.max() - 1e-9
 
 
+@pytest.mark.parametrize("q", [1, 2])
+def test_fitting_many_series_at_once_equals_fitting_each(q):
+    z = np.column_stack([simulate_arma11(0.4, 0.2, 30, seed=k) for k in range(14)])
+    z[:, 3] = 0.0  # no fit
+    series, ends = np.repeat(np.arange(14), 2), np.tile([22, 30], 14)
+    together = lm.fit_arma(z, series, ends, q)
+    singly = np.concatenate([lm.fit_arma1q(z[:, k], [22, 30], q) for k in range(14)])
+    assert together == pytest.approx(singly, rel=1e-6, abs=1e-6)
+    assert np.flatnonzero(~np.isfinite(together[:, -1])).tolist() == [6, 7]
+
+
 def test_arima112_kernel_statuses():
     y = np.cumsum(simulate_arma11(0.3, 0.2, 40, seed=6)) + 20
     out = lm.arima112(y, [5, 40], [np.array([3]), np.array([1, 2])])
