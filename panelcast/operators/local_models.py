@@ -42,24 +42,34 @@ def _innovations(z, phi: np.ndarray, thetas: Sequence[np.ndarray]):
     After each value gives the sum of squared one-step errors over their variances, the product of those
     variances, the forecast of the next value, and what the last error adds to the forecast after that.
     The variances depend on the parameters only (Brockwell and Davis, 1991, 5.3.9, with unit noise).
+    The next step overwrites these arrays, so that all steps work in the same few.
     """
     t1, t2 = thetas[0], thetas[1] if len(thetas) > 1 else None
     own, gain = 1.0 + t1 * t1, t1
     if t2 is not None:
-        own, gain, next_gain = own + t2 * t2, t1 + t2 * (phi + t1), t1 + t1 * t2
+        own, gain, next_gain, known = own + t2 * t2, t1 + t2 * (phi + t1), t1 + t1 * t2, 0.0
     f = (own + 2.0 * phi * gain) / (1.0 - phi * phi)
+    squares = t1 * t1
     # Variances fall from the first towards 1, so their product cannot overflow.
-    ssq, det, ahead, later, known = 0.0, 1.0, 0.0, 0.0, 0.0
+    det = np.ones(np.shape(f))
+    shape = np.broadcast_shapes(np.shape(z)[1:], det.shape)
+    ssq, ahead, later, error, scaled = (np.zeros(shape) for _ in range(5))
     for x in z:
-        error = x - ahead
-        scaled = error / f
-        ssq = ssq + error * scaled
-        det = det * f
-        ahead = phi * x + gain * scaled
+        np.subtract(x, ahead, out=error)
+        np.divide(error, f, out=scaled)
+        error *= scaled
+        ssq += error
+        det *= f
+        np.multiply(phi, x, out=ahead)
         if t2 is None:
-            f = own - t1 * t1 / f
+            scaled *= gain
+            ahead += scaled
+            np.divide(squares, f, out=f)
+            np.subtract(own, f, out=f)
         else:
-            ahead, later = ahead + later, t2 * scaled
+            ahead += np.multiply(gain, scaled, out=error)
+            ahead += later
+            np.multiply(t2, scaled, out=later)
             share = gain / f
             f, known = own - known - share * gain, t2 * t2 / f
             gain = next_gain - share * t2
@@ -96,7 +106,8 @@ _CLOSE = 0.5
 
 def _parameters(at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """``phi`` and the thetas at places on the grid's axes (last dimension of ``at``): every place is stationary and invertible."""
-    phi, *r = np.moveaxis(np.tanh(at), -1, 0)
+    # Each parameter's values lie side by side in memory, which makes every step over them faster.
+    phi, *r = np.ascontiguousarray(np.moveaxis(np.tanh(at), -1, 0))
     return phi, r if len(r) == 1 else [r[0] * (1.0 + r[1]), r[1]]
 
 
@@ -105,7 +116,8 @@ def _grid_peaks(z: np.ndarray, series: np.ndarray, ends: np.ndarray, q: int, mos
     axes = _AXES[q]
     places = np.stack([a.ravel() for a in np.meshgrid(*axes, indexing="ij")], axis=-1)
     phi, thetas = _parameters(places)
-    shape, width = tuple(map(len, axes)), max(1, _AT_ONCE // len(places))
+    # All series share the variances of a grid point, so that a cache has room for more of them than of climbers.
+    shape, width = tuple(map(len, axes)), max(1, 2 * _AT_ONCE // len(places))
     fits, found = [], []
     for first in range(0, z.shape[1], width):
         own = np.flatnonzero((series >= first) & (series < first + width))

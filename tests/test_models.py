@@ -238,6 +238,15 @@ def test_fitting_many_series_at_once_equals_fitting_each(q):
     assert np.flatnonzero(~np.isfinite(together[:, -1])).tolist() == [6, 7]
 
 
+@pytest.mark.parametrize("q", [1, 2])
+def test_steps_of_a_likelihood_work_in_the_same_arrays(q):
+    phi, thetas = lm._parameters(np.random.default_rng(3).normal(size=(6, 50, q + 1)))
+    assert all(a.flags.c_contiguous for a in (phi, *thetas))
+    run = lm._innovations(np.ones((2, 50)), phi, thetas)
+    first = next(run)
+    assert all(np.shares_memory(a, b) for a, b in zip(first, next(run)))
+
+
 def test_arima112_kernel_statuses():
     y = np.cumsum(simulate_arma11(0.3, 0.2, 40, seed=6)) + 20
     out = lm.arima112(y, [5, 40], [np.array([3]), np.array([1, 2])])
