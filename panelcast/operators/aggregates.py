feature_drift: count bins first, so that few values are sorted and none spill

Symptom: Comparing the features of two periods spilled to disk when tasks had little memory.
Evidence: Every distinct value of every feature was hashed, sorted and shuffled singly. On ten copies of sf0.1 in local mode with a heap of 1 GB, Spark's event log shows 615 MB spilled (6656 MB in memory) and 402 MB shuffled.
Fix: Each feature is first cut into a thousand bins of about equal size, which are counted. Only bins that hold a median, or could hold the greatest distance, are still looked at value by value; the results stay exact.
Effect: at 1 GB of input CPU 1858 -> 1415 s, shuffle 3.61 -> 1.47 GB, spill 1.80 -> 0.00 GB, read 3.96 -> 6.31 GB, longest task 48 -> 20 s, peak JVM execution memory of a task 940 -> 235 MB; at 6 GB of input CPU 8797 -> 7049 s, shuffle 21.79 -> 8.26 GB, spill 9.09 -> 0.28 GB, read 22.12 -> 37.10 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 1476 -> 906 MB; with hot keys, at 1 GB of input CPU 1835 -> 1585 s, shuffle 5.07 -> 1.50 GB, spill 0.88 -> 0.03 GB, read 4.05 -> 6.43 GB, longest task 83 -> 40 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -4,8 +4,10 @@ mergeable aggregate gives, come from running counts over one distributed sort of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,44 @@ def running_counts(df: DataFrame, by: str, value: str, sides: dict[str, Column])
     return joined.select(by, value, *upto, *(f"{s}_all" for s in sides))
 
 
+def telling_values(df: DataFrame, cols: Sequence[str], by: str, value: str, sides: dict[str, Column], bins: int = 1000) -> DataFrame:
+    """The values of ``cols`` in long rows, with few distinct ones but the same medians and distance of two sides.
+
+    Each column is cut into bins with about equally many rows, and one small table counts every bin.
+    A bin matters only if it holds a side's median, or if the sides' shares could differ by more inside it
+    than they do at the end of some bin.  In all others the least value stands for every value, so that
+    :func:`running_counts` neither shuffles nor sorts them singly.  Null values are left out.
+    """
+    # Adding zero turns a negative zero into the usual one, which equals it but would get another bin.
+    df = df.withColumns({c: F.col(c) + F.lit(0.0) for c in cols})
+    quantiles = df.approxQuantile(list(cols), [i / bins for i in range(1, bins)], 0.25 / bins)
+    limits = [sorted({-math.inf, 0.0, math.inf, *found}) for found in quantiles]
+    places = [f"_bin_{c}" for c in cols]
+    binned = Bucketizer(splitsArray=limits, inputCols=list(cols), outputCols=places, handleInvalid="keep").transform(df)
+    cells = F.array(*(F.struct(F.lit(c).alias(by), F.col(c).alias(value), F.col(p).alias("_bin")) for c, p in zip(cols, places)))
+    others = [c for c in df.columns if c not in cols]
+    long = binned.select(*others, F.inline(cells)).where(F.col(value).isNotNull())
+
+    counts = long.groupBy(by, "_bin").agg(F.min(value).alias("_least"), *(F.count_if(c).alias(s) for s, c in sides.items()))
+    column = Window.partitionBy(by)
+    upto = column.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumns({f"{s}_upto": F.sum(s).over(upto) for s in sides} | {f"{s}_all": F.sum(s).over(column) for s in sides})
+    before = {s: F.col(f"{s}_upto") - F.col(s) for s in sides}
+    share = lambda s, rows: F.try_divide(rows, F.col(f"{s}_all"))
+    one, other = sides
+    most = F.greatest(
+        share(one, F.col(f"{one}_upto")) - share(other, before[other]), share(other, F.col(f"{other}_upto")) - share(one, before[one])
+    )
+    known = F.max(F.abs(share(one, F.col(f"{one}_upto")) - share(other, F.col(f"{other}_upto")))).over(column)
+    matters = F.coalesce(most > known, F.lit(False))
+    for s in sides:
+        rows = F.col(f"{s}_all")
+        matters |= (rows > 0) & (2 * before[s] <= rows) & (2 * F.col(f"{s}_upto") >= rows)
+    # One row per column and bin, however many rows there are, so it is safe to broadcast.
+    settled = counts.select(by, "_bin", F.when(~matters, F.col("_least")).alias("_least"))
+    return long.join(F.broadcast(settled), [by, "_bin"]).select(*others, by, F.coalesce("_least", value).alias(value))
+
+
 def median_of(value: str, side: str) -> Column:
     """Aggregate over :func:`running_counts`: a side's middle value, or the mean of its two middle ones."""
     twice, rows = 2 * F.col(f"{side}_upto"), F.col(f"{side}_all")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import months_between_starts
 from panelcast.operators import folds as fo
 from panelcast.operators import reshape as rs
-from panelcast.operators.aggregates import approx_quantiles, distance_of, exact_medians, median_of, running_counts, value_counts
+from panelcast.operators.aggregates import (
+    approx_quantiles, distance_of, exact_medians, median_of, running_counts, telling_values, value_counts,
+)
 from panelcast.operators.joins import join_annual
 from panelcast.operators.panel import filter_period
 from panelcast.plans import backtests as bt
@@ -149,7 +151,8 @@ def feature_drift(spark: SparkSession, data_dir: str, learned_until: dt.date = L
     features = [f for f in GBT_FEATURES if f != "cfips"]
     late = F.col("first_day_of_month") > F.lit(learned_until)
     rows = feature_frame(spark, data_dir).select(late.alias("late"), *(F.col(f).cast("double").alias(f) for f in features))
-    long = stored(rows, "drift-features").unpivot(["late"], features, "feature", "value")
+    rows = stored(rows, "drift-features")
+    long = rows.unpivot(["late"], features, "feature", "value")
     sides = {"train": ~F.col("late"), "test": F.col("late")}
     stats, medians = [], []
     for side, inside in sides.items():
@@ -160,7 +163,7 @@ def feature_drift(spark: SparkSession, data_dir: str, learned_until: dt.date = L
             F.min(value).alias(f"{side}_min"), F.max(value).alias(f"{side}_max"),
         ]
         medians.append(median_of("value", side).alias(f"{side}_median"))
-    counts = running_counts(long, "feature", "value", sides)
+    counts = running_counts(telling_values(rows, features, "feature", "value", sides), "feature", "value", sides)
     compared = counts.groupBy("feature").agg(*medians, distance_of("train", "test").alias("distance"))
     columns = [f"{side}_{s}" for side in sides for s in ("n", "nulls", "mean", "median", "std", "min", "max")]
     out = long.groupBy("feature").agg(*stats).join(compared, "feature", "left").select("feature", *columns, "distance")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import global_model as gm
-from panelcast.operators.aggregates import distance_of, exact_medians, median_of, running_counts
+from panelcast.operators.aggregates import distance_of, exact_medians, median_of, running_counts, telling_values
 from panelcast.operators.intervals import changes_over, monthly_paths, percentile_of
 from panelcast.operators.panel import fill_from_delivery
 from panelcast.plans import backtests, models, profiles
@@ -68,6 +69,27 @@ def test_running_counts_compare_distributions(spark):
     assert exact_medians(spark.createDataFrame([], "g string, v double"), "g", "v").count() == 0
 
 
+def test_telling_values_are_few_but_compare_the_same(spark):
+    rng = np.random.default_rng(8)
+    odd = [None, math.nan, math.inf, -math.inf, -0.0, 0.0]
+    rows = [(i % 3 == 0, float(rng.normal(i % 3 == 0)), float(rng.integers(0, 4)), float(rng.normal()), None, 1.5 if i % 3 else None) for i in range(3000)]
+    rows += [(late, v, v, v, None, None) for v in odd for late in (True, False, False)]
+    cols = ["apart", "few", "alike", "empty", "one_side"]
+    frame = spark.createDataFrame(rows, "late boolean, " + ", ".join(f"{c} double" for c in cols))
+    sides = {"early": ~F.col("late"), "late": F.col("late")}
+
+    def compared(long):
+        counts = running_counts(long, "column", "v", sides).groupBy("column")
+        return {r[0]: str(tuple(r)) for r in counts.agg(median_of("v", "early"), median_of("v", "late"), distance_of("early", "late")).collect()}
+
+    long = frame.unpivot(["late"], cols, "column", "v")
+    telling = telling_values(frame, cols, "column", "v", sides, bins=100)
+    assert compared(telling) == compared(long) and len(compared(long)) == 4
+    assert telling.count() == long.where("v IS NOT NULL").count()
+    assert telling.where("column = 'apart'").distinct().count() < 1000
+    assert telling_values(frame.limit(0), cols, "column", "v", sides).count() == 0
+
+
 def test_feature_drift_counts_every_panel_row(spark, sf001):
     drift = profiles.feature_drift(spark, sf001).collect()
     assert {r.feature for r in drift} == set(models.GBT_FEATURES) - {"cfips"}
